@@ -405,3 +405,33 @@ SELECT tag, total, CAST(r AS BIGINT) AS intended_rank,
        r <= {K} AS in_intended, tag IN (SELECT tag FROM as_run) AS in_as_run
 FROM ranked WHERE r <= {K} OR tag IN (SELECT tag FROM as_run)
 """
+
+
+def export_single_file_to(result: DataFrame, out_dir: str) -> DataFrame:
+    """Write a small ranking as exactly one ordered ``total<TAB>tag`` file.
+
+    The whole result goes through one task, so this is for bounded results
+    (a top k, a key-list follow-up). An existing target folder is an error.
+    Returns the written file's lines: line_no, line.
+    """
+    from clickrank.sources.sinks import write_ranking
+    from clickrank.sources.text import read_text_numbered
+
+    write_ranking(result, out_dir, single_file=True)
+    return read_text_numbered(result.sparkSession, out_dir)
+
+
+def export_single_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The follow-up report exported as one text file, read back line by line."""
+    from clickrank.workspace import scratch_path
+
+    result = top_k_followup(spark, tables_dir)
+    return export_single_file_to(result, scratch_path(spark, "export"))
+
+
+EXPORT_SINGLE_FILE_SQL = f"""
+WITH r AS ({TOP_K_FOLLOWUP_SQL})
+SELECT row_number() OVER (ORDER BY total DESC, tag) AS line_no,
+       CAST(total AS VARCHAR) || chr(9) || tag AS line
+FROM r
+"""

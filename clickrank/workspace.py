@@ -42,3 +42,38 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _fs_and_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return jpath.getFileSystem(conf), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_and_path(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def publish_atomically(spark: SparkSession, target: str, write) -> None:
+    """Run `write(staging_path)` and move the result to `target` only on success.
+
+    An existing target is refused before any work starts. If the write
+    fails, the staging folder this call created is removed and the error
+    propagates, so a failed job leaves no output behind. The final rename is
+    atomic on HDFS-like file systems.
+    """
+    if path_exists(spark, target):
+        raise FileExistsError(f"output folder already exists: {target}")
+    staging = f"{target.rstrip('/')}._staging-{uuid.uuid4().hex}"
+    fs, jstaging = _fs_and_path(spark, staging)
+    try:
+        write(staging)
+    except Exception:
+        if fs.exists(jstaging):
+            fs.delete(jstaging, True)
+        raise
+    _, jtarget = _fs_and_path(spark, target)
+    if not fs.rename(jstaging, jtarget):
+        raise OSError(f"could not move {staging} to {target}")
