@@ -10,7 +10,7 @@ per step; nothing but that number reaches the Spark driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clickrank.functions.columns import trim_edges
@@ -42,3 +42,273 @@ def nodes_of(edges: DataFrame) -> DataFrame:
         .unionByName(edges.select(F.col("dst").alias("page")))
         .distinct()
     )
+
+
+def _undirected(edges: DataFrame) -> DataFrame:
+    """(u, v, weight) both ways, weights of the two directions added."""
+    both = edges.select(F.col("src").alias("u"), F.col("dst").alias("v"), "weight").unionByName(
+        edges.select(F.col("dst").alias("u"), F.col("src").alias("v"), "weight")
+    )
+    return both.where(F.col("u") != F.col("v")).groupBy("u", "v").agg(F.sum("weight").alias("weight"))
+
+
+def _checkpoint_observed(df: DataFrame, *metrics) -> tuple[DataFrame, dict]:
+    """Checkpoint `df` and collect small metrics in the same job."""
+    obs = Observation()
+    saved = cut_lineage(df.observe(obs, *metrics))
+    return saved, obs.get
+
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7) -> DataFrame:
+    """PageRank over click weights: (page, rank), ranks summing to 1.
+
+    r(v) = (1-d)/N + d * (sum over u->v of r(u) w(u,v) / W(u) + D/N), where
+    W(u) is u's out weight and D the rank held by pages without out edges.
+
+    Because D is spread evenly, r is proportional to the solution of the
+    linear system y = 1/N + d * P^T y (P: edge weights over out weight),
+    which needs no global sum per step. Each step is one join and one
+    aggregation, checkpointed, with the largest change measured in the same
+    job; y is normalised to sum 1 at the end. Stops when no entry moved by
+    more than `tol` times the mean rank (error about 6 * tol relative).
+    """
+    spark = edges.sparkSession
+    edges = cut_lineage(edges.where(F.col("weight") > 0))
+    nodes = cut_lineage(nodes_of(edges))
+    n = nodes.count()
+    if n == 0:
+        return spark.createDataFrame([], "page string, rank double")
+    out_w = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
+    trans = cut_lineage(
+        edges.join(out_w, "src").select(
+            "src", "dst", (F.col("weight") / F.col("_w").cast("double")).alias("p")
+        )
+    )
+    base = 1.0 / n
+    y = cut_lineage(nodes.select("page", F.lit(base).alias("y")))
+    while True:
+        flow = (
+            trans.join(y.select(F.col("page").alias("src"), "y"), "src")
+            .groupBy(F.col("dst").alias("page"))
+            .agg(F.sum(F.col("p") * F.col("y")).alias("_in"))
+        )
+        new_y = F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))
+        step = y.join(flow, "page", "left").select(
+            "page", new_y.alias("y"), F.abs(new_y - F.col("y")).alias("_delta")
+        )
+        saved, m = _checkpoint_observed(step, F.max("_delta").alias("delta"), F.sum("y").alias("total"))
+        y = saved.select("page", "y")
+        if m["delta"] <= tol * base:
+            return y.select("page", (F.col("y") / F.lit(m["total"])).alias("rank"))
+
+
+def hits(edges: DataFrame, tol: float = 1e-9) -> DataFrame:
+    """Hub and authority scores (page, hub, authority) from all-ones start.
+
+    a = A^T h and then h = A a with click weights, each scaled to unit
+    Euclidean length after every update. One job per step: the unscaled
+    vectors are checkpointed while their squared norms and the change of h
+    are observed in the same job; the next step scales by those norms.
+    Stops when h moved by at most `tol`.
+    """
+    spark = edges.sparkSession
+    edges = cut_lineage(
+        edges.where(F.col("weight") != 0).select("src", "dst", F.col("weight").cast("double"))
+    )
+    nodes = cut_lineage(nodes_of(edges))
+    if nodes.limit(1).count() == 0:
+        return spark.createDataFrame([], "page string, hub double, authority double")
+    state = cut_lineage(nodes.select("page", F.lit(1.0).alias("h"), F.lit(1.0).alias("a")))
+    h_scale, a_scale = 1.0, 1.0
+    while True:
+        cur = state.select("page", (F.col("h") / F.lit(h_scale)).alias("h"))
+        a = (
+            edges.join(cur.select(F.col("page").alias("src"), "h"), "src")
+            .groupBy(F.col("dst").alias("page"))
+            .agg(F.sum(F.col("weight") * F.col("h")).alias("a"))
+        )
+        a_norm = a.agg(F.sqrt(F.sum(F.col("a") * F.col("a")))).scalar()
+        h = (
+            edges.join(a.select(F.col("page").alias("dst"), (F.col("a") / a_norm).alias("a")), "dst")
+            .groupBy(F.col("src").alias("page"))
+            .agg(F.sum(F.col("weight") * F.col("a")).alias("h_raw"))
+        )
+        step = (
+            cur.join(a, "page", "left")
+            .join(h, "page", "left")
+            .select(
+                "page",
+                F.col("h").alias("h_prev"),
+                F.coalesce("h_raw", F.lit(0.0)).alias("h"),
+                F.coalesce("a", F.lit(0.0)).alias("a"),
+            )
+        )
+        saved, m = _checkpoint_observed(
+            step,
+            F.sqrt(F.sum(F.col("h") * F.col("h"))).alias("h_norm"),
+            F.sqrt(F.sum(F.col("a") * F.col("a"))).alias("a_norm"),
+        )
+        h_scale = m["h_norm"] or 1.0
+        a_scale = m["a_norm"] or 1.0
+        state = saved
+        delta = saved.agg(F.max(F.abs(F.col("h") / F.lit(h_scale) - F.col("h_prev")))).first()[0]
+        if delta <= tol:
+            return saved.select(
+                "page",
+                (F.col("h") / F.lit(h_scale)).alias("hub"),
+                (F.col("a") / F.lit(a_scale)).alias("authority"),
+            )
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(page, component, size), direction ignored; component = smallest title in it.
+
+    Minimum-label propagation: every page repeatedly takes the smallest
+    label among itself and its neighbours until no label changes. The
+    number of rounds is the component diameter.
+    """
+    links = cut_lineage(_undirected(edges).select("u", "v"))
+    labels = cut_lineage(nodes_of(edges).select("page", F.col("page").alias("label")))
+    while True:
+        offered = (
+            links.join(labels.select(F.col("page").alias("u"), "label"), "u")
+            .groupBy(F.col("v").alias("page"))
+            .agg(F.min("label").alias("_offer"))
+        )
+        updated = labels.join(offered, "page", "left").select(
+            "page",
+            F.least("label", F.coalesce("_offer", "label")).alias("label"),
+            (F.coalesce(F.col("_offer"), F.col("label")) < F.col("label")).alias("_changed"),
+        )
+        updated = cut_lineage(updated)
+        changed = updated.where("_changed").limit(1).count()
+        labels = updated.select("page", "label")
+        if changed == 0:
+            break
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "label").select("page", F.col("label").alias("component"), "size")
+
+
+def hops_from(edges: DataFrame, source: str) -> DataFrame:
+    """(page, hops): fewest directed edges from `source` to each reachable page.
+
+    Breadth-first search: each round joins the frontier with the edge list
+    and keeps only pages not reached before.
+    """
+    links = cut_lineage(edges.select("src", "dst"))
+    reached = cut_lineage(
+        nodes_of(edges).where(F.col("page") == F.lit(source)).select("page", F.lit(0).alias("hops"))
+    )
+    frontier = reached
+    depth = 0
+    while frontier.limit(1).count() > 0:
+        depth += 1
+        nxt = (
+            links.join(frontier.select(F.col("page").alias("src")), "src")
+            .select(F.col("dst").alias("page"))
+            .distinct()
+            .join(reached.select("page"), "page", "left_anti")
+            .select("page", F.lit(depth).alias("hops"))
+        )
+        frontier = cut_lineage(nxt)
+        reached = cut_lineage(reached.unionByName(frontier))
+    return reached
+
+
+def label_communities(edges: DataFrame, max_rounds: int = 20) -> DataFrame:
+    """(page, community, size) by weighted label propagation on the undirected graph.
+
+    Each round every page adopts the label carrying the largest total link
+    weight among its neighbours (ties to the smallest label), starting from
+    its own title; stops when labels are stable or after `max_rounds`.
+    """
+    from pyspark.sql import Window
+
+    links = cut_lineage(_undirected(edges))
+    labels = cut_lineage(nodes_of(edges).select("page", F.col("page").alias("label")))
+    for _ in range(max_rounds):
+        votes = (
+            links.join(labels.select(F.col("page").alias("u"), "label"), "u")
+            .groupBy(F.col("v").alias("page"), "label")
+            .agg(F.sum("weight").alias("w"))
+        )
+        w = Window.partitionBy("page").orderBy(F.col("w").desc(), F.col("label").asc())
+        best = votes.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(
+            "page", F.col("label").alias("_best")
+        )
+        updated = cut_lineage(
+            labels.join(best, "page", "left").select(
+                "page",
+                F.coalesce("_best", "label").alias("label"),
+                (F.coalesce(F.col("_best"), F.col("label")) != F.col("label")).alias("_changed"),
+            )
+        )
+        changed = updated.where("_changed").limit(1).count()
+        labels = updated.select("page", "label")
+        if changed == 0:
+            break
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "label").select("page", F.col("label").alias("community"), "size")
+
+
+def _paths_at_least(edges: DataFrame, t: int) -> DataFrame:
+    """Every path a->b->c (a, b, c distinct) whose two edges weigh at least t."""
+    e = edges.where((F.col("weight") >= t) & (F.col("src") != F.col("dst")))
+    first = e.select(F.col("src").alias("page_a"), F.col("dst").alias("page_b"), F.col("weight").alias("w1"))
+    second = e.select(F.col("src").alias("page_b"), F.col("dst").alias("page_c"), F.col("weight").alias("w2"))
+    return (
+        first.join(second, "page_b")
+        .where(F.col("page_a") != F.col("page_c"))
+        .select("page_a", "page_b", "page_c", F.least("w1", "w2").alias("strength"))
+    )
+
+
+def count_paths_at_least(edges: DataFrame, t: int) -> int:
+    """Number of paths whose two edges weigh at least t, counted without listing them.
+
+    Per middle page b: in(b) * out(b) minus the pages linked both ways with
+    b (those would give a == c).
+    """
+    e = edges.where((F.col("weight") >= t) & (F.col("src") != F.col("dst"))).select("src", "dst")
+    ins = e.groupBy(F.col("dst").alias("b")).agg(F.count(F.lit(1)).alias("i"))
+    outs = e.groupBy(F.col("src").alias("b")).agg(F.count(F.lit(1)).alias("o"))
+    back = e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    recip = e.join(back, ["src", "dst"]).groupBy(F.col("dst").alias("b")).agg(F.count(F.lit(1)).alias("r"))
+    per_b = ins.join(outs, "b").join(recip, "b", "left").select(
+        (F.col("i") * F.col("o") - F.coalesce("r", F.lit(0))).alias("c")
+    )
+    return int(per_b.agg(F.coalesce(F.sum("c"), F.lit(0))).first()[0])
+
+
+def strongest_two_hop_paths(edges: DataFrame, k: int = 1000) -> DataFrame:
+    """The k strongest paths a->b->c, strength = the smaller edge weight.
+
+    Listing every path would pair all in-links with all out-links of each
+    hub page. Instead the largest weight threshold t that still leaves at
+    least k paths is found by binary search, counting paths per middle page
+    without listing them; only paths whose edges both reach t are listed and
+    ranked. Columns: rank, page_a, page_b, page_c, strength.
+    """
+    edges = cut_lineage(edges.select("src", "dst", "weight"))
+    stats = edges.where(F.col("src") != F.col("dst")).agg(F.min("weight"), F.max("weight")).first()
+    if stats[0] is None:
+        return edges.sparkSession.createDataFrame(
+            [], "rank int, page_a string, page_b string, page_c string, strength long"
+        )
+    lo, hi = int(stats[0]), int(stats[1])
+    if count_paths_at_least(edges, lo) <= k:
+        threshold = lo
+    else:
+        # Invariant: count(lo) > k ... find the largest t with count(t) >= k.
+        while lo < hi:
+            mid = (lo + hi + 1) // 2
+            if count_paths_at_least(edges, mid) >= k:
+                lo = mid
+            else:
+                hi = mid - 1
+        threshold = lo
+    from clickrank.operators.ranking import top_k
+
+    order = [F.col("strength").desc(), F.col("page_a").asc(), F.col("page_b").asc(), F.col("page_c").asc()]
+    best = top_k(_paths_at_least(edges, threshold), k, order)
+    return best.select("rank", "page_a", "page_b", "page_c", F.col("strength").cast("long"))
