@@ -186,7 +186,7 @@ def page_link_degrees(spark: SparkSession, tables_dir: str, month=MONTH_B) -> Da
     )
 
 
-LINK_EDGES_SQL = f"""edges AS (
+_LINK_EDGES_SQL = f"""edges AS (
   SELECT {trim_sql('prev')} AS src, {trim_sql('curr')} AS dst, CAST(sum(n) AS BIGINT) AS weight
   FROM clickstream
   WHERE month = {month_sql(MONTH_B)} AND {trim_sql('type')} = 'link'
@@ -194,7 +194,7 @@ LINK_EDGES_SQL = f"""edges AS (
   GROUP BY src, dst)"""
 
 PAGE_LINK_DEGREES_SQL = f"""
-WITH {LINK_EDGES_SQL},
+WITH {_LINK_EDGES_SQL},
 o AS (SELECT src AS page, count(*) AS out_pages, sum(weight) AS out_clicks FROM edges GROUP BY src),
 i AS (SELECT dst AS page, count(*) AS in_pages, sum(weight) AS in_clicks FROM edges GROUP BY dst)
 SELECT coalesce(i.page, o.page) AS page,
@@ -221,7 +221,7 @@ def reciprocal_links(spark: SparkSession, tables_dir: str, month=MONTH_B) -> Dat
 
 
 RECIPROCAL_LINKS_SQL = f"""
-WITH {LINK_EDGES_SQL}
+WITH {_LINK_EDGES_SQL}
 SELECT a.src AS page_a, a.dst AS page_b, a.weight AS ab, b.weight AS ba
 FROM edges a JOIN edges b ON a.src = b.dst AND a.dst = b.src
 WHERE a.src < a.dst
