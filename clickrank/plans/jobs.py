@@ -1,4 +1,4 @@
-"""The four batch jobs of the original text pipeline, over folders of files.
+"""The four batch jobs of the classic text pipeline, over folders of files.
 
 1. `tag_totals_job`: click dump text -> ``tag<TAB>total`` part files.
 2. `rank_totals_job`: totals part files -> one ranking file with the top k.
