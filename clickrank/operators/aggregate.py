@@ -37,18 +37,16 @@ def select_period(df: DataFrame, column: str, start, end=None) -> DataFrame:
 
 def tag_clicks(clicks: DataFrame, *keep: str, tag: str = "tag") -> DataFrame:
     """Click rows as (keep..., tag, n), dropping rows without page, type or count."""
-    return (
-        clicks.select(*keep, make_tag("curr", "type").alias(tag), F.col("n"))
-        .where(F.col(tag).isNotNull() & F.col("n").isNotNull())
-    )
+    # A tag is null exactly when curr or type is null; saying so lets the
+    # Parquet reader skip those rows by column statistics.
+    present = F.col("curr").isNotNull() & F.col("type").isNotNull() & F.col("n").isNotNull()
+    return clicks.where(present).select(*keep, make_tag("curr", "type").alias(tag), F.col("n"))
 
 
 def page_clicks(clicks: DataFrame, *keep: str, page: str = "page") -> DataFrame:
     """Click rows as (keep..., page, n) with the page trimmed; type is not used."""
-    return (
-        clicks.select(*keep, trim_edges("curr").alias(page), F.col("n"))
-        .where(F.col(page).isNotNull() & F.col("n").isNotNull())
-    )
+    present = F.col("curr").isNotNull() & F.col("n").isNotNull()
+    return clicks.where(present).select(*keep, trim_edges("curr").alias(page), F.col("n"))
 
 
 def sum_by_key(

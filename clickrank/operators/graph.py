@@ -106,10 +106,11 @@ def hits(edges: DataFrame, tol: float = 1e-9) -> DataFrame:
     """Hub and authority scores (page, hub, authority) from all-ones start.
 
     a = A^T h and then h = A a with click weights, each scaled to unit
-    Euclidean length after every update. One job per step: the unscaled
-    vectors are checkpointed while their squared norms and the change of h
-    are observed in the same job; the next step scales by those norms.
-    Stops when h moved by at most `tol`.
+    Euclidean length after every update. Scaling a does not change the
+    direction of A a, so each step computes a and h unscaled from the scaled
+    h of the step before and checkpoints them in one job, observing both
+    norms and the change of the scaled h since the previous step in that same
+    job. Stops when h moved by at most `tol`.
     """
     spark = edges.sparkSession
     edges = cut_lineage(
@@ -118,42 +119,44 @@ def hits(edges: DataFrame, tol: float = 1e-9) -> DataFrame:
     nodes = cut_lineage(nodes_of(edges))
     if nodes.limit(1).count() == 0:
         return spark.createDataFrame([], "page string, hub double, authority double")
-    state = cut_lineage(nodes.select("page", F.lit(1.0).alias("h"), F.lit(1.0).alias("a")))
+    # state: scaled hub of the previous step (h_prev) and unscaled new vectors.
+    state = cut_lineage(
+        nodes.select("page", F.lit(None).cast("double").alias("h_prev"), F.lit(1.0).alias("h"), F.lit(1.0).alias("a"))
+    )
     h_scale, a_scale = 1.0, 1.0
     while True:
-        cur = state.select("page", (F.col("h") / F.lit(h_scale)).alias("h"))
+        cur = state.select("page", (F.col("h") / F.lit(h_scale)).alias("h"), F.col("h_prev"))
         a = (
             edges.join(cur.select(F.col("page").alias("src"), "h"), "src")
-            .groupBy(F.col("dst").alias("page"))
+            .groupBy(F.col("dst").alias("a_page"))
             .agg(F.sum(F.col("weight") * F.col("h")).alias("a"))
         )
-        a_norm = a.agg(F.sqrt(F.sum(F.col("a") * F.col("a")))).scalar()
         h = (
-            edges.join(a.select(F.col("page").alias("dst"), (F.col("a") / a_norm).alias("a")), "dst")
-            .groupBy(F.col("src").alias("page"))
+            edges.join(a.select(F.col("a_page").alias("dst"), "a"), "dst")
+            .groupBy(F.col("src").alias("h_page"))
             .agg(F.sum(F.col("weight") * F.col("a")).alias("h_raw"))
         )
         step = (
-            cur.join(a, "page", "left")
-            .join(h, "page", "left")
+            cur.join(a, cur["page"] == a["a_page"], "left")
+            .join(h, cur["page"] == h["h_page"], "left")
             .select(
                 "page",
                 F.col("h").alias("h_prev"),
                 F.coalesce("h_raw", F.lit(0.0)).alias("h"),
                 F.coalesce("a", F.lit(0.0)).alias("a"),
+                F.abs(F.col("h") - F.col("h_prev")).alias("_moved"),
             )
         )
-        saved, m = _checkpoint_observed(
+        state, m = _checkpoint_observed(
             step,
             F.sqrt(F.sum(F.col("h") * F.col("h"))).alias("h_norm"),
             F.sqrt(F.sum(F.col("a") * F.col("a"))).alias("a_norm"),
+            F.max("_moved").alias("moved"),
         )
         h_scale = m["h_norm"] or 1.0
         a_scale = m["a_norm"] or 1.0
-        state = saved
-        delta = saved.agg(F.max(F.abs(F.col("h") / F.lit(h_scale) - F.col("h_prev")))).first()[0]
-        if delta <= tol:
-            return saved.select(
+        if m["moved"] is not None and m["moved"] <= tol:
+            return state.select(
                 "page",
                 (F.col("h") / F.lit(h_scale)).alias("hub"),
                 (F.col("a") / F.lit(a_scale)).alias("authority"),
