@@ -266,21 +266,41 @@ def _paths_at_least(edges: DataFrame, t: int) -> DataFrame:
     )
 
 
-def count_paths_at_least(edges: DataFrame, t: int) -> int:
-    """Number of paths whose two edges weigh at least t, counted without listing them.
+def count_paths_at_thresholds(edges: DataFrame, thresholds: list[int]) -> list[int]:
+    """For each t, the number of paths whose two edges weigh at least t.
 
-    Per middle page b: in(b) * out(b) minus the pages linked both ways with
-    b (those would give a == c).
+    Counted without listing paths: per middle page b, in_t(b) * out_t(b)
+    minus the pages linked both ways with b at weight >= t (those would give
+    a == c). All thresholds are counted in one job, one column each.
     """
-    e = edges.where((F.col("weight") >= t) & (F.col("src") != F.col("dst"))).select("src", "dst")
-    ins = e.groupBy(F.col("dst").alias("b")).agg(F.count(F.lit(1)).alias("i"))
-    outs = e.groupBy(F.col("src").alias("b")).agg(F.count(F.lit(1)).alias("o"))
-    back = e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    recip = e.join(back, ["src", "dst"]).groupBy(F.col("dst").alias("b")).agg(F.count(F.lit(1)).alias("r"))
-    per_b = ins.join(outs, "b").join(recip, "b", "left").select(
-        (F.col("i") * F.col("o") - F.coalesce("r", F.lit(0))).alias("c")
-    )
-    return int(per_b.agg(F.coalesce(F.sum("c"), F.lit(0))).first()[0])
+    e = edges.where(F.col("src") != F.col("dst")).select("src", "dst", "weight")
+
+    def per_t(prefix: str, weight):
+        return [F.count(F.when(weight >= F.lit(t), 1)).alias(f"{prefix}{i}") for i, t in enumerate(thresholds)]
+
+    ins = e.groupBy(F.col("dst").alias("b")).agg(*per_t("i", F.col("weight")))
+    outs = e.groupBy(F.col("src").alias("b")).agg(*per_t("o", F.col("weight")))
+    back = e.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.col("weight").alias("back"))
+    pair = e.join(back, ["src", "dst"]).select("dst", F.least("weight", "back").alias("w"))
+    recip = pair.groupBy(F.col("dst").alias("b")).agg(*per_t("r", F.col("w")))
+    per_b = ins.join(outs, "b").join(recip, "b", "left")
+    sums = per_b.agg(
+        *[
+            F.coalesce(
+                F.sum(F.col(f"i{i}") * F.col(f"o{i}") - F.coalesce(F.col(f"r{i}"), F.lit(0))), F.lit(0)
+            ).alias(f"c{i}")
+            for i in range(len(thresholds))
+        ]
+    ).first()
+    return [int(sums[f"c{i}"]) for i in range(len(thresholds))]
+
+
+def count_paths_at_least(edges: DataFrame, t: int) -> int:
+    """Number of paths whose two edges weigh at least t."""
+    return count_paths_at_thresholds(edges, [t])[0]
+
+
+PROBES_PER_ROUND = 32
 
 
 def strongest_two_hop_paths(edges: DataFrame, k: int = 1000) -> DataFrame:
@@ -288,7 +308,8 @@ def strongest_two_hop_paths(edges: DataFrame, k: int = 1000) -> DataFrame:
 
     Listing every path would pair all in-links with all out-links of each
     hub page. Instead the largest weight threshold t that still leaves at
-    least k paths is found by binary search, counting paths per middle page
+    least k paths is found by a multi-way search (32 thresholds counted per
+    job), counting paths per middle page
     without listing them; only paths whose edges both reach t are listed and
     ranked. Columns: rank, page_a, page_b, page_c, strength.
     """
@@ -302,13 +323,18 @@ def strongest_two_hop_paths(edges: DataFrame, k: int = 1000) -> DataFrame:
     if count_paths_at_least(edges, lo) <= k:
         threshold = lo
     else:
-        # Invariant: count(lo) > k ... find the largest t with count(t) >= k.
+        # Invariant: count(lo) >= k. Each round counts PROBES_PER_ROUND
+        # evenly spaced thresholds in (lo, hi] in one job and keeps the
+        # bracket where the count falls below k.
         while lo < hi:
-            mid = (lo + hi + 1) // 2
-            if count_paths_at_least(edges, mid) >= k:
-                lo = mid
-            else:
-                hi = mid - 1
+            step = max(1, (hi - lo) // PROBES_PER_ROUND)
+            probes = sorted({min(hi, lo + step * (i + 1)) for i in range(PROBES_PER_ROUND)})
+            counts = count_paths_at_thresholds(edges, probes)
+            passing = [t for t, c in zip(probes, counts) if c >= k]
+            failing = [t for t, c in zip(probes, counts) if c < k]
+            if passing:
+                lo = max(passing)
+            hi = min([t for t in failing if t > lo], default=hi + 1) - 1
         threshold = lo
     from clickrank.operators.ranking import top_k
 

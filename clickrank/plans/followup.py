@@ -435,3 +435,53 @@ SELECT row_number() OVER (ORDER BY total DESC, tag) AS line_no,
        CAST(total AS VARCHAR) || chr(9) || tag AS line
 FROM r
 """
+
+
+def sort_within_buckets(
+    spark: SparkSession, tables_dir: str, month=MONTH_A, buckets: int = AS_RUN_BUCKETS
+) -> DataFrame:
+    """A month's tag totals laid out as `buckets` sorted runs, as a sort spread
+    over several reducers by `total mod buckets` writes them.
+
+    Every tag once: bucket, position (1-based inside its bucket, by total
+    descending then tag), total, tag.
+    """
+    from clickrank.operators.ranking import bucket_by_total
+
+    totals = bucket_by_total(month_totals(clickstream(spark, tables_dir), month), buckets)
+    ranked = global_rank(totals, order_by_total(), group=["bucket"], rank="position")
+    return ranked.select("bucket", "position", "total", "tag")
+
+
+SORT_WITHIN_BUCKETS_SQL = f"""
+WITH {COUNTED_SQL},
+totals AS (SELECT tag, CAST(sum(n) AS BIGINT) AS total FROM counted
+           WHERE month = {month_sql(MONTH_A)} GROUP BY tag),
+b AS (SELECT CAST(((total % 4) + 4) % 4 AS INTEGER) AS bucket, total, tag FROM totals)
+SELECT bucket, row_number() OVER (PARTITION BY bucket ORDER BY total DESC, tag) AS position, total, tag
+FROM b
+"""
+
+
+def sort_joined_desc(
+    spark: SparkSession, tables_dir: str, month_a=MONTH_A, month_b=MONTH_B, k: int = K
+) -> DataFrame:
+    """The follow-up result as a full ranking: rank, total, tag (nothing cut).
+
+    The ranking is bounded by k rows, so its rank comes from one small window.
+    """
+    from pyspark.sql import Window
+
+    result = followup_totals(
+        tag_clicks(select_period(clickstream(spark, tables_dir), "month", month_a)),
+        tag_clicks(select_period(clickstream(spark, tables_dir), "month", month_b)),
+        k,
+    )
+    ranked = result.withColumn("rank", F.row_number().over(Window.orderBy(*order_by_total())))
+    return ranked.select("rank", "total", "tag")
+
+
+SORT_JOINED_DESC_SQL = f"""
+WITH r AS ({TOP_K_FOLLOWUP_SQL})
+SELECT CAST(row_number() OVER (ORDER BY total DESC, tag) AS INTEGER) AS rank, total, tag FROM r
+"""
