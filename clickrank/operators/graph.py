@@ -59,7 +59,9 @@ def _checkpoint_observed(df: DataFrame, *metrics) -> tuple[DataFrame, dict]:
     return saved, obs.get
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7) -> DataFrame:
+def pagerank(
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_steps: int = 10_000
+) -> DataFrame:
     """PageRank over click weights: (page, rank), ranks summing to 1.
 
     r(v) = (1-d)/N + d * (sum over u->v of r(u) w(u,v) / W(u) + D/N), where
@@ -86,7 +88,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7) -> Data
     )
     base = 1.0 / n
     y = cut_lineage(nodes.select("page", F.lit(base).alias("y")))
-    while True:
+    for _ in range(max_steps):
         flow = (
             trans.join(y.select(F.col("page").alias("src"), "y"), "src")
             .groupBy(F.col("dst").alias("page"))
@@ -100,9 +102,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7) -> Data
         y = saved.select("page", "y")
         if m["delta"] <= tol * base:
             return y.select("page", (F.col("y") / F.lit(m["total"])).alias("rank"))
+    raise RuntimeError(f"PageRank did not converge in {max_steps} steps")
 
 
-def hits(edges: DataFrame, tol: float = 1e-9) -> DataFrame:
+def hits(edges: DataFrame, tol: float = 1e-9, max_steps: int = 10_000) -> DataFrame:
     """Hub and authority scores (page, hub, authority) from all-ones start.
 
     a = A^T h and then h = A a with click weights, each scaled to unit
@@ -124,7 +127,7 @@ def hits(edges: DataFrame, tol: float = 1e-9) -> DataFrame:
         nodes.select("page", F.lit(None).cast("double").alias("h_prev"), F.lit(1.0).alias("h"), F.lit(1.0).alias("a"))
     )
     h_scale, a_scale = 1.0, 1.0
-    while True:
+    for _ in range(max_steps):
         cur = state.select("page", (F.col("h") / F.lit(h_scale)).alias("h"), F.col("h_prev"))
         a = (
             edges.join(cur.select(F.col("page").alias("src"), "h"), "src")
@@ -161,6 +164,7 @@ def hits(edges: DataFrame, tol: float = 1e-9) -> DataFrame:
                 (F.col("h") / F.lit(h_scale)).alias("hub"),
                 (F.col("a") / F.lit(a_scale)).alias("authority"),
             )
+    raise RuntimeError(f"HITS did not converge in {max_steps} steps")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -96,12 +96,20 @@ def global_rank(
     `order` must be a total order. `running_sum=(value, out)` also adds the
     sum of `value` over all rows up to and including this one.
 
-    The rows are range-partitioned and sorted once. The only data that is
-    brought together is one row per (partition, group) -- bounded by the
-    number of partitions plus groups -- which is broadcast back.
+    The rows are range-partitioned and sorted once; the numbering and the
+    per-partition counts read that same exchange (Spark reuses it), so they
+    always agree. The only data brought together is one row per
+    (partition, group) -- bounded by the number of partitions plus groups --
+    which is broadcast back.
     """
     group = list(group)
     ordered = df.orderBy(*[F.col(g).asc() for g in group], *order)
+    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
+        # The row numbering and the per-partition counts must come from the
+        # same range exchange; without exchange reuse, materialise it once.
+        from clickrank.workspace import cut_lineage
+
+        ordered = cut_lineage(ordered)
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright(F.col("_mid"), _PART_SHIFT)
     )
