@@ -307,25 +307,72 @@ def count_paths_at_least(edges: DataFrame, t: int) -> int:
 PROBES_PER_ROUND = 32
 
 
+def _smallest_tied_paths(edges: DataFrame, t: int, m: int) -> DataFrame:
+    """The m paths of strength exactly t that come first by (a, b, c).
+
+    Such a path has both edges at least t and one of them exactly t. Per
+    in-edge (a, b) the number of valid c is counted from b's out-degrees, a
+    running sum over the (a, b) order picks the first edges that together
+    reach m paths (at most m edges), and their c's come from each middle
+    page's m + 1 smallest out-neighbours -- so at most m * (m + 1) candidate
+    rows exist, whatever the degrees.
+    """
+    from clickrank.operators.ranking import global_rank, top_k_per_group
+
+    e = edges.where(F.col("weight") >= t)
+    degrees = e.groupBy(F.col("src").alias("b")).agg(
+        F.count(F.lit(1)).alias("out_n"),
+        F.count(F.when(F.col("weight") == t, 1)).alias("eq_n"),
+    )
+    first = e.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("weight").alias("w1"))
+    back = e.select(F.col("dst").alias("a"), F.col("src").alias("b"), F.col("weight").alias("w_back"))
+    pairs = first.join(degrees, "b").join(back, ["a", "b"], "left")
+    valid = F.when(
+        F.col("w1") == t, F.col("out_n") - F.when(F.col("w_back").isNotNull(), 1).otherwise(0)
+    ).otherwise(F.col("eq_n") - F.when(F.col("w_back") == t, 1).otherwise(0))
+    pairs = pairs.withColumn("valid", valid.cast("long")).where(F.col("valid") > 0)
+    ordered = global_rank(pairs, [F.col("a").asc(), F.col("b").asc()], rank="_pos", running_sum=("valid", "_cum"))
+    chosen = ordered.where(F.col("_cum") - F.col("valid") < m).select("a", "b", "w1")
+    second = e.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("weight").alias("w2"))
+    by_c = [F.col("c").asc()]
+    any_c = top_k_per_group(second, ["b"], by_c, m + 1, salt_on=["c"], rank="_r").drop("_r")
+    eq_c = top_k_per_group(second.where(F.col("w2") == t), ["b"], by_c, m + 1, salt_on=["c"], rank="_r").drop("_r")
+    via_eq_first = chosen.where(F.col("w1") == t).join(any_c, "b")
+    via_eq_second = chosen.where(F.col("w1") > t).join(eq_c, "b")
+    paths = via_eq_first.unionByName(via_eq_second).where(F.col("c") != F.col("a"))
+    return paths.select(
+        F.col("a").alias("page_a"),
+        F.col("b").alias("page_b"),
+        F.col("c").alias("page_c"),
+        F.lit(t).cast("long").alias("strength"),
+    )
+
+
 def strongest_two_hop_paths(edges: DataFrame, k: int = 1000) -> DataFrame:
-    """The k strongest paths a->b->c, strength = the smaller edge weight.
+    """The k strongest paths a->b->c (a, b, c distinct), strength = the smaller edge weight.
 
     Listing every path would pair all in-links with all out-links of each
     hub page. Instead the largest weight threshold t that still leaves at
     least k paths is found by a multi-way search (32 thresholds counted per
-    job), counting paths per middle page
-    without listing them; only paths whose edges both reach t are listed and
-    ranked. Columns: rank, page_a, page_b, page_c, strength.
+    job), counting paths per middle page from degrees without listing them.
+    Paths stronger than t (fewer than k) are listed; the remaining places go
+    to the paths of strength exactly t that come first by (a, b, c), found
+    without listing the other tied paths. Columns: rank, page_a, page_b,
+    page_c, strength.
     """
-    edges = cut_lineage(edges.select("src", "dst", "weight"))
-    stats = edges.where(F.col("src") != F.col("dst")).agg(F.min("weight"), F.max("weight")).first()
+    from clickrank.operators.ranking import top_k
+
+    spark = edges.sparkSession
+    edges = cut_lineage(
+        edges.where(F.col("src") != F.col("dst")).select("src", "dst", F.col("weight").cast("long"))
+    )
+    order = [F.col("strength").desc(), F.col("page_a").asc(), F.col("page_b").asc(), F.col("page_c").asc()]
+    stats = edges.agg(F.min("weight"), F.max("weight")).first()
     if stats[0] is None:
-        return edges.sparkSession.createDataFrame(
-            [], "rank int, page_a string, page_b string, page_c string, strength long"
-        )
+        return spark.createDataFrame([], "rank int, page_a string, page_b string, page_c string, strength long")
     lo, hi = int(stats[0]), int(stats[1])
     if count_paths_at_least(edges, lo) <= k:
-        threshold = lo
+        paths = _paths_at_least(edges, lo)
     else:
         # Invariant: count(lo) >= k. Each round counts PROBES_PER_ROUND
         # evenly spaced thresholds in (lo, hi] in one job and keeps the
@@ -339,9 +386,8 @@ def strongest_two_hop_paths(edges: DataFrame, k: int = 1000) -> DataFrame:
             if passing:
                 lo = max(passing)
             hi = min([t for t in failing if t > lo], default=hi + 1) - 1
-        threshold = lo
-    from clickrank.operators.ranking import top_k
-
-    order = [F.col("strength").desc(), F.col("page_a").asc(), F.col("page_b").asc(), F.col("page_c").asc()]
-    best = top_k(_paths_at_least(edges, threshold), k, order)
+        t = lo
+        stronger = count_paths_at_least(edges, t + 1)
+        paths = _paths_at_least(edges, t + 1).unionByName(_smallest_tied_paths(edges, t, k - stronger))
+    best = top_k(paths, k, order)
     return best.select("rank", "page_a", "page_b", "page_c", F.col("strength").cast("long"))

@@ -246,3 +246,21 @@ def test_components_hops_and_paths(spark):
     got = strongest_two_hop_paths(df, 30).orderBy("rank").collect()
     assert [(r.strength, r.page_a, r.page_b, r.page_c) for r in got] == want
     assert count_paths_at_least(df, 1) == len(paths)
+
+
+def test_two_hop_paths_with_many_ties_at_the_cut(spark):
+    # A made-up graph where every edge weighs the same: a hub with many
+    # in- and out-links, so nearly all paths tie at the cut-off strength.
+    rows = [(f"in{i:02d}", "hub", 5) for i in range(30)] + [("hub", f"out{j:02d}", 5) for j in range(30)]
+    rows += [("in00", "hub2", 7), ("hub2", "out05", 9), ("out05", "in00", 5), ("hub", "in03", 5)]
+    df = spark.createDataFrame(rows, "src string, dst string, weight long")
+    paths = [
+        (min(w1, w2), a, b, c)
+        for a, b, w1 in rows
+        for b2, c, w2 in rows
+        if b == b2 and len({a, b, c}) == 3
+    ]
+    for k in (1, 7, 40, 200):
+        want = sorted(paths, key=lambda x: (-x[0], x[1], x[2], x[3]))[:k]
+        got = strongest_two_hop_paths(df, k).orderBy("rank").collect()
+        assert [(r.strength, r.page_a, r.page_b, r.page_c) for r in got] == want
