@@ -54,7 +54,7 @@ def test_trim_tag_and_count(spark):
     assert [r.n for r in got] == [5, -5, 7, None, None, 12, None]
 
 
-# The hand fixture: two periods of clicks, tab separated, with padding,
+# Made up for the test: two periods of clicks, tab separated, with padding,
 # quotes, accents and a case variant.
 PERIOD_A = [
     "other-search\tAlpha\texternal\t50",
@@ -119,6 +119,7 @@ def test_sum_does_not_wrap_at_32_bits(spark):
     assert total == 2147483648
 
 
+# Made-up malformed lines: bad counts, a missing field, a blank line, a header.
 @pytest.mark.parametrize(
     "bad",
     ["p\tX\tlink\t1.5", "p\tX\tlink\tx", "p\tX\tlink\t", "p\tX\tlink", "", "prev\tcurr\ttype\tn"],

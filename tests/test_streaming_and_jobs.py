@@ -118,6 +118,7 @@ def _lines(path, lines):
 
 
 def test_tag_totals_job_fails_without_output_on_bad_line(spark):
+    # The second line is deliberately malformed, made up for the test.
     base = tempfile.mkdtemp(prefix="clickrank-job-")
     _lines(f"{base}/in/a.tsv", ["p\tX\tlink\t1", "p\tY\tlink\tnot-a-number"])
     with pytest.raises(PySparkException):
