@@ -50,7 +50,9 @@ def stream_hourly_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks per tag per event-time hour, late events past a one-hour watermark dropped."""
     base = scratch_path(spark, "feed-hourly")
     table = VersionedTable(f"{base}/counts", ["window_start", "tag"])
-    live.hourly_tag_counts(_stream(spark, tables_dir), table, f"{base}/checkpoint")
+    live.hourly_tag_counts(
+        _stream(spark, tables_dir), table, f"{base}/checkpoint", finished=f"{base}/finished"
+    )
     return table.current(spark).select("window_start", "tag", "clicks")
 
 

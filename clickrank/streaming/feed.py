@@ -98,18 +98,33 @@ def _versioned(agg: DataFrame, table: VersionedTable, checkpoint: str) -> None:
     run_to_end(q)
 
 
-def hourly_tag_counts(feed: DataFrame, table: VersionedTable, checkpoint: str) -> None:
+def hourly_tag_counts(
+    feed: DataFrame, table: VersionedTable, checkpoint: str, finished: str | None = None
+) -> None:
     """Clicks per (event-time hour, tag) with a one-hour event-time watermark.
 
-    Events older than the watermark when they arrive are dropped; a window's
-    count is final once the watermark passes its end. Each batch's updated
-    counts go to `table` (key: window_start, tag).
+    Events older than the watermark when they arrive are dropped. Two sinks,
+    each with its own checkpoint:
+
+    * `finished` (optional): an append-only Parquet table that receives each
+      (window_start, tag) row once, when the watermark passes the end of its
+      hour -- the stream's settled history;
+    * `table`: each batch's updated counts (update mode), so the latest
+      version of every window is available at once, including hours that are
+      still open when a finite feed ends.
     """
-    events = tagged(deduplicated(feed, "event_time", EVENT_DELAY))
-    agg = events.groupBy(F.window("event_time", "1 hour").alias("w"), "tag").agg(
-        F.count(F.lit(1)).alias("clicks")
-    )
-    _versioned(agg.select(F.col("w.start").alias("window_start"), "tag", "clicks"), table, checkpoint)
+
+    def counts() -> DataFrame:
+        events = tagged(deduplicated(feed, "event_time", EVENT_DELAY))
+        agg = events.groupBy(F.window("event_time", "1 hour").alias("w"), "tag").agg(
+            F.count(F.lit(1)).alias("clicks")
+        )
+        return agg.select(F.col("w.start").alias("window_start"), "tag", "clicks")
+
+    if finished is not None:
+        done = counts().writeStream.outputMode("append").format("parquet").option("path", finished)
+        run_to_end(_start(done, f"{checkpoint}-finished"))
+    _versioned(counts(), table, checkpoint)
 
 
 def hourly_counts_all(feed: DataFrame, table: VersionedTable, checkpoint: str) -> None:

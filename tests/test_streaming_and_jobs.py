@@ -77,8 +77,11 @@ def test_hourly_counts_within_watermark_bounds(spark):
     base = tempfile.mkdtemp(prefix="clickrank-stream-")
     _write_chunks(f"{base}/feed", chunks)
     table = VersionedTable(f"{base}/hourly", ["window_start", "tag"])
-    live.hourly_tag_counts(live.feed_stream(spark, f"{base}/feed"), table, f"{base}/ck")
+    live.hourly_tag_counts(live.feed_stream(spark, f"{base}/feed"), table, f"{base}/ck", finished=f"{base}/done")
     got = {(r.window_start, r.tag): r.clicks for r in table.current(spark).collect()}
+    settled = {(r.window_start, r.tag): r.clicks for r in spark.read.parquet(f"{base}/done").collect()}
+    assert settled and all(got[key] == n for key, n in settled.items())
+    assert max(k[0] for k in settled) < max(k[0] for k in got)
     d = df.dropna(subset=["curr", "type"]).copy()
     d["tag"] = d["curr"].str.strip() + "#" + d["type"].str.strip()
     d["hour"] = d["event_time"].dt.floor("h")
