@@ -291,7 +291,9 @@ def followup_retention(spark: SparkSession, tables_dir: str, k: int = K) -> Data
         "kept",
         "clicked",
         "clicks_b",
-        (F.col("clicks_b").cast("double") / F.col("grand_b").cast("double")).alias("share_b"),
+        F.when(
+            F.col("grand_b") != 0, F.col("clicks_b").cast("double") / F.col("grand_b").cast("double")
+        ).alias("share_b"),
     )
 
 

@@ -134,7 +134,7 @@ def traffic_spike_detector(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.stddev_pop("total").over(w).alias("sd"),
         F.count("total").over(w).alias("history"),
     )
-    ratio = F.col("total") / F.col("baseline")
+    ratio = F.when(F.col("baseline") > 0, F.col("total") / F.col("baseline"))
     z = (F.col("total") - F.col("baseline")) / F.greatest(F.col("sd"), F.lit(1.0))
     return stats.where(
         (F.col("history") >= MIN_HISTORY)

@@ -146,7 +146,10 @@ def source_mix_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     per = c.groupBy("month", source.alias("source")).agg(F.sum("n").cast("long").alias("clicks"))
     grand = c.groupBy("month").agg(F.sum("n").alias("_g"))
     return per.join(grand, "month").select(
-        "month", "source", "clicks", (F.col("clicks") / F.col("_g").cast("double")).alias("share")
+        "month",
+        "source",
+        "clicks",
+        F.when(F.col("_g") != 0, F.col("clicks") / F.col("_g").cast("double")).alias("share"),
     )
 
 

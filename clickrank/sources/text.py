@@ -7,8 +7,9 @@ read the same way: Spark picks the codec from the `.gz` suffix. A gzip file
 cannot be split, so one task reads each such file; convert dumps that are
 read repeatedly to Parquet once.
 
-Line ends: Spark's text reader cuts lines at LF and drops a CR before it, so
-CR LF and LF files give the same lines.
+Line ends: Spark's text reader ends a line at LF, CR LF or CR, so CR LF and
+LF files give the same lines; `drop_cr` also strips a CR left on a line
+that came from a table.
 
 Formats
 -------
@@ -151,7 +152,7 @@ def read_totals_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def read_text_numbered(spark: SparkSession, path: str) -> DataFrame:
-    """(line_no, line) of text files in file-name order, then file order.
+    """(line_no, line) of text files in file-path order, then file order.
 
     Line numbers run from 1 across the files of a folder. Position inside a
     file comes from the split offset plus the row's place in its split, so
@@ -159,7 +160,7 @@ def read_text_numbered(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = spark.read.text(path).select(
         F.col("value").alias("line"),
-        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
     )
