@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.operators.ranking import order_by_total, top_k_per_group
-from clickrank.operators.sessions import distinct_events, step_counts, visits
+from clickrank.operators.sessions import distinct_events, step_counts
 from clickrank.plans.followup import MONTH_A, K, top_tags
 from clickrank.plans.keylists import watch_keys
 from clickrank.sources.tables import CLICK_FEED, CLICKSTREAM, click_feed, clickstream
 from clickrank.streaming import feed as live
 from clickrank.streaming.loads import read_current, upsert_stream
+from clickrank.streaming.sessions import SessionSnapshots, stream_visits
 from clickrank.streaming.sinks import VersionedTable
 from clickrank.workspace import scratch_path
 
@@ -199,10 +200,16 @@ def _landed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reader visits from the streamed feed: a new visit after 30 idle minutes.
 
-    The stream lands each distinct event once; visits are then cut over all
-    landed events, so late events count wherever they belong.
+    A stateful streaming operator keeps each session's visit summaries and
+    merges late events into them exactly (up to `LATE_LIMIT` late); the
+    result is every session's latest visit list. Columns: session_id,
+    visit_start, visit_end, clicks, pages.
     """
-    return visits(_landed_events(spark, tables_dir))
+    base = scratch_path(spark, "feed-sessions")
+    snapshots = SessionSnapshots(f"{base}/visits")
+    events = live.deduplicated(_stream(spark, tables_dir), "event_time", live.LATE_LIMIT)
+    stream_visits(events, snapshots, f"{base}/checkpoint")
+    return snapshots.current(spark).select("session_id", "visit_start", "visit_end", "clicks", "pages")
 
 
 _VISITS_SQL = f"""{_FEED_SQL},

@@ -1,0 +1,155 @@
+"""Reader visits maintained by a stateful streaming operator.
+
+State per session id holds only visit summaries -- start, end, clicks and the
+set of pages -- never the events. A micro-batch's new events and the stored
+visits are swept together in time order: two neighbours belong to the same
+visit when the gap between one's end and the next one's start is at most 30
+minutes. Because stored visits are already separated by more than that, the
+sweep gives exactly the visits of all events seen so far, whatever order or
+lateness they arrived in. After each change the session's full list of
+visits is emitted (update mode); a session's state is dropped once the
+event-time watermark is past its last visit by the allowed lateness.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from clickrank.functions.columns import trim_edges
+from clickrank.streaming.sinks import BATCH_COL, run_to_end
+
+GAP_US = 30 * 60 * 1_000_000
+LATENESS_MS = 4 * 24 * 3600 * 1000
+
+STATE_SCHEMA = "starts array<long>, ends array<long>, clicks array<long>, pages array<array<string>>"
+VISIT_SCHEMA = "session_id long, start_us long, end_us long, clicks long, pages long"
+
+
+def visit_updater(gap_us: int = GAP_US, lateness_ms: int = LATENESS_MS):
+    """The per-session state function (built as a closure so it ships to
+    Python workers by value). Times are epoch microseconds, so no time zone
+    or daylight-saving shift can touch the gap arithmetic."""
+
+    def sweep(items: pd.DataFrame) -> pd.DataFrame:
+        # Merge (start, end, clicks, pages) items whose gaps are <= gap_us.
+        items = items.sort_values(["start", "end"], kind="mergesort").reset_index(drop=True)
+        reach = items["end"].cummax().shift(1)
+        new = reach.isna() | (items["start"] - reach > gap_us)
+        group = new.cumsum()
+        out = items.groupby(group, sort=True).agg(
+            start=("start", "min"),
+            end=("end", "max"),
+            clicks=("clicks", "sum"),
+            pages=("pages", lambda s: sorted(set().union(*s))),
+        )
+        return out.reset_index(drop=True)
+
+    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (session_id,) = key
+        if state.hasTimedOut:
+            state.remove()
+            return
+        parts = []
+        if state.exists:
+            starts, ends, clicks, pages = state.get
+            parts.append(
+                pd.DataFrame(
+                    {
+                        "start": list(starts),
+                        "end": list(ends),
+                        "clicks": list(clicks),
+                        "pages": [set(p) for p in pages],
+                    }
+                )
+            )
+        for ev in batches:
+            if ev.empty:
+                continue
+            t = ev["t"].astype("int64")
+            parts.append(
+                pd.DataFrame(
+                    {
+                        "start": t,
+                        "end": t,
+                        "clicks": np.ones(len(ev), dtype="int64"),
+                        "pages": [{p} if isinstance(p, str) else set() for p in ev["page"]],
+                    }
+                )
+            )
+        if not parts:
+            return
+        visits = sweep(pd.concat(parts, ignore_index=True))
+        state.update(
+            (
+                visits["start"].astype("int64").tolist(),
+                visits["end"].astype("int64").tolist(),
+                visits["clicks"].astype("int64").tolist(),
+                [list(p) for p in visits["pages"]],
+            )
+        )
+        state.setTimeoutTimestamp(int(visits["end"].max() // 1_000) + lateness_ms)
+        yield pd.DataFrame(
+            {
+                "session_id": np.full(len(visits), session_id, dtype="int64"),
+                "start_us": visits["start"].astype("int64"),
+                "end_us": visits["end"].astype("int64"),
+                "clicks": visits["clicks"].astype("int64"),
+                "pages": visits["pages"].map(len).astype("int64"),
+            }
+        )
+
+    return update
+
+
+class SessionSnapshots:
+    """Emitted visit lists per micro-batch; the current visits of a session
+    are the rows of the last batch that emitted it. Each batch overwrites
+    only its own partition, so replays after a restart are harmless."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        (
+            df.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH_COL)
+            .parquet(self.path)
+        )
+
+    def current(self, spark) -> DataFrame:
+        rows = spark.read.parquet(self.path)
+        last = rows.groupBy("session_id").agg(F.max(BATCH_COL).alias(BATCH_COL))
+        return rows.join(last, ["session_id", BATCH_COL]).drop(BATCH_COL)
+
+
+def stream_visits(events: DataFrame, snapshots: SessionSnapshots, checkpoint: str) -> None:
+    """Maintain visits of a de-duplicated, event-time-watermarked event stream."""
+    rows = events.select(
+        "session_id", "event_time", F.unix_micros("event_time").alias("t"), trim_edges("curr").alias("page")
+    )
+    updates = rows.groupBy("session_id").applyInPandasWithState(
+        visit_updater(), VISIT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
+    )
+    visits = updates.select(
+        "session_id",
+        F.timestamp_micros("start_us").alias("visit_start"),
+        F.timestamp_micros("end_us").alias("visit_end"),
+        "clicks",
+        "pages",
+    )
+    q = (
+        visits.writeStream.outputMode("update")
+        .foreachBatch(snapshots.write_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(q)
