@@ -60,7 +60,7 @@ def _checkpoint_observed(df: DataFrame, *metrics) -> tuple[DataFrame, dict]:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_steps: int = 10_000
+    edges: DataFrame, damping: float = 0.85, rtol: float = 1e-8, max_steps: int = 10_000
 ) -> DataFrame:
     """PageRank over click weights: (page, rank), ranks summing to 1.
 
@@ -71,8 +71,12 @@ def pagerank(
     linear system y = 1/N + d * P^T y (P: edge weights over out weight),
     which needs no global sum per step. Each step is one join and one
     aggregation, checkpointed, with the largest change measured in the same
-    job; y is normalised to sum 1 at the end. Stops when no entry moved by
-    more than `tol` times the mean rank (error about 6 * tol relative).
+    job; y is normalised to sum 1 at the end.
+
+    Stopping: the largest relative step r = max |y_new - y| / y_new is
+    measured each step, the contraction rate q is estimated from two
+    successive steps (never above d, the proven rate), and iteration stops
+    once the remaining relative error r * q / (1 - q) is below `rtol`.
     """
     spark = edges.sparkSession
     edges = cut_lineage(edges.where(F.col("weight") > 0))
@@ -88,6 +92,7 @@ def pagerank(
     )
     base = 1.0 / n
     y = cut_lineage(nodes.select("page", F.lit(base).alias("y")))
+    prev_delta = None
     for _ in range(max_steps):
         flow = (
             trans.join(y.select(F.col("page").alias("src"), "y"), "src")
@@ -96,11 +101,14 @@ def pagerank(
         )
         new_y = F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))
         step = y.join(flow, "page", "left").select(
-            "page", new_y.alias("y"), F.abs(new_y - F.col("y")).alias("_delta")
+            "page", new_y.alias("y"), (F.abs(new_y - F.col("y")) / new_y).alias("_delta")
         )
         saved, m = _checkpoint_observed(step, F.max("_delta").alias("delta"), F.sum("y").alias("total"))
         y = saved.select("page", "y")
-        if m["delta"] <= tol * base:
+        delta = m["delta"] or 0.0
+        rate = damping if not prev_delta else min(damping, delta / prev_delta)
+        prev_delta = delta
+        if delta * rate / (1.0 - rate) <= rtol:
             return y.select("page", (F.col("y") / F.lit(m["total"])).alias("rank"))
     raise RuntimeError(f"PageRank did not converge in {max_steps} steps")
 
