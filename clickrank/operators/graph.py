@@ -237,7 +237,7 @@ def label_communities(edges: DataFrame, max_rounds: int = 20) -> DataFrame:
     weight among its neighbours (ties to the smallest label), starting from
     its own title; stops when labels are stable or after `max_rounds`.
     """
-    from pyspark.sql import Window
+    from clickrank.operators.ranking import top_k_per_group
 
     links = cut_lineage(_undirected(edges))
     labels = cut_lineage(nodes_of(edges).select("page", F.col("page").alias("label")))
@@ -247,8 +247,10 @@ def label_communities(edges: DataFrame, max_rounds: int = 20) -> DataFrame:
             .groupBy(F.col("v").alias("page"), "label")
             .agg(F.sum("weight").alias("w"))
         )
-        w = Window.partitionBy("page").orderBy(F.col("w").desc(), F.col("label").asc())
-        best = votes.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(
+        # A hub page has as many candidate labels as neighbours, so the best
+        # label is picked with the salted per-group top list.
+        order = [F.col("w").desc(), F.col("label").asc()]
+        best = top_k_per_group(votes, ["page"], order, 1, salt_on=["label"], rank="_r").select(
             "page", F.col("label").alias("_best")
         )
         updated = cut_lineage(
@@ -267,10 +269,17 @@ def label_communities(edges: DataFrame, max_rounds: int = 20) -> DataFrame:
 
 
 def _paths_at_least(edges: DataFrame, t: int) -> DataFrame:
-    """Every path a->b->c (a, b, c distinct) whose two edges weigh at least t."""
+    """Every path a->b->c (a, b, c distinct) whose two edges weigh at least t.
+
+    Only called with a t for which the number of such paths is known to be
+    small. In-edges of pages without a qualifying out-edge (and the reverse)
+    are dropped before the join, so a hub contributes only edges that pair.
+    """
     e = edges.where((F.col("weight") >= t) & (F.col("src") != F.col("dst")))
     first = e.select(F.col("src").alias("page_a"), F.col("dst").alias("page_b"), F.col("weight").alias("w1"))
     second = e.select(F.col("src").alias("page_b"), F.col("dst").alias("page_c"), F.col("weight").alias("w2"))
+    first = first.join(second.select("page_b").distinct(), "page_b", "left_semi")
+    second = second.join(first.select("page_b").distinct(), "page_b", "left_semi")
     return (
         first.join(second, "page_b")
         .where(F.col("page_a") != F.col("page_c"))

@@ -99,8 +99,8 @@ def global_rank(
     The rows are range-partitioned and sorted once; the numbering and the
     per-partition counts read that same exchange (Spark reuses it), so they
     always agree. The only data brought together is one row per
-    (partition, group) -- bounded by the number of partitions plus groups --
-    which is broadcast back.
+    (partition, group) -- at most the number of partitions plus groups --
+    which is joined back.
     """
     group = list(group)
     ordered = df.orderBy(*[F.col(g).asc() for g in group], *order)
@@ -134,7 +134,11 @@ def global_rank(
     cond = [tagged["_part"] == offsets["_part"]] + [
         tagged[g].eqNullSafe(offsets[g]) for g in group
     ]
-    joined = tagged.join(F.broadcast(offsets), cond, "inner").drop(offsets["_part"])
+    # Without groups the offsets table has one row per partition: a proven
+    # bound, so it is broadcast. With groups its size also depends on the
+    # number of groups, so adaptive execution decides from its real size.
+    small = F.broadcast(offsets) if not group else offsets
+    joined = tagged.join(small, cond, "inner").drop(offsets["_part"])
     for g in group:
         joined = joined.drop(offsets[g])
     out = joined.withColumn(
