@@ -18,14 +18,27 @@ PAIR_KEY = ["month", "prev", "curr", "type"]
 ROW_COLUMNS = ["month", "prev", "curr", "type", "n", "loaded_at"]
 
 
+def _max_n_per_load(rows: DataFrame) -> DataFrame:
+    """(pair key, loaded_at, n): the largest n of each key at each load time.
+
+    `max` skips nulls, so a null n only survives when every row of that load
+    time is null -- "null lowest". After this step a key has one row per
+    load time, and picking by loaded_at alone has no ties.
+    """
+    return rows.groupBy(*PAIR_KEY, "loaded_at").agg(F.max("n").alias("n"))
+
+
 def latest_per_key(rows: DataFrame) -> DataFrame:
     """One row per pair key: latest loaded_at wins, then the largest n.
 
-    Struct comparison orders nulls lowest, so a null n loses to any count
-    loaded at the same time. Partial aggregation keeps this skew-safe.
+    Two hash aggregations (max n per key and load time, then `max_by` on the
+    load time), both with partial aggregation before their shuffle.
     """
-    best = rows.groupBy(*PAIR_KEY).agg(F.max(F.struct("loaded_at", "n")).alias("_best"))
-    return best.select(*PAIR_KEY, F.col("_best.n").alias("n"), F.col("_best.loaded_at").alias("loaded_at"))
+    per_load = _max_n_per_load(rows)
+    best = per_load.groupBy(*PAIR_KEY).agg(
+        F.max_by("n", "loaded_at").alias("n"), F.max("loaded_at").alias("loaded_at")
+    )
+    return best.select(*ROW_COLUMNS)
 
 
 def merge_load(current: DataFrame, load: DataFrame) -> DataFrame:
@@ -44,22 +57,19 @@ def restatements(rows: DataFrame) -> DataFrame:
     first_n / latest_n are the counts at the first / latest load time (the
     largest if several rows share that time, null lowest).
     """
-    agg = rows.groupBy(*PAIR_KEY).agg(
-        F.countDistinct("loaded_at").alias("loads"),
-        F.min(
-            F.struct(
-                F.col("loaded_at").alias("loaded_at"),
-                F.col("n").isNull().alias("no_n"),
-                (-F.col("n")).alias("neg_n"),
-            )
-        ).alias("_first"),
-        F.max(F.struct("loaded_at", "n")).alias("_latest"),
+    per_load = _max_n_per_load(rows).where(F.col("loaded_at").isNotNull())
+    agg = per_load.groupBy(*PAIR_KEY).agg(
+        F.count(F.lit(1)).alias("loads"),
+        F.min("loaded_at").alias("first_loaded"),
+        F.max("loaded_at").alias("latest_loaded"),
+        F.min_by("n", "loaded_at").alias("first_n"),
+        F.max_by("n", "loaded_at").alias("latest_n"),
     )
     return agg.where(F.col("loads") >= 2).select(
         *PAIR_KEY,
-        F.col("_first.loaded_at").alias("first_loaded"),
-        F.col("_latest.loaded_at").alias("latest_loaded"),
-        (-F.col("_first.neg_n")).alias("first_n"),
-        F.col("_latest.n").alias("latest_n"),
+        "first_loaded",
+        "latest_loaded",
+        "first_n",
+        "latest_n",
         F.col("loads").cast("long").alias("loads"),
     )
