@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.columns import trim_edges
 from clickrank.operators.aggregate import select_period
+from clickrank.operators.ranking import global_rank, top_k, top_k_per_group
 from clickrank.workspace import cut_lineage
 
 
@@ -237,8 +238,6 @@ def label_communities(edges: DataFrame, max_rounds: int = 20) -> DataFrame:
     weight among its neighbours (ties to the smallest label), starting from
     its own title; stops when labels are stable or after `max_rounds`.
     """
-    from clickrank.operators.ranking import top_k_per_group
-
     links = cut_lineage(_undirected(edges))
     labels = cut_lineage(nodes_of(edges).select("page", F.col("page").alias("label")))
     for _ in range(max_rounds):
@@ -334,8 +333,6 @@ def _smallest_tied_paths(edges: DataFrame, t: int, m: int) -> DataFrame:
     page's m + 1 smallest out-neighbours -- so at most m * (m + 1) candidate
     rows exist, whatever the degrees.
     """
-    from clickrank.operators.ranking import global_rank, top_k_per_group
-
     e = edges.where(F.col("weight") >= t)
     degrees = e.groupBy(F.col("src").alias("b")).agg(
         F.count(F.lit(1)).alias("out_n"),
@@ -377,8 +374,6 @@ def strongest_two_hop_paths(edges: DataFrame, k: int = 1000) -> DataFrame:
     without listing the other tied paths. Columns: rank, page_a, page_b,
     page_c, strength.
     """
-    from clickrank.operators.ranking import top_k
-
     spark = edges.sparkSession
     edges = cut_lineage(
         edges.where(F.col("src") != F.col("dst")).select("src", "dst", F.col("weight").cast("long"))
