@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.workspace import cut_lineage
+
 _SUMMARY_SCHEMA = "key string, weight long, slack long"
 
 
@@ -57,21 +59,21 @@ def heavy_keys(
         F.col(key).isNotNull() & F.col(weight).isNotNull()
     )
     summaries = rows.mapInPandas(_misra_gries(counters, key, weight), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("key").agg(
-        F.sum("weight").alias("weight"), F.sum("slack").alias("slack")
+    # The input is read exactly once: the merged summaries (at most
+    # `counters` rows per task plus one slack row each) are materialised in
+    # the shared checkpoint folder, and both the summed undercount bound and
+    # the top k are read from that small table.
+    merged = cut_lineage(
+        summaries.groupBy("key").agg(F.sum("weight").alias("weight"), F.sum("slack").alias("slack"))
     )
-    # The summed undercount bound, as a scalar subquery over the same merged
-    # summaries (one row); the summaries' shuffle is shared with the main plan.
-    slack_total = merged.where(F.col("key").isNull()).agg(
-        F.coalesce(F.sum("slack"), F.lit(0)).alias("slack")
-    ).scalar()
+    slack_total = merged.where(F.col("key").isNull()).agg(F.sum("slack")).first()[0] or 0
     best = (
         merged.where(F.col("key").isNotNull())
         .orderBy(F.col("weight").desc(), F.col("key").asc())
         .limit(k)
     )
     return best.select(
-        F.col("key").alias(key), (F.col("weight") + slack_total).alias("estimate")
+        F.col("key").alias(key), (F.col("weight") + F.lit(int(slack_total))).alias("estimate")
     )
 
 

@@ -24,7 +24,9 @@ def test_flagship_plan_shape(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_sketch_plan_runs_python_only_in_the_summary(spark):
+def test_sketch_result_reads_the_materialised_summary(spark):
+    # The per-task summaries run once, while the job is built; the returned
+    # plan only reads the small materialised table.
     plan = _plan(approx_top_k_tags(spark, tables_dir("sf0.001")))
-    assert "MapInPandas" in plan or "PythonMapInArrow" in plan
-    assert "BatchEvalPython" not in plan
+    assert "MapInPandas" not in plan and "BatchEvalPython" not in plan
+    assert "ExistingRDD" in plan
