@@ -18,6 +18,7 @@ from clickrank.operators.aggregate import monthly_tag_totals
 from clickrank.operators.sessions import BUCKET_SECONDS, GAP_SECONDS, distinct_events
 from clickrank.plans.followup import MONTH_A, MONTH_B
 from clickrank.sources.tables import click_feed, clickstream
+from clickrank.workspace import cut_lineage
 
 # Candidate forecasters: weight on the last month, and the trailing window
 # whose median gets the rest of the weight. Weight 1.0 is "no change".
@@ -63,10 +64,13 @@ def forecast_next_month_totals(
     # One row per tag with its monthly series as an array (0 where absent);
     # the array length is the number of months, not the number of rows.
     series = totals.groupBy("tag").pivot("month", months).agg(F.first("total"))
-    s = series.select(
-        "tag",
-        F.array(*[F.coalesce(F.col(str(m)), F.lit(0)).cast("double") for m in months]).alias("s"),
-        F.col(str(months[-1])).isNotNull().alias("_has_last"),
+    # Materialised once: scored for every candidate and then used to predict.
+    s = cut_lineage(
+        series.select(
+            "tag",
+            F.array(*[F.coalesce(F.col(str(m)), F.lit(0)).cast("double") for m in months]).alias("s"),
+            F.col(str(months[-1])).isNotNull().alias("_has_last"),
+        )
     )
     n = len(months)
     targets = list(range(max(1, n - VALIDATION_MONTHS), n))
@@ -183,7 +187,8 @@ def page_embeddings_from_sessions(
     Word2Vec (skip-gram) over the sequences: pages read in the same context
     get nearby vectors. Columns: page, vector (array<double>).
     """
-    sentences = page_sequences(distinct_events(click_feed(spark, tables_dir)))
+    # Word2Vec passes over its input several times: materialise it once.
+    sentences = cut_lineage(page_sequences(distinct_events(click_feed(spark, tables_dir))))
     model = Word2Vec(
         vectorSize=vector_size,
         minCount=1,
@@ -235,7 +240,8 @@ def referrer_type_clusters(
     cluster, profile, clicks, search, external, link, other.
     """
     mix = arrival_mix(clickstream(spark, tables_dir).where(F.col("month") == F.lit(str(month)).cast("date")))
-    feats = VectorAssembler(inputCols=list(SOURCE_KINDS), outputCol="_x").transform(mix)
+    # KMeans iterates over its input: materialise the per-page mix once.
+    feats = cut_lineage(VectorAssembler(inputCols=list(SOURCE_KINDS), outputCol="_x").transform(mix))
     model = KMeans(k=k, seed=seed, featuresCol="_x", predictionCol="cluster").fit(feats)
     centers = model.clusterCenters()
     names = {i: SOURCE_KINDS[int(max(range(len(SOURCE_KINDS)), key=lambda j: c[j]))] for i, c in enumerate(centers)}
