@@ -284,6 +284,9 @@ def followup_retention(spark: SparkSession, tables_dir: str, k: int = K) -> Data
     grand_b = totals.groupBy("month").agg(F.sum("total").alias("grand_b")).select(
         add_months(F.col("month"), -1).alias("month_a"), "grand_b"
     )
+    # Only top-k tags matter on the B side: filter the full totals by the
+    # bounded top lists first (a semi-join), so the left joins stay small.
+    b = b.join(tops_a, ["month_a", "tag"], "left_semi")
     joined = tops_a.join(b, ["month_a", "tag"], "left").join(tops_b, ["month_a", "tag"], "left")
     per_month = joined.groupBy("month_a").agg(
         F.count("in_top_b").alias("kept"),
