@@ -20,7 +20,7 @@ from clickrank.operators.matching import sum_matching
 from clickrank.sources.sinks import write_ranking
 from clickrank.sources.tables import dump_lines
 from clickrank.sources.text import ACCEPTED, parse_click_lines
-from clickrank.workspace import cut_lineage, scratch_path
+from clickrank.workspace import cut_lineage, publish_atomically, scratch_path
 
 LINE_KEY = ["source_file", "line_no"]
 
@@ -58,11 +58,13 @@ def ingest_lines_to(lines: DataFrame, table_path: str, quarantine_path: str) ->
     """Write the typed click table and the quarantine of rejected lines.
 
     The parse is materialised once (shared checkpoint folder), then split
-    into the two outputs; neither output overwrites an existing folder.
+    into the two outputs. Each output appears only when complete (written to
+    a staging folder, then renamed); an existing folder is refused.
     """
     parsed = cut_lineage(parsed_lines(lines))
-    accepted(parsed).write.mode("errorifexists").parquet(table_path)
-    quarantined(parsed).write.mode("errorifexists").parquet(quarantine_path)
+    spark = lines.sparkSession
+    publish_atomically(spark, table_path, lambda staging: accepted(parsed).write.parquet(staging))
+    publish_atomically(spark, quarantine_path, lambda staging: quarantined(parsed).write.parquet(staging))
 
 
 def ingest_dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,13 +138,14 @@ def followup_from_dump_lines(
         F.col("source_file").contains(month_a) | F.col("source_file").contains(month_b)
     )
     parsed = cut_lineage(parsed_lines(picked))
-    quarantined(parsed).write.mode("errorifexists").parquet(quarantine_path)
+    spark = lines.sparkSession
+    publish_atomically(spark, quarantine_path, lambda staging: quarantined(parsed).write.parquet(staging))
     good = accepted(parsed)
     a = _tags_of(good.where(F.col("source_file").contains(month_a)))
     b = _tags_of(good.where(F.col("source_file").contains(month_b)))
     keys = top_k(sum_by_key(a), k, order_by_total(), rank=None).select("tag")
     result = sum_matching(b, keys, max_keys=k)
-    write_ranking(result, result_path, single_file=True)
+    publish_atomically(spark, result_path, lambda staging: write_ranking(result, staging, single_file=True))
 
 
 def top_k_followup_from_dumps(

@@ -38,7 +38,7 @@ from clickrank.plans.sql import COUNTED_SQL, MONTHLY_SQL, month_sql, trim_sql
 from clickrank.sources.sinks import write_ranking
 from clickrank.sources.tables import clickstream
 from clickrank.sources.text import read_text_numbered
-from clickrank.workspace import scratch_path
+from clickrank.workspace import publish_atomically, scratch_path
 
 MONTH_A = "2031-03-01"
 MONTH_B = "2031-04-01"
@@ -423,8 +423,9 @@ def export_single_file_to(result: DataFrame, out_dir: str) -> DataFrame:
     (a top k, a key-list follow-up). An existing target folder is an error.
     Returns the written file's lines: line_no, line.
     """
-    write_ranking(result, out_dir, single_file=True)
-    return read_text_numbered(result.sparkSession, out_dir)
+    spark = result.sparkSession
+    publish_atomically(spark, out_dir, lambda staging: write_ranking(result, staging, single_file=True))
+    return read_text_numbered(spark, out_dir)
 
 
 def export_single_file(spark: SparkSession, tables_dir: str) -> DataFrame:

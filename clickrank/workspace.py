@@ -62,7 +62,8 @@ def publish_atomically(spark: SparkSession, target: str, write) -> None:
     An existing target is refused before any work starts. If the write
     fails, the staging folder this call created is removed and the error
     propagates, so a failed job leaves no output behind. The final rename is
-    atomic on HDFS-like file systems.
+    atomic on HDFS-like file systems; on object stores it is a copy, so
+    readers should only trust a folder once this call has returned.
     """
     if path_exists(spark, target):
         raise FileExistsError(f"output folder already exists: {target}")
