@@ -88,3 +88,15 @@ walk(page, hops) AS (
   SELECT e.dst, w.hops + 1 FROM walk w JOIN edges e ON e.src = w.page WHERE w.hops < 64)
 SELECT page, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY page
 """
+
+LINK_COMPONENTS_SQL = f"""
+WITH RECURSIVE {_EDGES},
+und AS (SELECT src AS u, dst AS v FROM edges UNION SELECT dst, src FROM edges),
+nodes AS (SELECT u AS page FROM und UNION SELECT v FROM und),
+walk(page, root) AS (
+  SELECT page, page FROM nodes
+  UNION
+  SELECT und.v, walk.root FROM walk JOIN und ON und.u = walk.page),
+comp AS (SELECT page, min(root) AS component FROM walk GROUP BY page)
+SELECT page, component, count(*) OVER (PARTITION BY component) AS size FROM comp
+"""
