@@ -114,7 +114,7 @@ def pagerank(
     raise RuntimeError(f"PageRank did not converge in {max_steps} steps")
 
 
-def hits(edges: DataFrame, tol: float = 1e-9, max_steps: int = 10_000) -> DataFrame:
+def hits(edges: DataFrame, tol: float = 1e-10, max_steps: int = 100_000) -> DataFrame:
     """Hub and authority scores (page, hub, authority) from all-ones start.
 
     a = A^T h and then h = A a with click weights, each scaled to unit
@@ -122,7 +122,11 @@ def hits(edges: DataFrame, tol: float = 1e-9, max_steps: int = 10_000) -> DataFr
     direction of A a, so each step computes a and h unscaled from the scaled
     h of the step before and checkpoints them in one job, observing both
     norms and the change of the scaled h since the previous step in that same
-    job. Stops when h moved by at most `tol`.
+    job. The contraction rate q is estimated from successive changes, and
+    iteration stops once the remaining error change * q / (1 - q) is at most
+    `tol` (absolute, on unit vectors). The number of steps grows like
+    1 / (1 - q), q being the squared ratio of the two largest singular
+    values of the weighted adjacency matrix.
     """
     spark = edges.sparkSession
     edges = cut_lineage(
@@ -136,6 +140,7 @@ def hits(edges: DataFrame, tol: float = 1e-9, max_steps: int = 10_000) -> DataFr
         nodes.select("page", F.lit(None).cast("double").alias("h_prev"), F.lit(1.0).alias("h"), F.lit(1.0).alias("a"))
     )
     h_scale, a_scale = 1.0, 1.0
+    prev_moved = None
     for _ in range(max_steps):
         cur = state.select("page", (F.col("h") / F.lit(h_scale)).alias("h"), F.col("h_prev"))
         a = (
@@ -167,7 +172,12 @@ def hits(edges: DataFrame, tol: float = 1e-9, max_steps: int = 10_000) -> DataFr
         )
         h_scale = m["h_norm"] or 1.0
         a_scale = m["a_norm"] or 1.0
-        if m["moved"] is not None and m["moved"] <= tol:
+        moved = m["moved"]
+        if moved is None:
+            continue
+        rate = 0.5 if not prev_moved else min(0.9999, moved / prev_moved)
+        prev_moved = moved
+        if moved * rate / (1.0 - rate) <= tol:
             return state.select(
                 "page",
                 (F.col("h") / F.lit(h_scale)).alias("hub"),
