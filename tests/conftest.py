@@ -36,7 +36,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
         # A long test run executes thousands of small jobs; keep only recent
-        # job, stage and query history so the driver does not slow down.
+        # job, stage and query history so the Spark driver does not slow down.
         .config("spark.ui.retainedJobs", "50")
         .config("spark.ui.retainedStages", "50")
         .config("spark.sql.ui.retainedExecutions", "20")

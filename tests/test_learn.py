@@ -1,4 +1,4 @@
-"""Model-style jobs judged by their purpose: held-out error, neighbourhoods, profiles."""
+"""Model-style jobs checked against their purpose: held-out error, neighbourhoods, profiles."""
 
 from __future__ import annotations
 
