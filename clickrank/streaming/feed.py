@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.functions.columns import make_tag, trim_edges
-from clickrank.streaming.sinks import VersionedTable, run_to_end
+from clickrank.streaming.sinks import VersionedTable, run_to_end, start_with_state_partitions
 
 INGEST_DELAY = "10 minutes"
 EVENT_DELAY = "1 hour"
@@ -63,7 +63,8 @@ def tagged(events: DataFrame) -> DataFrame:
 
 
 def _start(df_writer, checkpoint: str):
-    return df_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    writer = df_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    return start_with_state_partitions(writer, SparkSession.active())
 
 
 def dedupe_feed(feed: DataFrame, out: str, checkpoint: str) -> None:

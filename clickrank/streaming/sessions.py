@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickrank.functions.columns import trim_edges
-from clickrank.streaming.sinks import BATCH_COL, run_to_end
+from clickrank.streaming.sinks import BATCH_COL, run_to_end, start_with_state_partitions
 
 GAP_US = 30 * 60 * 1_000_000
 LATENESS_MS = 4 * 24 * 3600 * 1000
@@ -145,11 +145,10 @@ def stream_visits(events: DataFrame, snapshots: SessionSnapshots, checkpoint: st
         "clicks",
         "pages",
     )
-    q = (
+    writer = (
         visits.writeStream.outputMode("update")
         .foreachBatch(snapshots.write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
-    run_to_end(q)
+    run_to_end(start_with_state_partitions(writer, events.sparkSession))

@@ -48,3 +48,23 @@ def run_to_end(query: StreamingQuery) -> None:
     err = query.exception()
     if err is not None:
         raise err
+
+
+def start_with_state_partitions(writer, spark, partitions: int | None = None):
+    """Start a streaming query with a chosen number of state partitions.
+
+    Stateful operators fix their partition count at a query's first start
+    (it is stored with the checkpoint), and every micro-batch then runs that
+    many state tasks. It defaults to the cluster's parallelism instead of
+    whatever the session's shuffle setting happens to be. The query runs on
+    a copy of the session settings taken at start, so the session's own
+    setting is restored right after.
+    """
+    key = "spark.sql.shuffle.partitions"
+    n = partitions or spark.sparkContext.defaultParallelism
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
