@@ -193,3 +193,17 @@ def test_stateful_sessions_merge_late_events_across_restarts(spark):
     want = sorted(map(tuple, visits(everything).collect()))
     assert got == want
     assert [(r[0], r[3]) for r in got] == [(1, 6), (2, 1)]
+
+
+def test_stream_start_keeps_the_session_shuffle_setting(spark):
+    df, chunks = _feed_frames()
+    base = tempfile.mkdtemp(prefix="clickrank-stream-")
+    _write_chunks(f"{base}/feed", chunks[:1])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    try:
+        live.dedupe_feed(live.feed_stream(spark, f"{base}/feed"), f"{base}/out", f"{base}/ck")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "37"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert spark.read.parquet(f"{base}/out").count() == 200
