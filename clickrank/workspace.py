@@ -2,28 +2,33 @@
 
 Everything lives under the cluster's shared checkpoint folder
 (`spark.checkpoint.dir`), so a lost executor never takes a job's state with
-it. Only when the session names no such folder (a laptop or a test run) is a
-fresh local one created and registered.
+it. A session that names no such folder gets a fresh local one only if it
+runs in a single process (master `local[...]`, a laptop or a test run); on a
+cluster that is an error, because other machines could not see the files.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
+_made: set[str] = set()  # scratch folders named by this process
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session, creating one only if unset."""
-    root = spark.conf.get(_CONF_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(_CONF_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise RuntimeError(
+                f"set {_CONF_KEY} to a folder that all machines of {master} share"
+            )
         root = tempfile.mkdtemp(prefix="clickrank-checkpoints-")
-        spark.conf.set(_CONF_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -31,7 +36,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    _made.add(path)
+    return path
+
+
+def drop_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that `scratch_path` named in this process, and no other."""
+    if path in _made:
+        _made.remove(path)
+        fs, jpath = _fs_and_path(spark, path)
+        fs.delete(jpath, True)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
