@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from clickrank.llm.texts import documents, utf8
 
+SALTS = 16
+
 
 def _key(line: bytes, min_chars: int) -> bytes | None:
     """Hash of the normalised line; None if it is shorter than `min_chars`."""
@@ -70,8 +72,11 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_documents: int =
         .where(F.col("n") >= min_documents)
         .select("line", "keeper")
     )
+    # A line found in a third of all documents is looked up by SALTS tasks.
+    salted = lines.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
+    copies = shared.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     dropped = (
-        lines.join(shared, "line")
+        salted.join(copies, ["line", "salt"])
         .where(F.col("doc_id") != F.col("keeper"))
         .groupBy("doc_id")
         .agg(F.collect_set("line").alias("_dropped"))
