@@ -28,7 +28,7 @@ def rules() -> dict[str, Column]:
         "too_short": m["n_words"] < 20,
         "repeated_passages": 100 * m["n_repeat_words"] > 30 * m["n_words"],
         "symbols": 10 * m["n_symbols"] > 3 * m["n_words"],
-        "repeated_lines": 100 * m["n_dup_lines"] > 30 * m["n_lines"],
+        "repeated_lines": 2 * m["n_dup_lines"] > m["n_lines"],
         "word_length": (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 20 * m["n_words"]),
     }
 
