@@ -24,6 +24,7 @@ from clickrank.llm.texts import documents
 MODEL = "piece_bpe_32k.model"
 GIANT_CHARS = 1_000_000  # longer texts are encoded in chunks
 CHUNK_CHARS = 250_000
+STEP = 200  # texts handed to the encoder at once
 SPACE = "▁"  # how pieces write a space
 
 
@@ -71,7 +72,10 @@ def encode(
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array, place: pa.Array) -> pa.Array:
-        found = shared.value.encode([t or "" for t in texts.to_pylist()], place.to_pylist())
+        found = []
+        for at in range(0, len(texts), STEP):
+            some = texts.slice(at, STEP).to_pylist()
+            found += shared.value.encode([t or "" for t in some], place.slice(at, STEP).to_pylist())
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *found]))
 
@@ -98,7 +102,9 @@ def decode(spark: SparkSession, ids: Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def text(arrays: pa.Array) -> pa.Array:
-        return pa.array([shared.value.pieces.decode(i) if i else "" for i in arrays.to_pylist()], pa.string())
+        # Row by row: a batch of ids as Python numbers would take many times its size.
+        rows = (row.values.to_numpy().tolist() if row.is_valid else [] for row in arrays)
+        return pa.array([shared.value.pieces.decode(ids) if ids else "" for ids in rows], pa.string())
 
     return text(ids)
 
