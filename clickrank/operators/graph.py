@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clickrank.functions.columns import trim_edges
 from clickrank.operators.aggregate import select_period
 from clickrank.operators.ranking import global_rank, top_k, top_k_per_group
+from clickrank.operators.components import component_labels
 from clickrank.workspace import cut_lineage
 
 
@@ -80,8 +81,8 @@ def pagerank(
     once the remaining relative error r * q / (1 - q) is below `rtol`.
     """
     spark = edges.sparkSession
-    edges = cut_lineage(edges.where(F.col("weight") > 0))
     nodes = cut_lineage(nodes_of(edges))
+    edges = cut_lineage(edges.where(F.col("weight") > 0))
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "page string, rank double")
@@ -129,10 +130,10 @@ def hits(edges: DataFrame, tol: float = 1e-10, max_steps: int = 100_000) -> Data
     values of the weighted adjacency matrix.
     """
     spark = edges.sparkSession
+    nodes = cut_lineage(nodes_of(edges))
     edges = cut_lineage(
         edges.where(F.col("weight") != 0).select("src", "dst", F.col("weight").cast("double"))
     )
-    nodes = cut_lineage(nodes_of(edges))
     if nodes.limit(1).count() == 0:
         return spark.createDataFrame([], "page string, hub double, authority double")
     # state: scaled hub of the previous step (h_prev) and unscaled new vectors.
@@ -187,32 +188,10 @@ def hits(edges: DataFrame, tol: float = 1e-10, max_steps: int = 100_000) -> Data
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(page, component, size), direction ignored; component = smallest title in it.
-
-    Minimum-label propagation: every page repeatedly takes the smallest
-    label among itself and its neighbours until no label changes. The
-    number of rounds is the component diameter.
-    """
-    links = cut_lineage(_undirected(edges).select("u", "v"))
-    labels = cut_lineage(nodes_of(edges).select("page", F.col("page").alias("label")))
-    while True:
-        offered = (
-            links.join(labels.select(F.col("page").alias("u"), "label"), "u")
-            .groupBy(F.col("v").alias("page"))
-            .agg(F.min("label").alias("_offer"))
-        )
-        updated = labels.join(offered, "page", "left").select(
-            "page",
-            F.least("label", F.coalesce("_offer", "label")).alias("label"),
-            (F.coalesce(F.col("_offer"), F.col("label")) < F.col("label")).alias("_changed"),
-        )
-        updated = cut_lineage(updated)
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.select("page", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("page", F.col("label").alias("component"), "size")
+    """(page, component, size), direction ignored; component = smallest title in it."""
+    labels = component_labels(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("page"), "component", "size")
 
 
 def hops_from(edges: DataFrame, source: str) -> DataFrame:

@@ -9,7 +9,7 @@ otherwise the join stays a shuffled hash or sort-merge join.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,14 +33,6 @@ def key_set(keys: DataFrame, on: Sequence[str] = ("tag",)) -> DataFrame:
     return keys.select(*on).where(cond).distinct()
 
 
-def union_key_sets(sets: Iterable[DataFrame], on: Sequence[str] = ("tag",)) -> DataFrame:
-    sets = list(sets)
-    merged = sets[0].select(*on)
-    for s in sets[1:]:
-        merged = merged.unionByName(s.select(*on))
-    return merged.distinct()
-
-
 def semi_join(
     rows: DataFrame, keys: DataFrame, on: Sequence[str] = ("tag",), max_keys: int | None = None
 ) -> DataFrame:
@@ -68,8 +60,12 @@ def sum_matching(
 ) -> DataFrame:
     """Sum `value` per key over the rows that match `keys`.
 
-    The semi-join runs before the partial aggregate, so only matching rows
-    are summed and shuffled. A key without rows gives no row, not a zero.
+    A key without rows gives no row, not a zero. With a proven small key set the
+    semi-join runs in the scan, so only matching rows are summed and shuffled.
+    Otherwise the rows are summed per key first, so a key holding a third of
+    them reaches the join as a single row.
     """
-    matched = semi_join(pairs, keys, on, max_keys)
-    return matched.groupBy(*on).agg(F.sum(F.col(value).cast("long")).alias(total))
+    out = F.sum(F.col(value).cast("long")).alias(total)
+    if max_keys is not None and max_keys <= BROADCAST_MAX_ROWS:
+        return semi_join(pairs, keys, on, max_keys).groupBy(*on).agg(out)
+    return semi_join(pairs.groupBy(*on).agg(out), keys, on)

@@ -33,11 +33,6 @@ def order_by_total(total: str = "total", key: str | Sequence[str] = "tag") -> li
     return [F.col(total).desc(), *[F.col(k).asc() for k in keys]]
 
 
-def sort_desc(df: DataFrame, total: str = "total", key: str = "tag") -> DataFrame:
-    """Every row, ordered by total descending then key; tied rows all stay."""
-    return df.orderBy(*order_by_total(total, key))
-
-
 def top_k(
     df: DataFrame, k: int, order: Sequence[Column], rank: str | None = "rank"
 ) -> DataFrame:
@@ -98,18 +93,14 @@ def global_rank(
     `order` must be a total order. `running_sum=(value, out)` also adds the
     sum of `value` over all rows up to and including this one.
 
-    The rows are range-partitioned and sorted once; the numbering and the
-    per-partition counts read that same exchange (Spark reuses it), so they
-    always agree. The only data brought together is one row per
+    The rows are range-partitioned and sorted once and written to the shared
+    checkpoint folder; the numbering and the per-partition counts both read that
+    copy, so they always agree. The only data brought together is one row per
     (partition, group) -- at most the number of partitions plus groups --
     which is joined back.
     """
     group = list(group)
-    ordered = df.orderBy(*[F.col(g).asc() for g in group], *order)
-    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
-        # The row numbering and the per-partition counts must come from the
-        # same range exchange; without exchange reuse, materialise it once.
-        ordered = cut_lineage(ordered)
+    ordered = cut_lineage(df.orderBy(*[F.col(g).asc() for g in group], *order))
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright(F.col("_mid"), _PART_SHIFT)
     )

@@ -36,7 +36,10 @@ def _misra_gries(counters: int, key: str, weight: str):
             if len(kept) > counters:
                 cut = int(kept.nlargest(counters + 1).iloc[-1])
                 kept = kept - cut
+                # Keys tied at the cut have no weight left but fill free places.
+                tied = kept[kept == 0].sort_index()
                 kept = kept[kept > 0]
+                kept = pd.concat([kept, tied.iloc[: counters - len(kept)]])
                 slack += cut
         out = pd.DataFrame({"key": kept.index.astype(object), "weight": kept.values, "slack": 0})
         # One extra row per task carries the task's undercount bound.

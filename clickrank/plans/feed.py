@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.operators.ranking import order_by_total, top_k_per_group
-from clickrank.operators.sessions import distinct_events, step_counts
+from clickrank.operators.sessions import distinct_events, step_counts, visits
 from clickrank.plans.followup import MONTH_A, K, top_tags
 from clickrank.plans.keylists import watch_keys
 from clickrank.sources.tables import CLICK_FEED, CLICKSTREAM, click_feed, clickstream
 from clickrank.streaming import feed as live
 from clickrank.streaming.loads import read_current, upsert_stream
-from clickrank.streaming.sessions import SessionSnapshots, stream_visits
-from clickrank.streaming.sinks import VersionedTable
+from clickrank.streaming.sinks import AdditiveTable, VersionedTable
 from clickrank.workspace import scratch_path
 
 NEWS_LIST = "newsroom-watch-000"
@@ -75,7 +74,7 @@ WHERE curr IS NOT NULL AND type IS NOT NULL GROUP BY tag
 def stream_hourly_top_tags(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ten most clicked tags of every event-time hour, all events counted."""
     base = scratch_path(spark, "feed-hourly-top")
-    table = VersionedTable(f"{base}/counts", ["window_start", "tag"])
+    table = AdditiveTable(f"{base}/counts", ["window_start", "tag"])
     live.hourly_counts_all(_stream(spark, tables_dir), table, f"{base}/checkpoint")
     counts = table.current(spark)
     ranked = top_k_per_group(counts, ["window_start"], order_by_total("clicks", "tag"), n, salt_on=["tag"])
@@ -107,14 +106,13 @@ SELECT event_id, event_time, ingest_time,
        CAST(floor((epoch_us(ingest_time) - epoch_us(event_time)) / 1000000) AS BIGINT) AS lag_seconds,
        {_TAG} AS tag
 FROM ev WHERE epoch_us(ingest_time) - epoch_us(event_time) > 3600000000
-  AND floor((epoch_us(ingest_time) - epoch_us(event_time)) / 1000000) > 3600
 """
 
 
 def stream_feed_to_daily_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily (prev, curr, type) counts, also written as one TSV dump folder per day."""
     base = scratch_path(spark, "feed-daily")
-    table = VersionedTable(f"{base}/counts", ["day", "prev", "curr", "type"])
+    table = AdditiveTable(f"{base}/counts", ["day", "prev", "curr", "type"])
     live.daily_pair_counts(_stream(spark, tables_dir), table, f"{base}/dumps", f"{base}/checkpoint")
     return table.current(spark).select("day", "prev", "curr", "type", "n")
 
@@ -200,16 +198,10 @@ def _landed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reader visits from the streamed feed: a new visit after 30 idle minutes.
 
-    A stateful streaming operator keeps each session's visit summaries and
-    merges late events into them exactly (up to `LATE_LIMIT` late); the
-    result is every session's latest visit list. Columns: session_id,
-    visit_start, visit_end, clicks, pages.
+    Distinct events are landed first, so an event counts however late it comes.
+    Columns: session_id, visit_start, visit_end, clicks, pages.
     """
-    base = scratch_path(spark, "feed-sessions")
-    snapshots = SessionSnapshots(f"{base}/visits")
-    events = live.deduplicated(_stream(spark, tables_dir), "event_time", live.LATE_LIMIT)
-    stream_visits(events, snapshots, f"{base}/checkpoint")
-    return snapshots.current(spark).select("session_id", "visit_start", "visit_end", "clicks", "pages")
+    return visits(_landed_events(spark, tables_dir))
 
 
 _VISITS_SQL = f"""{_FEED_SQL},

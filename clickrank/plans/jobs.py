@@ -6,6 +6,8 @@
    ``tag<TAB>total`` part files for the listed keys.
 4. `rank_followup_job`: totals part files -> one ranking file with every row.
 
+`followup_job` does the four in one go, from two folders of dumps.
+
 Each takes input and output paths. Outputs go to a new folder and appear
 only when the job succeeds; an existing output folder is refused. A
 malformed input line fails the job and leaves no output. The tag of a click
@@ -45,9 +47,9 @@ def rank_totals_job(spark: SparkSession, input_path: str, output_path: str, k: i
 
 
 def key_list_followup_job(
-    spark: SparkSession, clicks_path: str, key_list_path: str, output_path: str
+    spark: SparkSession, clicks_path: str, key_list_path: str | list[str], output_path: str
 ) -> None:
-    """Sum the clicks of the tags named in a saved key list; write totals files.
+    """Sum the clicks of the tags named in one or more saved key lists; write totals files.
 
     Keys are the second field of the list's lines, exactly as written; a key
     repeated in the list acts once; a key without clicks gives no row. A
@@ -67,3 +69,15 @@ def rank_followup_job(spark: SparkSession, input_path: str, output_path: str) ->
     publish_atomically(
         spark, output_path, lambda staging: write_ranking(totals, staging, single_file=True)
     )
+
+
+def followup_job(
+    spark: SparkSession, clicks_path: str, later_clicks_path: str, output_path: str, k: int = 1000
+) -> None:
+    """Rank the later clicks of the k tags with the most clicks in the first dumps; one file."""
+    first = sum_by_key(click_tags(read_click_text(spark, clicks_path)))
+    keys = top_k(first, k, order_by_total(), rank=None).select("tag")
+    totals = sum_matching(click_tags(read_click_text(spark, later_clicks_path)), keys, max_keys=k)
+    publish_atomically(
+        spark, output_path, lambda staging: write_ranking(totals, staging, single_file=True)
+    )

@@ -14,7 +14,8 @@ from clickrank.functions.columns import has_line_break_or_tab
 from clickrank.operators.ranking import order_by_total
 
 
-def _safe_key(key: str) -> Column:
+def one_field(key: str) -> Column:
+    """The column, failing the job where it holds a null, a TAB or a line break."""
     bad = F.col(key).isNull() | has_line_break_or_tab(key)
     message = F.concat(
         F.lit("key cannot be written as one text field: "),
@@ -26,14 +27,14 @@ def _safe_key(key: str) -> Column:
 def totals_lines(df: DataFrame, key: str = "tag", total: str = "total") -> DataFrame:
     """One ``tag<TAB>total`` line per row."""
     return df.select(
-        F.concat(_safe_key(key), F.lit("\t"), F.col(total).cast("string")).alias("value")
+        F.concat(one_field(key), F.lit("\t"), F.col(total).cast("string")).alias("value")
     )
 
 
 def ranking_lines(df: DataFrame, key: str = "tag", total: str = "total") -> DataFrame:
     """One ``total<TAB>tag`` line per row, in the row order of `df`."""
     return df.select(
-        F.concat(F.col(total).cast("string"), F.lit("\t"), _safe_key(key)).alias("value")
+        F.concat(F.col(total).cast("string"), F.lit("\t"), one_field(key)).alias("value")
     )
 
 

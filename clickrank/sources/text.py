@@ -73,6 +73,11 @@ def _fail_unless(ok: Column, message: Column) -> Column:
     return F.when(ok, F.lit(True)).otherwise(F.raise_error(message))
 
 
+def _lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Lines end with LF only, so a CR inside a field stays; one before the LF is dropped later."""
+    return spark.read.text(path, lineSep="\n")
+
+
 def read_click_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read click TSV files (plain or gzip) into (prev, curr, type, n).
 
@@ -80,7 +85,7 @@ def read_click_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     integer. Any malformed line (blank, fewer than four fields, bad count)
     fails the read with an error naming the file and the line.
     """
-    raw = spark.read.text(path)
+    raw = _lines(spark, path)
     cols = click_line_columns("value")
     parsed = raw.select(
         F.col("value"),
@@ -127,7 +132,7 @@ def read_ranking_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
     A missing file is an error; an empty file gives no rows.
     """
-    return parse_ranking_lines(spark.read.text(path), line="value")
+    return parse_ranking_lines(_lines(spark, path), line="value")
 
 
 def read_totals_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -136,7 +141,7 @@ def read_totals_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     The tag is kept as written; the total is trimmed and parsed strictly.
     A malformed line fails the read.
     """
-    raw = spark.read.text(path)
+    raw = _lines(spark, path)
     parts = split_fields(drop_cr(F.col("value")))
     parsed = raw.select(
         F.col("value"),
@@ -158,7 +163,7 @@ def read_text_numbered(spark: SparkSession, path: str) -> DataFrame:
     file comes from the split offset plus the row's place in its split, so
     large files read by several tasks are numbered correctly too.
     """
-    raw = spark.read.text(path).select(
+    raw = _lines(spark, path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),

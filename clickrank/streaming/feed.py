@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.functions.columns import make_tag, trim_edges
-from clickrank.streaming.sinks import VersionedTable, run_to_end, start_with_state_partitions
+from clickrank.sources.sinks import one_field
+from clickrank.streaming.sinks import BATCH_COL, AdditiveTable, VersionedTable, run_to_end, start_with_state_partitions
 
 INGEST_DELAY = "10 minutes"
 EVENT_DELAY = "1 hour"
-# Latest an event may arrive (in event time) and still update day/hour state.
-LATE_LIMIT = "4 days"
+DAY_FILES = 8
 
 
 def utc_day(ts):
@@ -51,7 +51,9 @@ def deduplicated(feed: DataFrame, time_col: str = "ingest_time", delay: str = IN
     """Each event_id once, its state kept until the watermark on `time_col` passes.
 
     A replay is an identical copy, so it carries the same ingest and event
-    times as the original. Jobs that aggregate by event time pass their own
+    times as the original. The feed is in order of ingest time; an event whose
+    ingest time is over `delay` behind that of an earlier batch breaks that order
+    and is taken for a replay. How late an event is in event time does not matter. Jobs that aggregate by event time pass their own
     event-time watermark here (a query has one watermark per stream).
     """
     return feed.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(["event_id"])
@@ -79,9 +81,11 @@ def late_events(feed: DataFrame, out: str, checkpoint: str) -> None:
     lag_seconds = whole seconds from event_time to ingest_time; tag is null
     when page or type is missing.
     """
-    lag = F.floor((F.unix_micros("ingest_time") - F.unix_micros("event_time")) / F.lit(1_000_000))
+    micros = F.unix_micros("ingest_time") - F.unix_micros("event_time")
+    lag = F.floor(micros / F.lit(1_000_000))
     late = (
         deduplicated(feed)
+        .where(micros > 3_600_000_000)
         .select(
             "event_id",
             "event_time",
@@ -89,7 +93,6 @@ def late_events(feed: DataFrame, out: str, checkpoint: str) -> None:
             lag.cast("long").alias("lag_seconds"),
             make_tag("curr", "type").alias("tag"),
         )
-        .where(F.col("lag_seconds") > 3600)
     )
     run_to_end(_start(late.writeStream.format("parquet").option("path", out), checkpoint))
 
@@ -128,17 +131,15 @@ def hourly_tag_counts(
     _versioned(counts(), table, checkpoint)
 
 
-def hourly_counts_all(feed: DataFrame, table: VersionedTable, checkpoint: str) -> None:
-    """Clicks per (event-time hour, tag), counting events however late.
+def hourly_counts_all(feed: DataFrame, table: AdditiveTable, checkpoint: str) -> None:
+    """Clicks per (event-time hour, tag), counting events however late."""
 
-    State for an hour is kept until the event-time watermark is `LATE_LIMIT`
-    past it.
-    """
-    events = tagged(deduplicated(feed, "event_time", LATE_LIMIT))
-    agg = events.groupBy(F.window("event_time", "1 hour").alias("w"), "tag").agg(
-        F.count(F.lit(1)).alias("clicks")
-    )
-    _versioned(agg.select(F.col("w.start").alias("window_start"), "tag", "clicks"), table, checkpoint)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        hours = batch.groupBy(F.window("event_time", "1 hour").alias("w"), "tag")
+        counts = hours.agg(F.count(F.lit(1)).alias("clicks"))
+        table.write_batch(counts.select(F.col("w.start").alias("window_start"), "tag", "clicks"), batch_id)
+
+    run_to_end(_start(tagged(deduplicated(feed)).writeStream.foreachBatch(write), checkpoint))
 
 
 def running_tag_totals(feed: DataFrame, table: VersionedTable, checkpoint: str) -> None:
@@ -170,45 +171,39 @@ def top_keys_followup(feed: DataFrame, top_keys: DataFrame, table: VersionedTabl
 
 
 def daily_pair_counts(
-    feed: DataFrame, table: VersionedTable, dump_root: str, checkpoint: str
+    feed: DataFrame, table: AdditiveTable, dump_root: str, checkpoint: str
 ) -> None:
     """Roll the feed up into daily (prev, curr, type) counts and TSV dump folders.
 
     Day = UTC date of event_time; fields trimmed; events with a missing
-    field left out. After each batch the dump folder of every day it touched
-    (`dump_root/day=YYYY-MM-DD`) is rewritten from the current counts, with
-    lines ``prev<TAB>curr<TAB>type<TAB>n``.
+    field left out; events count however late. After each batch the dump folder
+    of every day it touched (`dump_root/day=YYYY-MM-DD`) is rewritten from the
+    current counts, by DAY_FILES tasks a day, with lines
+    ``prev<TAB>curr<TAB>type<TAB>n``. A field with a TAB or line break fails the batch.
     """
-    ev = deduplicated(feed, "event_time", LATE_LIMIT)
-    rows = ev.select(
-        F.window("event_time", "1 day").alias("w"),
-        trim_edges("prev").alias("prev"),
-        trim_edges("curr").alias("curr"),
-        trim_edges("type").alias("type"),
-    ).where(F.col("prev").isNotNull() & F.col("curr").isNotNull() & F.col("type").isNotNull())
-    agg = rows.groupBy("w", "prev", "curr", "type").agg(F.count(F.lit(1)).alias("n")).select(
-        utc_day(F.col("w.start")).alias("day"), "prev", "curr", "type", "n"
-    )
+    fields = ("prev", "curr", "type")
+    rows = deduplicated(feed).select(utc_day("event_time").alias("day"), *[trim_edges(c).alias(c) for c in fields])
+    for c in fields:
+        rows = rows.where(F.col(c).isNotNull())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
-        days = [r[0] for r in batch.select("day").distinct().collect()]
-        if not days:
-            return
+        table.write_batch(batch.groupBy("day", *fields).agg(F.count(F.lit(1)).alias("n")), batch_id)
         spark = batch.sparkSession
-        current = table.current(spark).where(F.col("day").isin(days))
-        lines = current.select(
-            "day", F.concat_ws("\t", "prev", "curr", "type", F.col("n").cast("string")).alias("value")
-        )
+        touched = spark.read.schema(table.stored_schema()).parquet(table.path).where(F.col(BATCH_COL) == batch_id)
+        days = touched.select("day").distinct()
+        current = table.current(spark).join(F.broadcast(days), "day", "left_semi")
+        safe = [one_field(c) for c in fields]
+        lines = current.select("day", F.concat_ws("\t", *safe, F.col("n").cast("string")).alias("value"))
+        part = F.pmod(F.xxhash64("value"), F.lit(DAY_FILES))
         (
-            lines.repartition("day")
+            lines.repartition("day", part)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
             .text(dump_root)
         )
 
-    run_to_end(_start(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint))
+    run_to_end(_start(rows.writeStream.foreachBatch(write), checkpoint))
 
 
 def land_events(feed: DataFrame, out: str, checkpoint: str) -> None:

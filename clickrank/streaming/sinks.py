@@ -14,16 +14,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
+
+from clickrank.workspace import path_exists
 
 BATCH_COL = "_batch"
 
 
 class VersionedTable:
-    def __init__(self, path: str, key: Sequence[str]):
+    """Latest row per key. `schema` is that of the rows, known once a batch was written here."""
+
+    def __init__(self, path: str, key: Sequence[str], schema: StructType | None = None):
         self.path = path
         self.key = list(key)
+        self.schema = schema
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        self.schema = df.schema
         (
             df.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
@@ -32,9 +39,21 @@ class VersionedTable:
             .parquet(self.path)
         )
 
+    def stored_schema(self) -> StructType:
+        """Columns of the files: the rows' own and the batch they came with."""
+        return StructType([*self.schema.fields, StructField(BATCH_COL, LongType())])
+
+    def _versions(self, spark: SparkSession) -> DataFrame:
+        if self.schema is None:
+            return spark.read.parquet(self.path)
+        columns = self.stored_schema()
+        if not path_exists(spark, self.path):
+            return spark.createDataFrame([], columns)
+        return spark.read.schema(columns).parquet(self.path)
+
     def current(self, spark: SparkSession) -> DataFrame:
-        """Latest reported row of every key (empty if nothing was written)."""
-        versions = spark.read.parquet(self.path)
+        """Latest reported row of every key (empty if no batch had rows)."""
+        versions = self._versions(spark)
         values = [c for c in versions.columns if c not in self.key and c != BATCH_COL]
         latest = versions.groupBy(*self.key).agg(
             F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v")
@@ -42,6 +61,20 @@ class VersionedTable:
         return latest.select(*self.key, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+class AdditiveTable(VersionedTable):
+    """Counts that each batch adds for its own rows; the current table sums them.
+
+    A batch replayed after a restart replaces its own counts, and no count needs
+    state in the stream, so rows may be as late as they like.
+    """
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """Sum of every value column by key."""
+        added = self._versions(spark)
+        values = [c for c in added.columns if c not in self.key and c != BATCH_COL]
+        return added.groupBy(*self.key).agg(*[F.sum(c).alias(c) for c in values])
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish; re-raise its failure."""
     query.awaitTermination()

@@ -159,42 +159,6 @@ def test_key_list_followup_job_takes_keys_exactly(spark):
         jobs.key_list_followup_job(spark, f"{base}/clicks", f"{base}/nope", f"{base}/out-missing")
 
 
-def test_stateful_sessions_merge_late_events_across_restarts(spark):
-    from clickrank.operators.sessions import visits
-    from clickrank.streaming.sessions import SessionSnapshots, stream_visits
-
-    # Made-up events: session 1 has two visits 50 minutes apart; a late event
-    # in the third file falls between them and joins them into one visit.
-    t0 = datetime(2031, 4, 21, 8, 0)
-    rows = []
-    for i, minutes in enumerate([0, 10, 20, 70, 80]):
-        rows.append((10 + i, t0 + timedelta(minutes=minutes), t0 + timedelta(minutes=minutes, seconds=5), 1, "x", f"P{i}", "link"))
-    rows.append((20, t0, t0 + timedelta(seconds=3), 2, "x", "Q", "link"))
-    late = (30, t0 + timedelta(minutes=45), t0 + timedelta(hours=30), 1, "x", "P9", "link")
-    cols = ["event_id", "event_time", "ingest_time", "session_id", "prev", "curr", "type"]
-    first = pd.DataFrame(rows[:3], columns=cols)
-    second = pd.DataFrame(rows[3:], columns=cols)
-    third = pd.DataFrame([late, rows[0]], columns=cols)
-    base = tempfile.mkdtemp(prefix="clickrank-sessions-")
-    snaps = SessionSnapshots(f"{base}/visits")
-
-    def run():
-        events = live.deduplicated(live.feed_stream(spark, f"{base}/feed"), "event_time", live.LATE_LIMIT)
-        stream_visits(events, snaps, f"{base}/ck")
-
-    _write_chunks(f"{base}/feed", [first, second])
-    run()
-    before = {(r.session_id, r.clicks) for r in snaps.current(spark).collect()}
-    assert before == {(1, 3), (1, 2), (2, 1)}
-    _write_chunks(f"{base}/feed", [third], start=2)
-    run()
-    got = sorted(map(tuple, snaps.current(spark).select("session_id", "visit_start", "visit_end", "clicks", "pages").collect()))
-    everything = spark.createDataFrame(pd.concat([first, second, third]).drop_duplicates("event_id"))
-    want = sorted(map(tuple, visits(everything).collect()))
-    assert got == want
-    assert [(r[0], r[3]) for r in got] == [(1, 6), (2, 1)]
-
-
 def test_stream_start_keeps_the_session_shuffle_setting(spark):
     df, chunks = _feed_frames()
     base = tempfile.mkdtemp(prefix="clickrank-stream-")
