@@ -10,6 +10,7 @@ per step; nothing but that number reaches the Spark driver.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -46,14 +47,6 @@ def nodes_of(edges: DataFrame) -> DataFrame:
     )
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    """(u, v, weight) both ways, weights of the two directions added."""
-    both = edges.select(F.col("src").alias("u"), F.col("dst").alias("v"), "weight").unionByName(
-        edges.select(F.col("dst").alias("u"), F.col("src").alias("v"), "weight")
-    )
-    return both.where(F.col("u") != F.col("v")).groupBy("u", "v").agg(F.sum("weight").alias("weight"))
-
-
 def _checkpoint_observed(df: DataFrame, *metrics) -> tuple[DataFrame, dict]:
     """Checkpoint `df` and collect small metrics in the same job."""
     obs = Observation()
@@ -115,76 +108,100 @@ def pagerank(
     raise RuntimeError(f"PageRank did not converge in {max_steps} steps")
 
 
-def hits(edges: DataFrame, tol: float = 1e-10, max_steps: int = 100_000) -> DataFrame:
+def _krylov_step(edges: DataFrame, basis: DataFrame, size: int) -> tuple[DataFrame, list[float], float]:
+    """Extend an orthonormal basis q0..q(size-1) by A A^T times its last vector.
+
+    Returns the basis with the new column, the products of A A^T q with the
+    old vectors, and the length of what was left. The old vectors are taken out
+    twice, since once leaves rounding errors that grow with every step.
+    """
+    names = [f"q{i}" for i in range(size)]
+    products = [F.sum(F.col("w") * F.col(q)).alias(q) for q in names]
+    a = (
+        edges.join(basis.select(F.col("page").alias("src"), names[-1]), "src")
+        .groupBy("dst")
+        .agg(F.sum(F.col("weight") * F.col(names[-1])).alias("a"))
+    )
+    h = edges.join(a, "dst").groupBy(F.col("src").alias("page")).agg(F.sum(F.col("weight") * F.col("a")).alias("w"))
+
+    def without(dots: dict):
+        return F.col("w") - sum(F.lit(dots[q]) * F.col(q) for q in names)
+
+    step = basis.join(h, "page", "left").select("page", *names, F.coalesce("w", F.lit(0.0)).alias("w"))
+    step, dots = _checkpoint_observed(step, *products)
+    step = step.select("page", *names, without(dots).alias("w"))
+    step, more = _checkpoint_observed(step, *products, F.sum(F.col("w") * F.col("w")).alias("square"))
+    left = max(0.0, more["square"] - sum(more[q] ** 2 for q in names)) ** 0.5
+    new = without(more) / F.lit(left or 1.0)
+    return step.select("page", *names, new.alias(f"q{size}")), [dots[q] + more[q] for q in names], left
+
+
+def hits(edges: DataFrame, tol: float = 1e-13, max_vectors: int = 40, max_restarts: int = 100) -> DataFrame:
     """Hub and authority scores (page, hub, authority) from all-ones start.
 
-    a = A^T h and then h = A a with click weights, each scaled to unit
-    Euclidean length after every update. Scaling a does not change the
-    direction of A a, so each step computes a and h unscaled from the scaled
-    h of the step before and checkpoints them in one job, observing both
-    norms and the change of the scaled h since the previous step in that same
-    job. The contraction rate q is estimated from successive changes, and
-    iteration stops once the remaining error change * q / (1 - q) is at most
-    `tol` (absolute, on unit vectors). The number of steps grows like
-    1 / (1 - q), q being the squared ratio of the two largest singular
-    values of the weighted adjacency matrix.
+    Updating a = A^T h and h = A a without end, each scaled to length 1, leads
+    to the part of the all-ones vector that lies in the leading eigenspace of
+    A A^T. The Lanczos method finds the same part from a few products: it keeps
+    an orthonormal basis of all vectors the updates have passed through, one
+    column each, and solves the small problem inside it. That takes tens of
+    steps where plain updates need thousands, because close runner-up
+    eigenvalues are separated instead of waited out.
+
+    It stops once the estimated error of the unit hub vector is at most `tol`,
+    or at rounding level. After `max_vectors` columns it starts anew
+    from the best vector so far. Scores under 1e-9 are reported as 0.
     """
     spark = edges.sparkSession
     nodes = cut_lineage(nodes_of(edges))
     edges = cut_lineage(
         edges.where(F.col("weight") != 0).select("src", "dst", F.col("weight").cast("double"))
     )
-    if nodes.limit(1).count() == 0:
+    n = nodes.count()
+    if n == 0:
         return spark.createDataFrame([], "page string, hub double, authority double")
-    # state: scaled hub of the previous step (h_prev) and unscaled new vectors.
-    state = cut_lineage(
-        nodes.select("page", F.lit(None).cast("double").alias("h_prev"), F.lit(1.0).alias("h"), F.lit(1.0).alias("a"))
+    start = nodes.select("page", F.lit(n**-0.5).alias("q0"))
+    for _ in range(max_restarts):
+        basis, inner = start, np.zeros((max_vectors, max_vectors))
+        for size in range(1, max_vectors + 1):
+            basis, column, left = _krylov_step(edges, basis, size)
+            inner[:size, size - 1] = inner[size - 1, :size] = column
+            values, vectors = np.linalg.eigh(inner[:size, :size])
+            top, part = values[-1], vectors[:, -1] * (np.sign(vectors[0, -1]) or 1.0)
+            residual = left * abs(part[-1])
+            gap = top - values[-2] if size > 1 else top
+            done = residual <= max(tol * gap, 1e-15 * top)
+            if done:
+                break
+        best = sum(F.lit(float(x)) * F.col(f"q{i}") for i, x in enumerate(part))
+        start = cut_lineage(basis.select("page", best.alias("q0")))
+        if done:
+            return _scores(edges, start, float(top))
+    raise RuntimeError(f"HITS did not converge in {max_restarts} restarts")
+
+
+def _scores(edges: DataFrame, hubs: DataFrame, top: float) -> DataFrame:
+    """One last update of both scores from the hub vector; `top` is its eigenvalue."""
+    top = top if top > 0 else 1.0
+    a = (
+        edges.join(hubs.select(F.col("page").alias("src"), "q0"), "src")
+        .groupBy("dst")
+        .agg((F.sum(F.col("weight") * F.col("q0")) / F.lit(top**0.5)).alias("authority"))
+    )
+    h = (
+        edges.join(a, "dst")
+        .groupBy("src")
+        .agg((F.sum(F.col("weight") * F.col("authority")) / F.lit(top**0.5)).alias("hub"))
+    )
+
+    def score(name: str):
+        return F.when(F.abs(F.col(name)) >= 1e-9, F.col(name)).otherwise(0.0).alias(name)
+
+    return (
+        hubs.select("page")
+        .join(h.withColumnRenamed("src", "page"), "page", "left")
+        .join(a.withColumnRenamed("dst", "page"), "page", "left")
+        .select("page", score("hub"), score("authority"))
     )
-    h_scale, a_scale = 1.0, 1.0
-    prev_moved = None
-    for _ in range(max_steps):
-        cur = state.select("page", (F.col("h") / F.lit(h_scale)).alias("h"), F.col("h_prev"))
-        a = (
-            edges.join(cur.select(F.col("page").alias("src"), "h"), "src")
-            .groupBy(F.col("dst").alias("a_page"))
-            .agg(F.sum(F.col("weight") * F.col("h")).alias("a"))
-        )
-        h = (
-            edges.join(a.select(F.col("a_page").alias("dst"), "a"), "dst")
-            .groupBy(F.col("src").alias("h_page"))
-            .agg(F.sum(F.col("weight") * F.col("a")).alias("h_raw"))
-        )
-        step = (
-            cur.join(a, cur["page"] == a["a_page"], "left")
-            .join(h, cur["page"] == h["h_page"], "left")
-            .select(
-                "page",
-                F.col("h").alias("h_prev"),
-                F.coalesce("h_raw", F.lit(0.0)).alias("h"),
-                F.coalesce("a", F.lit(0.0)).alias("a"),
-                F.abs(F.col("h") - F.col("h_prev")).alias("_moved"),
-            )
-        )
-        state, m = _checkpoint_observed(
-            step,
-            F.sqrt(F.sum(F.col("h") * F.col("h"))).alias("h_norm"),
-            F.sqrt(F.sum(F.col("a") * F.col("a"))).alias("a_norm"),
-            F.max("_moved").alias("moved"),
-        )
-        h_scale = m["h_norm"] or 1.0
-        a_scale = m["a_norm"] or 1.0
-        moved = m["moved"]
-        if moved is None:
-            continue
-        rate = 0.5 if not prev_moved else min(0.9999, moved / prev_moved)
-        prev_moved = moved
-        if moved * rate / (1.0 - rate) <= tol:
-            return state.select(
-                "page",
-                (F.col("h") / F.lit(h_scale)).alias("hub"),
-                (F.col("a") / F.lit(a_scale)).alias("authority"),
-            )
-    raise RuntimeError(f"HITS did not converge in {max_steps} steps")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -220,40 +237,72 @@ def hops_from(edges: DataFrame, source: str) -> DataFrame:
     return reached
 
 
-def label_communities(edges: DataFrame, max_rounds: int = 20) -> DataFrame:
-    """(page, community, size) by weighted label propagation on the undirected graph.
+def _merged_groups(links: DataFrame, total: float) -> DataFrame:
+    """(u, label): groups to merge, by what raises modularity.
 
-    Each round every page adopts the label carrying the largest total link
-    weight among its neighbours (ties to the smallest label), starting from
-    its own title; stops when labels are stable or after `max_rounds`.
+    Every group points at the neighbour it gains most from joining. Groups tied
+    together by such pointers are merged if that raises modularity as a whole.
     """
-    links = cut_lineage(_undirected(edges))
-    labels = cut_lineage(nodes_of(edges).select("page", F.col("page").alias("label")))
-    for _ in range(max_rounds):
-        votes = (
-            links.join(labels.select(F.col("page").alias("u"), "label"), "u")
-            .groupBy(F.col("v").alias("page"), "label")
-            .agg(F.sum("weight").alias("w"))
-        )
-        # A hub page has as many candidate labels as neighbours, so the best
-        # label is picked with the salted per-group top list.
-        order = [F.col("w").desc(), F.col("label").asc()]
-        best = top_k_per_group(votes, ["page"], order, 1, salt_on=["label"], rank="_r").select(
-            "page", F.col("label").alias("_best")
+    degrees = cut_lineage(links.groupBy("u").agg(F.sum("weight").alias("d")))
+    at_v = degrees.select(F.col("u").alias("v"), F.col("d").alias("d_v"))
+    gain = F.col("weight") / total - F.col("d") / total * F.col("d_v") / total
+    pointers = (
+        links.where(F.col("u") != F.col("v"))
+        .join(degrees, "u")
+        .join(at_v, "v")
+        .select("u", "v", gain.alias("gain"))
+        .where(F.col("gain") > 0)
+        .groupBy(F.col("u").alias("a"))
+        .agg(F.min(F.struct(-F.col("gain"), "v"))["v"].alias("b"))
+    )
+    labels = cut_lineage(component_labels(pointers).select(F.col("node").alias("u"), F.col("component").alias("label")))
+    share = F.col("d") / total
+    apart = labels.join(degrees, "u").groupBy("label").agg((F.sum(share) ** 2 - F.sum(share * share)).alias("lost"))
+    inside = (
+        links.where(F.col("u") != F.col("v"))
+        .join(labels, "u")
+        .join(labels.select(F.col("u").alias("v"), F.col("label").alias("label_v")), "v")
+        .where(F.col("label") == F.col("label_v"))
+        .groupBy("label")
+        .agg((F.sum("weight") / total).alias("won"))
+    )
+    better = inside.join(apart, "label").where(F.col("won") - F.col("lost") > 1e-12).select("label")
+    return cut_lineage(labels.join(better, "label", "left_semi").select("u", "label"))
+
+
+def communities(edges: DataFrame) -> DataFrame:
+    """(page, community, size): densely linked pages, direction ignored.
+
+    Starts with every page on its own and merges groups level by level as long
+    as that raises modularity (the share of clicks inside communities beyond
+    what page sizes alone would give). Every level leaves fewer groups and a
+    better split, so it ends by itself, and one more level would change nothing.
+    A community is named after its smallest title. Edges without clicks do not
+    join pages.
+    """
+    ends = edges.where(F.col("weight") > 0)
+    links = ends.select(F.col("src").alias("u"), F.col("dst").alias("v"), "weight").unionByName(
+        ends.select(F.col("dst").alias("u"), F.col("src").alias("v"), "weight")
+    )
+    links = cut_lineage(links.groupBy("u", "v").agg(F.sum("weight").alias("weight")))
+    pages = cut_lineage(nodes_of(edges).select("page", F.col("page").alias("u")))
+    total = float(links.agg(F.sum("weight")).first()[0] or 0)
+    while total:
+        merged = _merged_groups(links, total)
+        if merged.isEmpty():
+            break
+        at_v = merged.select(F.col("u").alias("v"), F.col("label").alias("label_v"))
+        pages = cut_lineage(
+            pages.join(merged, "u", "left").select("page", F.coalesce("label", "u").alias("u"))
         )
-        updated = cut_lineage(
-            labels.join(best, "page", "left").select(
-                "page",
-                F.coalesce("_best", "label").alias("label"),
-                (F.coalesce(F.col("_best"), F.col("label")) != F.col("label")).alias("_changed"),
-            )
+        links = cut_lineage(
+            links.join(merged, "u", "left")
+            .join(at_v, "v", "left")
+            .groupBy(F.coalesce("label", "u").alias("u"), F.coalesce("label_v", "v").alias("v"))
+            .agg(F.sum("weight").alias("weight"))
         )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.select("page", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("page", F.col("label").alias("community"), "size")
+    sizes = pages.groupBy("u").agg(F.count(F.lit(1)).alias("size"))
+    return pages.join(sizes, "u").select("page", F.col("u").alias("community"), "size")
 
 
 def _paths_at_least(edges: DataFrame, t: int) -> DataFrame:

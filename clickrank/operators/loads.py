@@ -11,39 +11,38 @@ twice, gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PAIR_KEY = ["month", "prev", "curr", "type"]
 ROW_COLUMNS = ["month", "prev", "curr", "type", "n", "loaded_at"]
 
 
-def _max_n_per_load(rows: DataFrame) -> DataFrame:
+def _max_n_per_load(rows: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
     """(pair key, loaded_at, n): the largest n of each key at each load time.
 
     `max` skips nulls, so a null n only survives when every row of that load
     time is null -- "null lowest". After this step a key has one row per
     load time, and picking by loaded_at alone has no ties.
     """
-    return rows.groupBy(*PAIR_KEY, "loaded_at").agg(F.max("n").alias("n"))
+    return rows.groupBy(*by, *PAIR_KEY, "loaded_at").agg(F.max("n").alias("n"))
 
 
-def latest_per_key(rows: DataFrame) -> DataFrame:
+def latest_per_key(rows: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
     """One row per pair key: latest loaded_at wins, then the largest n.
 
     Two hash aggregations (max n per key and load time, then `max_by` on the
-    load time), both with partial aggregation before their shuffle.
+    load time), both with partial aggregation before their shuffle. With named
+    columns in `by`, there is one row per key for each of their values.
     """
-    per_load = _max_n_per_load(rows)
-    best = per_load.groupBy(*PAIR_KEY).agg(
+    per_load = _max_n_per_load(rows, by)
+    extra = [c for c in per_load.columns if c not in ROW_COLUMNS]
+    best = per_load.groupBy(*extra, *PAIR_KEY).agg(
         F.max_by("n", "loaded_at").alias("n"), F.max("loaded_at").alias("loaded_at")
     )
-    return best.select(*ROW_COLUMNS)
-
-
-def merge_load(current: DataFrame, load: DataFrame) -> DataFrame:
-    """Upsert one load into the current table (same result if applied twice)."""
-    return latest_per_key(current.select(*ROW_COLUMNS).unionByName(load.select(*ROW_COLUMNS)))
+    return best.select(*ROW_COLUMNS, *extra)
 
 
 def repeated_rows(rows: DataFrame) -> DataFrame:

@@ -178,7 +178,7 @@ def stream_monthly_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         .parquet(tables_dir)
     )
     upsert_stream(loads, f"{base}/current", f"{base}/checkpoint")
-    return read_current(spark, f"{base}/current")
+    return read_current(spark, f"{base}/current", schema)
 
 
 STREAM_MONTHLY_UPSERT_SQL = """

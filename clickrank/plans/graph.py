@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.operators.graph import (
+    communities,
     connected_components,
     hits,
     hops_from,
-    label_communities,
     link_edges,
     pagerank,
     strongest_two_hop_paths,
@@ -51,8 +51,8 @@ def hops_from_front_page(
 
 
 def link_communities(spark: SparkSession, tables_dir: str, month=MONTH_B) -> DataFrame:
-    """Communities of densely linked pages by label propagation: page, community, size."""
-    return label_communities(_edges(spark, tables_dir, month))
+    """Communities of densely linked pages by modularity: page, community, size."""
+    return communities(_edges(spark, tables_dir, month))
 
 
 def two_hop_paths(spark: SparkSession, tables_dir: str, month=MONTH_B, k: int = 1000) -> DataFrame:

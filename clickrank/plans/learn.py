@@ -1,21 +1,22 @@
 """Learned and statistical reports: forecasts, spikes, embeddings, clusters.
 
 All work is Spark aggregations, windows bounded by the length of the
-history, or MLlib estimators (Word2Vec, KMeans) that train across the
+history, or MLlib estimators (ALS, KMeans) that train across the
 cluster; nothing is gathered on the Spark driver except model parameters.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler, Word2Vec
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickrank.functions.columns import trim_edges
 from clickrank.operators.aggregate import monthly_tag_totals
-from clickrank.operators.sessions import BUCKET_SECONDS, GAP_SECONDS, distinct_events
+from clickrank.operators.ranking import global_rank
+from clickrank.operators.sessions import distinct_events, step_counts
 from clickrank.plans.followup import MONTH_A, MONTH_B
 from clickrank.sources.tables import click_feed, clickstream
 from clickrank.workspace import cut_lineage
@@ -148,59 +149,66 @@ def traffic_spike_detector(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("month", "page", "total", "baseline", ratio.alias("ratio"), z.alias("zscore"))
 
 
-SENTENCE_LENGTH = 64
 VECTOR_SIZE = 32
 
 
-def page_sequences(events: DataFrame) -> DataFrame:
-    """Page sequences readers follow: (sentence array<string>).
+def page_affinities(steps: DataFrame) -> DataFrame:
+    """(a, b, affinity) both ways from `steps(from_page, to_page, steps)`, positive ones only.
 
-    Events of a session id are ordered by time within hour buckets (a hot
-    session never lands in one task); a sequence breaks at a 30-minute gap,
-    at an hour edge and every `SENTENCE_LENGTH` events, so every collected
-    list is bounded.
+    The affinity is the logarithm of how much more often readers go between
+    two pages than the pages' own traffic would give (positive pointwise mutual
+    information). Every page has one row with itself.
     """
-    e = events.select(
-        "session_id",
-        "event_id",
-        "event_time",
-        trim_edges("curr").alias("page"),
-        F.floor(F.unix_micros("event_time") / F.lit(BUCKET_SECONDS * 1_000_000)).alias("bucket"),
-    ).where(F.col("page").isNotNull())
-    w = Window.partitionBy("session_id", "bucket").orderBy("event_time", "event_id")
-    prev = F.lag(F.unix_micros("event_time")).over(w)
-    e = e.withColumn("_new", F.when(prev.isNull() | (F.unix_micros("event_time") - prev > GAP_SECONDS * 1_000_000), 1).otherwise(0))
-    e = e.withColumn("visit", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    e = e.withColumn("pos", F.row_number().over(w))
-    e = e.withColumn("chunk", F.floor((F.col("pos") - 1) / F.lit(SENTENCE_LENGTH)))
-    grouped = e.groupBy("session_id", "bucket", "visit", "chunk").agg(
-        F.sort_array(F.collect_list(F.struct("event_time", "event_id", "page"))).alias("_seq")
+    both = steps.unionByName(
+        steps.select(F.col("to_page").alias("from_page"), F.col("from_page").alias("to_page"), "steps")
+    )
+    pairs = cut_lineage(
+        both.where(F.col("from_page") != F.col("to_page"))
+        .groupBy(F.col("from_page").alias("a"), F.col("to_page").alias("b"))
+        .agg(F.sum("steps").alias("n"))
+    )
+    traffic = pairs.groupBy("a").agg(F.sum("n").alias("n_a"))
+    total = float(pairs.agg(F.sum("n")).first()[0] or 1)
+    at_b = traffic.select(F.col("a").alias("b"), F.col("n_a").alias("n_b"))
+    lift = F.log(F.col("n") * total / F.col("n_a") / F.col("n_b"))
+    return (
+        pairs.join(traffic, "a")
+        .join(at_b, "b")
+        .select("a", "b", lift.alias("affinity"))
+        .unionByName(traffic.select("a", F.col("a").alias("b"), F.log(total / F.col("n_a")).alias("affinity")))
+        .where(F.col("affinity") > 0)
     )
-    return grouped.select(F.col("_seq.page").alias("sentence")).where(F.size("sentence") >= 2)
 
 
 def page_embeddings_from_sessions(
     spark: SparkSession, tables_dir: str, vector_size: int = VECTOR_SIZE, seed: int = 7
 ) -> DataFrame:
-    """A vector per page learned from the page sequences of reader sessions.
+    """A vector per page learned from the steps readers take within sessions.
 
-    Word2Vec (skip-gram) over the sequences: pages read in the same context
-    get nearby vectors. Columns: page, vector (array<double>).
+    The affinities of all page pairs are factored by alternating least squares,
+    in blocks spread over the cluster. Pages read one after the other, or before and
+    after the same pages, get nearby vectors. Pages that no reader left for or
+    reached from another page have none. Columns: page, vector (array<float>).
     """
-    # Word2Vec passes over its input several times: materialise it once.
-    sentences = cut_lineage(page_sequences(distinct_events(click_feed(spark, tables_dir))))
-    model = Word2Vec(
-        vectorSize=vector_size,
-        minCount=1,
-        windowSize=3,
-        maxIter=3,
-        seed=seed,
-        inputCol="sentence",
-        outputCol="_v",
-    ).fit(sentences)
-    return model.getVectors().select(
-        F.col("word").alias("page"), vector_to_array(F.col("vector")).alias("vector")
+    affinities = cut_lineage(page_affinities(step_counts(distinct_events(click_feed(spark, tables_dir)))))
+    pages = cut_lineage(global_rank(affinities.select("a").distinct(), [F.col("a").asc()], rank="id"))
+    if pages.isEmpty():
+        return spark.createDataFrame([], "page string, vector array<float>")
+    numbered = affinities.join(pages, "a").join(
+        pages.select(F.col("a").alias("b"), F.col("id").alias("other")), "b"
     )
+    model = ALS(
+        rank=vector_size,
+        maxIter=6,
+        regParam=0.05,
+        implicitPrefs=True,
+        alpha=10.0,
+        seed=seed,
+        userCol="id",
+        itemCol="other",
+        ratingCol="affinity",
+    ).fit(numbered.select("id", "other", "affinity"))
+    return model.userFactors.join(pages, "id").select(F.col("a").alias("page"), F.col("features").alias("vector"))
 
 
 SOURCE_KINDS = ("search", "external", "link", "other")

@@ -10,6 +10,8 @@ from clickrank.operators.aggregate import monthly_tag_totals
 from clickrank.operators.loads import PAIR_KEY, latest_per_key, repeated_rows, restatements
 from clickrank.plans.sql import TAG_SQL, trim_sql
 from clickrank.sources.tables import clickstream
+from clickrank.streaming.loads import MonthlyTable
+from clickrank.workspace import scratch_path
 
 
 def drop_repeated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,10 +28,11 @@ FROM clickstream GROUP BY ALL
 def upsert_monthly_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current monthly table: per (month, prev, curr, type), the latest load wins.
 
-    Equal to upserting every load in loaded_at order (see
-    `clickrank.operators.loads.merge_load`), computed in one aggregation.
+    Every load is merged into a table in the shared checkpoint folder, which is then read.
     """
-    return latest_per_key(clickstream(spark, tables_dir))
+    table = MonthlyTable(scratch_path(spark, "monthly-clicks"))
+    table.merge_history(clickstream(spark, tables_dir))
+    return table.current(spark)
 
 
 _LATEST_SQL = """latest AS (
@@ -97,38 +100,37 @@ QUALITY_CHECKS = (
 def clickstream_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of each kind of defect per month; every check for every month.
 
-    Row-level checks are one pass of conditional counts; repeats and
-    restatements come from two aggregations keyed by the full row and by
-    the pair key. Columns: month, check, rows.
+    The table is read once: rows are grouped with their number of copies, then by
+    pair key, then by month, each time over fewer rows. Columns: month, check, rows.
     """
-    c = clickstream(spark, tables_dir)
-
-    def flag(cond, name):
-        return F.count(F.when(cond, F.lit(1))).alias(name)
-
-    t = trim_edges("type")
-    per_row = c.groupBy("month").agg(
-        flag(F.col("prev").isNull(), "null_prev"),
-        flag(F.col("curr").isNull(), "null_curr"),
-        flag(F.col("type").isNull(), "null_type"),
-        flag(F.col("n").isNull(), "null_n"),
-        flag(F.col("curr") != trim_edges("curr"), "padded_curr"),
-        flag(F.col("type") != t, "padded_type"),
-        flag(~t.isin(*LINK_TYPES), "unknown_type"),
-        flag(F.col("n") <= 0, "zero_or_negative_n"),
-    )
-    repeats = (
-        repeated_rows(c)
-        .groupBy("month")
-        .agg(F.sum(F.col("copies") - 1).alias("repeated_row"))
+    copies = F.col("copies")
+
+    def rows_where(cond, name: str):
+        return F.sum(F.when(cond, copies).otherwise(0)).alias(name)
+
+    per_key = (
+        repeated_rows(clickstream(spark, tables_dir))
+        .groupBy(*PAIR_KEY)
+        .agg(
+            F.sum("copies").alias("total"),
+            rows_where(F.col("n").isNull(), "null_n"),
+            rows_where(F.col("n") <= 0, "zero_or_negative_n"),
+            F.sum(copies - 1).alias("repeated_row"),
+            (F.min("loaded_at") != F.max("loaded_at")).alias("restated"),
+        )
+        .withColumnRenamed("total", "copies")
     )
-    restated = (
-        c.groupBy(*PAIR_KEY)
-        .agg(F.countDistinct("loaded_at").alias("_loads"), F.count(F.lit(1)).alias("_rows"))
-        .groupBy("month")
-        .agg(F.sum(F.when(F.col("_loads") >= 2, F.col("_rows")).otherwise(0)).alias("restated_key"))
+    t = trim_edges("type")
+    wide = per_key.groupBy("month").agg(
+        rows_where(F.col("prev").isNull(), "null_prev"),
+        rows_where(F.col("curr").isNull(), "null_curr"),
+        rows_where(F.col("type").isNull(), "null_type"),
+        rows_where(F.col("curr") != trim_edges("curr"), "padded_curr"),
+        rows_where(F.col("type") != t, "padded_type"),
+        rows_where(~t.isin(*LINK_TYPES), "unknown_type"),
+        rows_where(F.col("restated"), "restated_key"),
+        *[F.sum(c).alias(c) for c in ("null_n", "zero_or_negative_n", "repeated_row")],
     )
-    wide = per_row.join(repeats, "month", "left").join(restated, "month", "left")
     rows = F.explode(
         F.array(
             *[

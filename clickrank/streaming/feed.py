@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.columns import make_tag, trim_edges
 from clickrank.sources.sinks import one_field
-from clickrank.streaming.sinks import BATCH_COL, AdditiveTable, VersionedTable, run_to_end, start_with_state_partitions
+from clickrank.streaming.sinks import AdditiveTable, VersionedTable, run_to_end, start_with_state_partitions
 
 INGEST_DELAY = "10 minutes"
 EVENT_DELAY = "1 hour"
@@ -189,8 +189,7 @@ def daily_pair_counts(
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch.groupBy("day", *fields).agg(F.count(F.lit(1)).alias("n")), batch_id)
         spark = batch.sparkSession
-        touched = spark.read.schema(table.stored_schema()).parquet(table.path).where(F.col(BATCH_COL) == batch_id)
-        days = touched.select("day").distinct()
+        days = table.batch(spark, batch_id).select("day").distinct()
         current = table.current(spark).join(F.broadcast(days), "day", "left_semi")
         safe = [one_field(c) for c in fields]
         lines = current.select("day", F.concat_ws("\t", *safe, F.col("n").cast("string")).alias("value"))

@@ -1,47 +1,49 @@
-"""Monthly clickstream loads applied as a stream of arriving files.
+"""The current monthly table, kept up to date load by load.
 
-Each micro-batch of loaded rows is merged into the current monthly table
-(partitioned by month): the months a batch touches are read, combined with
-the batch under the latest-load-wins rule and rewritten with dynamic
-partition overwrite. The rule is idempotent, so a batch replayed after a
-restart leaves the table unchanged, and batch boundaries do not matter.
+Every load (a micro-batch of arriving files, or all rows loaded in one calendar
+month) is merged into the table as a version of its own, and a key's
+latest load wins on reading. Applying a load again replaces only that version,
+so a run may stop anywhere and start again without losing earlier loads or
+counting one twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.operators.loads import ROW_COLUMNS, latest_per_key
-from clickrank.streaming.sinks import run_to_end
-from clickrank.workspace import cut_lineage, path_exists
+from clickrank.operators.loads import PAIR_KEY, ROW_COLUMNS, latest_per_key
+from clickrank.streaming.sinks import BATCH_COL, VersionedTable, run_to_end
 
 
-def merge_batch_into(target: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        months = [r[0] for r in batch.select("month").distinct().collect()]
-        if not months:
-            return
-        rows = batch.select(*ROW_COLUMNS)
-        if path_exists(spark, target):
-            current = spark.read.parquet(target).where(F.col("month").isin(months)).select(*ROW_COLUMNS)
-            rows = current.unionByName(rows)
-        merged = cut_lineage(latest_per_key(rows))
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(target)
-        )
+class MonthlyTable(VersionedTable):
+    """Per (month, prev, curr, type), the row of the latest load."""
 
-    return merge
+    def __init__(self, path: str, **options):
+        super().__init__(path, PAIR_KEY, **options)
+
+    def merged(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions)
+
+    def merge_load(self, load: DataFrame, batch_id: int) -> None:
+        """Upsert one load; the same load under the same id changes nothing."""
+        self.write_batch(latest_per_key(load), batch_id)
+
+    def merge_history(self, rows: DataFrame) -> None:
+        """Upsert all loads of a table in one pass, a version per calendar month of loading.
+
+        `rows` must hold these months whole, as they replace what was applied before.
+        """
+        loaded = F.col("loaded_at")
+        month = F.coalesce(F.year(loaded) * 12 + F.month(loaded), F.lit(0)).cast("long")
+        self.schema = rows.select(*ROW_COLUMNS).schema
+        self.write_batches(latest_per_key(rows, by=[month.alias(BATCH_COL)]))
 
 
 def upsert_stream(loads: DataFrame, target: str, checkpoint: str) -> None:
     """Merge every arriving load batch into the monthly table at `target`."""
     q = (
-        loads.writeStream.foreachBatch(merge_batch_into(target))
+        loads.writeStream.foreachBatch(MonthlyTable(target).merge_load)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -49,5 +51,6 @@ def upsert_stream(loads: DataFrame, target: str, checkpoint: str) -> None:
     run_to_end(q)
 
 
-def read_current(spark, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*ROW_COLUMNS)
+def read_current(spark: SparkSession, target: str, schema=None) -> DataFrame:
+    """The current monthly table at `target`; pass a schema if it may have no load yet."""
+    return MonthlyTable(target, schema=schema).current(spark)

@@ -71,6 +71,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder; none if there is no such folder."""
+    fs, jpath = _fs_and_path(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
 def publish_atomically(spark: SparkSession, target: str, write) -> None:
     """Run `write(staging_path)` and move the result to `target` only on success.
 

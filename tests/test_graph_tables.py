@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from clickrank.operators.graph import link_edges
+from clickrank.operators.graph import communities, link_edges
 from clickrank.plans import graph
 from clickrank.sources.tables import clickstream
 
@@ -22,8 +22,6 @@ def _dense(spark, folder):
 
 
 def test_pagerank_and_hits_on_the_monthly_graph(spark):
-    # sf0.01: its link graph has a clear gap between the two largest
-    # singular values, so HITS needs about a hundred steps, not thousands.
     folder = tables_dir("sf0.01")
     nodes, ix, w = _dense(spark, folder)
     n = len(nodes)
@@ -60,3 +58,33 @@ def test_communities_cover_every_page_within_its_component(spark):
         sizes.setdefault(label, set()).add(size)
     counts = {label: sum(1 for v in comm.values() if v[0] == label) for label in sizes}
     assert all(sizes[label] == {counts[label]} for label in sizes)
+
+
+def test_scores_with_close_leading_eigenvalues(spark):
+    # On this graph plain score updates need well over a thousand steps.
+    folder = tables_dir("sf0.001")
+    nodes, ix, w = _dense(spark, folder)
+    values, vectors = np.linalg.eigh(w @ w.T)
+    assert values[-2] > 0.9 * values[-1]
+    top = np.abs(vectors[:, -1])
+    got = {x.page: x.hub for x in graph.hub_authority_scores(spark, folder).collect()}
+    assert max(abs(got[q] - top[ix[q]]) for q in nodes) < 1e-8
+
+
+def test_communities_of_two_dense_groups_with_a_weak_link(spark):
+    ring = [("a", "b", 9), ("b", "c", 9), ("c", "a", 9), ("x", "y", 9), ("y", "z", 9), ("z", "x", 9)]
+    edges = spark.createDataFrame([*ring, ("c", "x", 1), ("lone", "a", 0)], "src string, dst string, weight long")
+    got = {r.page: (r.community, r.size) for r in communities(edges).collect()}
+    assert got == {**dict.fromkeys("abc", ("a", 3)), **dict.fromkeys("xyz", ("x", 3)), "lone": ("lone", 1)}
+    assert communities(edges.limit(0)).count() == 0
+
+
+def test_communities_are_denser_than_chance(spark):
+    folder = tables_dir("sf0.01")
+    nodes, _, w = _dense(spark, folder)
+    of = {r.page: r.community for r in graph.link_communities(spark, folder).collect()}
+    labels = np.array([of[q] for q in nodes])
+    both = (w + w.T) / (2 * w.sum())
+    share = both.sum(1)
+    parts = [labels == x for x in set(labels)]
+    assert sum(both[np.ix_(p, p)].sum() - share[p].sum() ** 2 for p in parts) > 0.6

@@ -19,7 +19,7 @@ from clickrank.operators.graph import (
     pagerank,
     strongest_two_hop_paths,
 )
-from clickrank.operators.loads import latest_per_key, merge_load
+from clickrank.operators.loads import latest_per_key
 from clickrank.operators.ranking import global_rank, order_by_total, top_k, top_k_per_group
 from clickrank.operators.sessions import step_counts, visits
 from clickrank.operators.sketches import approx_distinct, heavy_keys
@@ -125,8 +125,8 @@ def test_latest_load_wins_and_merge_is_idempotent(spark):
     df = spark.createDataFrame(rows, schema).withColumn("month", F.to_date("month"))
     current = {(r.prev, r.n) for r in latest_per_key(df).collect()}
     assert current == {("p", 7), (None, 2)}
-    once = merge_load(df.limit(0), df)
-    twice = merge_load(once, df)
+    once = latest_per_key(df)
+    twice = latest_per_key(once.unionByName(df))
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
 
 
