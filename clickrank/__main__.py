@@ -19,10 +19,10 @@ import argparse
 import inspect
 import sys
 
-from clickrank.plans import dumps, feed, followup, graph, keylists, learn, loads, pages, tags
+from clickrank.plans import dumps, feed, followup, graph, keylists, learn, loads, pages, restore, tags
 from clickrank.plans import jobs as text_plans
 
-MODULES = (followup, tags, pages, loads, keylists, dumps, graph, feed, learn)
+MODULES = (followup, tags, pages, loads, restore, keylists, dumps, graph, feed, learn)
 
 
 def jobs() -> dict:

@@ -35,7 +35,10 @@ def _micros(ts: str) -> Column:
 
 
 def _bucketed(events: DataFrame, bucket_seconds: int, gap_seconds: int) -> DataFrame:
-    """Events with bucket, local step to the next event, and local visit number."""
+    """Events with bucket, local step to the next event, and local visit number.
+
+    opens = 1 if the event is the first of its local visit, else 0.
+    """
     gap = gap_seconds * 1_000_000
     e = events.select(
         "session_id",
@@ -47,15 +50,14 @@ def _bucketed(events: DataFrame, bucket_seconds: int, gap_seconds: int) -> DataF
     w = Window.partitionBy("session_id", "bucket").orderBy("event_time", "event_id")
     prev_t = F.lag(_micros("event_time")).over(w)
     new_visit = F.when(prev_t.isNull() | (_micros("event_time") - prev_t > gap), 1).otherwise(0)
-    e = e.withColumn("_new", new_visit)
+    e = e.withColumn("opens", new_visit)
     e = e.withColumn(
         "local_visit",
-        F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        F.sum("opens").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
-    e = e.withColumn("next_time", F.lead("event_time").over(w)).withColumn(
+    return e.withColumn("next_time", F.lead("event_time").over(w)).withColumn(
         "next_page", F.lead("page").over(w)
     )
-    return e.drop("_new")
 
 
 def _bucket_summaries(b: DataFrame, gap_seconds: int) -> DataFrame:
@@ -129,3 +131,47 @@ def step_counts(events: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     return steps(events, gap_seconds).groupBy("from_page", "to_page").agg(
         F.count(F.lit(1)).alias("steps")
     )
+
+
+def visit_ends(events: DataFrame, gap_seconds: int = GAP_SECONDS, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """(page, landing, exit) per event: whether it is the first and the last of its visit."""
+    gap = gap_seconds * 1_000_000
+    b = _bucketed(events, bucket_seconds, gap_seconds)
+    s = _bucket_summaries(b, gap_seconds)
+    to_next = F.unix_micros(F.col("next_first.event_time")) - F.unix_micros(F.col("last.event_time"))
+    joins = s.select(
+        "session_id", "bucket", "joins_prev", F.coalesce(to_next <= gap, F.lit(False)).alias("joins_next")
+    )
+    next_time = F.unix_micros(F.col("next_time"))
+    goes_on = F.coalesce(next_time - _micros("event_time") <= gap, "joins_next")
+    continues = (F.col("local_visit") == 1) & (F.col("joins_prev") == 1)
+    return b.join(joins, ["session_id", "bucket"]).select(
+        "page", ((F.col("opens") == 1) & ~continues).alias("landing"), (~goes_on).alias("exit")
+    )
+
+
+def co_read_pages(trails: DataFrame) -> DataFrame:
+    """(page, related, together, score) for every two pages read in one session, both ways round.
+
+    `trails` has one row per session with its `pages`. together = sessions holding
+    both pages, score = together over the sessions holding either. Each pair of
+    a session is formed once, in page order, and summed before the shuffle; it is
+    turned round only when all sessions are counted.
+    """
+    trimmed = F.transform(F.filter("pages", lambda p: p.isNotNull()), trim_edges)
+    sets = trails.select(F.array_sort(F.array_distinct(trimmed)).alias("pages"))
+    sizes = sets.select(F.explode("pages").alias("page")).groupBy("page").agg(F.count(F.lit(1)).alias("sessions"))
+    later = F.slice("pages", F.col("place") + 2, F.size("pages"))
+    pairs = (
+        sets.select(F.posexplode("pages").alias("place", "page"), "pages")
+        .select("page", F.explode(later).alias("related"))
+        .groupBy("page", "related")
+        .agg(F.count(F.lit(1)).alias("together"))
+    )
+    scored = (
+        pairs.join(sizes, "page")
+        .join(sizes.select(F.col("page").alias("related"), F.col("sessions").alias("others")), "related")
+        .withColumn("score", F.col("together") / (F.col("sessions") + F.col("others") - F.col("together")))
+    )
+    ways = F.array(F.struct("page", "related"), F.struct(F.col("related").alias("page"), F.col("page").alias("related")))
+    return scored.select(F.explode(ways).alias("_p"), "together", "score").select("_p.*", "together", "score")

@@ -8,14 +8,14 @@ processed everything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickrank.operators.ranking import order_by_total, top_k_per_group
-from clickrank.operators.sessions import distinct_events, step_counts, visits
+from clickrank.operators.sessions import co_read_pages, distinct_events, step_counts, visit_ends, visits
 from clickrank.plans.followup import MONTH_A, K, top_tags
 from clickrank.plans.keylists import watch_keys
-from clickrank.sources.tables import CLICK_FEED, CLICKSTREAM, click_feed, clickstream
+from clickrank.sources.tables import CLICK_FEED, CLICKSTREAM, click_feed, clickstream, session_trails
 from clickrank.streaming import feed as live
 from clickrank.streaming.loads import read_current, upsert_stream
 from clickrank.streaming.sinks import AdditiveTable, VersionedTable
@@ -91,6 +91,40 @@ SELECT window_start, rank, tag, clicks FROM (
 """
 
 
+def stream_trending_pages(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Per hour of the feed, the ten pages whose clicks rise most above their previous day.
+
+    rise = 24 * clicks - clicks of the 24 hours before; only pages that rise are
+    listed. The stream keeps hourly counts, so an event counts however late it comes.
+    Columns: window_start, rank, page, clicks, day_before.
+    """
+    base = scratch_path(spark, "feed-trending")
+    table = AdditiveTable(f"{base}/counts", ["window_start", "page"])
+    live.hourly_page_counts(_stream(spark, tables_dir), table, f"{base}/checkpoint")
+    hour = (F.unix_seconds("window_start") / 3600).cast("long")
+    day = Window.partitionBy("page").orderBy(hour).rangeBetween(-24, -1)
+    counts = table.current(spark).withColumn("day_before", F.coalesce(F.sum("clicks").over(day), F.lit(0)))
+    rising = counts.withColumn("rise", 24 * F.col("clicks") - F.col("day_before")).where(F.col("rise") > 0)
+    ranked = top_k_per_group(rising, ["window_start"], order_by_total("rise", "page"), n, salt_on=["page"])
+    return ranked.select("window_start", "rank", "page", "clicks", "day_before")
+
+
+STREAM_TRENDING_PAGES_SQL = f"""
+WITH {_FEED_SQL},
+c AS (SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS window_start, {_TRIM.format('curr')} AS page,
+             count(*) AS clicks
+      FROM ev WHERE curr IS NOT NULL GROUP BY ALL),
+d AS (SELECT a.window_start, a.page, a.clicks, CAST(coalesce(sum(b.clicks), 0) AS BIGINT) AS day_before
+      FROM c a LEFT JOIN c b ON b.page = a.page AND b.window_start < a.window_start
+                            AND b.window_start >= a.window_start - INTERVAL 24 HOUR
+      GROUP BY ALL)
+SELECT window_start, rank, page, clicks, day_before FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY window_start
+                                    ORDER BY 24 * clicks - day_before DESC, page) AS INTEGER) AS rank
+  FROM d WHERE 24 * clicks > day_before) WHERE rank <= 10
+"""
+
+
 def stream_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct events that arrived over an hour after they happened."""
     base = scratch_path(spark, "feed-late")
@@ -259,3 +293,57 @@ SELECT from_page, rank, to_page, steps FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY from_page ORDER BY steps DESC, to_page) AS INTEGER) AS rank
   FROM c) WHERE rank <= 5
 """
+
+
+def landing_exit_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where reader visits begin, end and bounce: page, views, landings, exits, bounces.
+
+    A bounce is a visit of one single event. Events without a page belong to
+    their visit but count for no page.
+    """
+    ends = visit_ends(distinct_events(click_feed(spark, tables_dir))).where(F.col("page").isNotNull())
+    landing, exit_ = F.col("landing"), F.col("exit")
+    return ends.groupBy("page").agg(
+        F.count(F.lit(1)).alias("views"),
+        F.count_if(landing).alias("landings"),
+        F.count_if(exit_).alias("exits"),
+        F.count_if(landing & exit_).alias("bounces"),
+    )
+
+
+LANDING_EXIT_PAGES_SQL = f"""
+WITH {_VISITS_SQL},
+e AS (SELECT {_TRIM.format('curr')} AS page,
+             row_number() OVER (PARTITION BY session_id, visit ORDER BY event_time, event_id) = 1 AS landing,
+             row_number() OVER (PARTITION BY session_id, visit ORDER BY event_time DESC, event_id DESC) = 1 AS leaving
+      FROM v)
+SELECT page, count(*) AS views, count(*) FILTER (WHERE landing) AS landings,
+       count(*) FILTER (WHERE leaving) AS exits, count(*) FILTER (WHERE landing AND leaving) AS bounces
+FROM e WHERE page IS NOT NULL GROUP BY page
+"""
+
+
+def related_pages(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """For each page, the ten pages most often read in the same sessions, corrected for popularity.
+
+    score = sessions holding both pages over sessions holding either. Columns:
+    page, rank, related, together, score.
+    """
+    scores = co_read_pages(session_trails(spark, tables_dir))
+    order = [F.col("score").desc(), F.col("together").desc(), F.col("related").asc()]
+    ranked = top_k_per_group(scores, ["page"], order, n, salt_on=["related"])
+    return ranked.select("page", "rank", "related", "together", "score")
+
+
+RELATED_PAGES_SQL = f"""
+WITH m AS (SELECT DISTINCT trail_id, {_TRIM.format('page')} AS page
+           FROM (SELECT trail_id, unnest(pages) AS page FROM session_trails) WHERE page IS NOT NULL),
+s AS (SELECT page, count(*) AS sessions FROM m GROUP BY page),
+t AS (SELECT a.page, b.page AS related, count(*) AS together
+      FROM m a JOIN m b ON a.trail_id = b.trail_id AND a.page <> b.page GROUP BY ALL),
+r AS (SELECT t.*, together / CAST(s.sessions + o.sessions - together AS DOUBLE) AS score
+      FROM t JOIN s ON s.page = t.page JOIN s o ON o.page = t.related)
+SELECT page, rank, related, together, score FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY page ORDER BY score DESC, together DESC, related) AS INTEGER) AS rank
+  FROM r) WHERE rank <= 10
+"""

@@ -60,7 +60,7 @@ def two_hop_paths(spark: SparkSession, tables_dir: str, month=MONTH_B, k: int =
     return strongest_two_hop_paths(_edges(spark, tables_dir, month), k)
 
 
-_EDGES = """edges AS (
+EDGES_SQL = """edges AS (
   SELECT regexp_replace(prev, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS src,
          regexp_replace(curr, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS dst,
          CAST(sum(n) AS BIGINT) AS weight
@@ -71,7 +71,7 @@ _EDGES = """edges AS (
   GROUP BY src, dst)"""
 
 TWO_HOP_PATHS_SQL = f"""
-WITH {_EDGES}
+WITH {EDGES_SQL}
 SELECT CAST(row_number() OVER (ORDER BY strength DESC, page_a, page_b, page_c) AS INTEGER) AS rank,
        page_a, page_b, page_c, strength FROM (
   SELECT e1.src AS page_a, e1.dst AS page_b, e2.dst AS page_c, least(e1.weight, e2.weight) AS strength
@@ -81,7 +81,7 @@ ORDER BY strength DESC, page_a, page_b, page_c LIMIT 1000
 """
 
 HOPS_FROM_FRONT_PAGE_SQL = f"""
-WITH RECURSIVE {_EDGES},
+WITH RECURSIVE {EDGES_SQL},
 walk(page, hops) AS (
   SELECT 'Front_Page', 0 WHERE EXISTS (SELECT 1 FROM edges WHERE src = 'Front_Page' OR dst = 'Front_Page')
   UNION
@@ -90,7 +90,7 @@ SELECT page, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY page
 """
 
 LINK_COMPONENTS_SQL = f"""
-WITH RECURSIVE {_EDGES},
+WITH RECURSIVE {EDGES_SQL},
 und AS (SELECT src AS u, dst AS v FROM edges UNION SELECT dst, src FROM edges),
 nodes AS (SELECT u AS page FROM und UNION SELECT v FROM und),
 walk(page, root) AS (

@@ -35,14 +35,14 @@ def upsert_monthly_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.current(spark)
 
 
-_LATEST_SQL = """latest AS (
+LATEST_SQL = """latest AS (
   SELECT month, prev, curr, type, n, loaded_at FROM (
     SELECT *, row_number() OVER (PARTITION BY month, prev, curr, type
                                  ORDER BY loaded_at DESC, n DESC NULLS LAST) AS r
     FROM clickstream) WHERE r = 1)"""
 
 UPSERT_MONTHLY_CLICKS_SQL = f"""
-WITH {_LATEST_SQL}
+WITH {LATEST_SQL}
 SELECT * FROM latest
 """
 
@@ -55,7 +55,7 @@ def current_monthly_tag_totals(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 CURRENT_MONTHLY_TAG_TOTALS_SQL = f"""
-WITH {_LATEST_SQL}
+WITH {LATEST_SQL}
 SELECT month, {TAG_SQL} AS tag, CAST(sum(n) AS BIGINT) AS total FROM latest
 WHERE curr IS NOT NULL AND type IS NOT NULL AND n IS NOT NULL
 GROUP BY month, tag

@@ -52,6 +52,39 @@ FROM r GROUP BY month, page
 """
 
 
+def onward_click_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page and month, how much of its traffic goes on to click a link on that page.
+
+    arrivals = clicks to the page, onward = link clicks from it, rate = onward over
+    arrivals (null without arrivals). Each row is read once and counts for both its
+    ends. Columns: month, page, arrivals, onward, rate.
+    """
+    n, none = F.col("n"), F.lit(None).cast("long")
+    link = F.when(trim_edges("type") == "link", n)
+    ends = F.array(
+        F.struct(trim_edges("curr").alias("page"), n.alias("arrived"), none.alias("left")),
+        F.struct(trim_edges("prev").alias("page"), none.alias("arrived"), link.alias("left")),
+    )
+    rows = clickstream(spark, tables_dir).where(n.isNotNull()).select("month", F.inline(ends))
+    counted = F.col("page").isNotNull() & (F.col("arrived").isNotNull() | F.col("left").isNotNull())
+    per_page = rows.where(counted).groupBy("month", "page").agg(
+        F.sum("arrived").alias("arrivals"), F.coalesce(F.sum("left"), F.lit(0)).alias("onward")
+    )
+    rate = F.when(F.col("arrivals") != 0, F.col("onward") / F.col("arrivals"))
+    return per_page.where(F.col("arrivals").isNotNull()).withColumn("rate", rate)
+
+
+ONWARD_CLICK_RATE_SQL = f"""
+WITH a AS (SELECT month, {trim_sql('curr')} AS page, CAST(sum(n) AS BIGINT) AS arrivals
+           FROM clickstream WHERE curr IS NOT NULL AND n IS NOT NULL GROUP BY ALL),
+o AS (SELECT month, {trim_sql('prev')} AS page, CAST(sum(n) AS BIGINT) AS onward
+      FROM clickstream WHERE prev IS NOT NULL AND n IS NOT NULL AND {trim_sql('type')} = 'link' GROUP BY ALL)
+SELECT a.month, a.page, arrivals, coalesce(onward, 0) AS onward,
+       coalesce(onward, 0) / CAST(nullif(arrivals, 0) AS DOUBLE) AS rate
+FROM a LEFT JOIN o ON o.month = a.month AND o.page = a.page
+"""
+
+
 def referrer_clicks(clicks: DataFrame) -> DataFrame:
     """(page, referrer, clicks) summed over types and rows; nulls left out."""
     rows = clicks.select(

@@ -14,6 +14,7 @@ CLICKSTREAM = "clickstream"
 DUMP_LINES = "dump_lines"
 KEY_LISTS = "key_lists"
 CLICK_FEED = "click_feed"
+SESSION_TRAILS = "session_trails"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -42,3 +43,8 @@ def key_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 def click_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Single click events: event_id, event_time, ingest_time, session_id, prev, curr, type."""
     return read_table(spark, tables_dir, CLICK_FEED)
+
+
+def session_trails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages read per session: trail_id, started_at, pages."""
+    return read_table(spark, tables_dir, SESSION_TRAILS)

@@ -53,8 +53,9 @@ def deduplicated(feed: DataFrame, time_col: str = "ingest_time", delay: str = IN
     A replay is an identical copy, so it carries the same ingest and event
     times as the original. The feed is in order of ingest time; an event whose
     ingest time is over `delay` behind that of an earlier batch breaks that order
-    and is taken for a replay. How late an event is in event time does not matter. Jobs that aggregate by event time pass their own
-    event-time watermark here (a query has one watermark per stream).
+    and is taken for a replay. How late an event is in event time does not matter.
+    Jobs that aggregate by event time pass their own event-time watermark here (a
+    query has one watermark per stream).
     """
     return feed.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(["event_id"])
 
@@ -133,13 +134,22 @@ def hourly_tag_counts(
 
 def hourly_counts_all(feed: DataFrame, table: AdditiveTable, checkpoint: str) -> None:
     """Clicks per (event-time hour, tag), counting events however late."""
+    _add_hourly_counts(tagged(deduplicated(feed)), "tag", table, checkpoint)
 
+
+def hourly_page_counts(feed: DataFrame, table: AdditiveTable, checkpoint: str) -> None:
+    """Clicks per (event-time hour, page), counting events however late; no page, no count."""
+    pages = deduplicated(feed).withColumn("page", trim_edges("curr")).where(F.col("page").isNotNull())
+    _add_hourly_counts(pages, "page", table, checkpoint)
+
+
+def _add_hourly_counts(events: DataFrame, key: str, table: AdditiveTable, checkpoint: str) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
-        hours = batch.groupBy(F.window("event_time", "1 hour").alias("w"), "tag")
+        hours = batch.groupBy(F.window("event_time", "1 hour").alias("w"), key)
         counts = hours.agg(F.count(F.lit(1)).alias("clicks"))
-        table.write_batch(counts.select(F.col("w.start").alias("window_start"), "tag", "clicks"), batch_id)
+        table.write_batch(counts.select(F.col("w.start").alias("window_start"), key, "clicks"), batch_id)
 
-    run_to_end(_start(tagged(deduplicated(feed)).writeStream.foreachBatch(write), checkpoint))
+    run_to_end(_start(events.writeStream.foreachBatch(write), checkpoint))
 
 
 def running_tag_totals(feed: DataFrame, table: VersionedTable, checkpoint: str) -> None:

@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("clickstream", "dump_lines", "key_lists", "click_feed")
+TABLES = ("clickstream", "dump_lines", "key_lists", "click_feed", "session_trails")
 
 
 def data_root() -> str:
