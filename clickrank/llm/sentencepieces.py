@@ -79,6 +79,8 @@ def encode(
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *found]))
 
+    # Spark repeats a deterministic function in every expression that uses its result.
+    ids = ids.asNondeterministic()
     giant = F.coalesce(F.length("text") > giant_chars, F.lit(False))
     usual = docs.where(~giant).withColumn("token_ids", ids("text", F.lit(0)))
     # Equal giant texts are encoded once, each chunk in whichever task gets it.
