@@ -28,7 +28,8 @@ def rules() -> dict[str, Column]:
         "too_short": m["n_words"] < 20,
         "repeated_passages": 100 * m["n_repeat_words"] > 30 * m["n_words"],
         "symbols": 10 * m["n_symbols"] > 3 * m["n_words"],
-        "repeated_lines": 2 * m["n_dup_lines"] > m["n_lines"],
+        # Over a third: one line that stands twice among three is still a clean text.
+        "repeated_lines": 3 * m["n_dup_lines"] > m["n_lines"],
         "word_length": (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 20 * m["n_words"]),
     }
 

@@ -303,6 +303,15 @@ def test_quality_rules(spark, corpus):
     assert not any(r["kept"] and r["base_failed"] for r in got)
 
 
+def test_texts_with_many_repeated_lines_are_rejected(spark):
+    """`twice` of ten short lines stand twice in a row, so that no longer passage repeats."""
+    lines = [f"line{i} has four words" for i in range(10)]
+    docs = [(twice, "\n".join(x for i, x in enumerate(lines) for _ in range(1 + (i < twice)))) for twice in (0, 5, 6, 10)]
+    got = quality_rules.rule_ledger(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    bit = quality_rules.policy_mask(["repeated_lines"])
+    assert {r["doc_id"]: r["failed"] for r in got} == {0: 0, 5: 0, 6: bit, 10: bit}
+
+
 def test_rule_ablation(spark):
     bits = [0, 1, 1, 2, 3, 4, 8 | 1]
     ledger = spark.createDataFrame([(b,) for b in bits], "failed long")
