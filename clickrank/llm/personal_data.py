@@ -1,9 +1,10 @@
 """Find personal data: e-mail addresses, IP addresses, card and phone numbers.
 
 Patterns with checks give the sure spans. A character tagger (bidirectional
-LSTM with CRF transitions) learns from them, on a bounded sample of documents,
-what such data looks like in its surroundings, and adds spans that the patterns
-miss. Texts are read in overlapping windows; each character takes its tag from the
+LSTM with CRF transitions) adds spans that the patterns miss, such as a phone
+number without + or a card number with dots. It learns from a bounded sample of
+documents that hold sure spans, as they are and with the spans rewritten in
+ways that no pattern matches. Texts are read in overlapping windows; each character takes its tag from the
 window it lies deepest in, and spans are formed over the whole text, so a span
 may cross windows.
 
@@ -35,6 +36,8 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 SIGN = re.compile(r"[0-9@]")
+#: Any number written in groups, as the tagger may read it.
+NUMBER = re.compile(r"[0-9(](?:[\x20()./_-]{0,3}[0-9])+")
 
 #: Characters the tagger tells apart besides letters, capitals, digits, other signs and non-ASCII.
 MARKS = " \n@.-+()_,:"
@@ -171,23 +174,73 @@ def find_spans(texts: list[str], model: CharTagger | None) -> list[tuple[list, l
     return [(k, sorted(k + a)) for k, a in zip(known, added, strict=True)]
 
 
-def fit_tagger(texts: list[str], max_windows: int = SAMPLE_WINDOWS) -> CharTagger | None:
-    """Train on windows of the texts, labelled by their known spans; None if there are none."""
-    labelled: list = [[], []]
-    for text in texts:
-        spans = known_spans(text)
-        if not (starts := window_starts(text)):
+def rewritten(kind: int, span: str, rng: np.random.Generator) -> str:
+    """The same personal data in a form that people write and the patterns miss.
+
+    Addresses of machines have one form only and stay as they are.
+    """
+    if kind == 0:
+        return span.replace("@", " @ ")
+    if kind == 1:
+        return span
+    mark = str(rng.choice([".", "/", "_", "  "] if kind == 2 else [" ", ".", "-", "/", ""]))
+    if kind == 2:
+        return mark.join(re.findall("[0-9]{1,4}", _digits(span)))
+    groups = re.findall("[0-9]+", span)
+    return span[1:] if rng.random() < 0.3 else mark.join(groups)
+
+
+def with_rewritten_spans(text: str, rng: np.random.Generator) -> tuple[str, list[tuple[int, int, int]]]:
+    """The text with its known spans rewritten, and where they are now."""
+    parts, spans, done, size = [], [], 0, 0
+    for start, kind, end in known_spans(text):
+        if start < done:
             continue
-        tags = np.zeros(len(text) + WINDOW, np.int64)
-        for start, kind, end in spans:
-            tags[start:end] = kind + 1
-        for start, codes in zip(starts, _windows(encode(text), starts).T, strict=True):
-            own = tags[start : start + WINDOW]
-            labelled[bool(own.any())].append((codes, own))
-    if not labelled[1]:
-        return None
+        new = rewritten(kind, text[start:end], rng)
+        size += start - done
+        spans.append((size, kind, size + len(new)))
+        parts += [text[done:start], new]
+        size, done = size + len(new), end
+    return "".join([*parts, text[done:]]), spans
+
+
+def _shape(number: str) -> str:
+    return re.sub("[0-9]", "0", number)
+
+
+def fit_tagger(texts: list[str], max_windows: int = SAMPLE_WINDOWS) -> CharTagger | None:
+    """Train on windows of the texts; None if they have no known spans.
+
+    Half the windows are ordinary text, a quarter has known spans, a quarter
+    rewritten ones. A number that no pattern matches but that is written like a
+    rewritten one may be personal data, so its windows don't serve as ordinary text.
+    """
     rng = np.random.default_rng(1)
-    chosen = [rows[i] for rows in labelled for i in rng.permutation(len(rows))[: max_windows // 2]]
+    copies = [with_rewritten_spans(t, rng) for t in texts]
+    shapes = {_shape(t[s:e]) for t, spans in copies for s, k, e in spans if k > 1}
+    ordinary, known, changed = [], [], []
+    for text, copy in zip(texts, copies, strict=True):
+        for version, spans, labelled in ((text, known_spans(text), known), (*copy, changed)):
+            if not (spans or labelled is known) or not (starts := window_starts(version)):
+                continue
+            tags = np.zeros(len(version) + WINDOW, np.int64)
+            for m in NUMBER.finditer(version):
+                if _shape(m[0]) in shapes:
+                    tags[m.start() : m.end()] = -1
+            for start, kind, end in spans:
+                tags[start:end] = kind + 1
+            for start, codes in zip(starts, _windows(encode(version), starts).T, strict=True):
+                own = tags[start : start + WINDOW]
+                if own.min() < 0:
+                    continue
+                if own.any():
+                    labelled.append((codes, own))
+                elif labelled is known:
+                    ordinary.append((codes, own))
+    if not known:
+        return None
+    groups = (ordinary, max_windows // 2), (known, max_windows // 4), (changed, max_windows // 4)
+    chosen = [rows[i] for rows, most in groups for i in rng.permutation(len(rows))[:most]]
     codes, tags = (np.stack(x, axis=1) for x in zip(*chosen, strict=True))
     return train(codes, tags, CODES, len(KINDS) + 1)
 
@@ -202,12 +255,26 @@ def find_personal_data(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS
     Counts and `base` are of the pattern matches; `spans` has the tagger's too.
     Spans are in characters, in the form kind:start:end. Null and empty texts have none.
     """
+
+    @F.arrow_udf("boolean")
+    def holds(texts: pa.Array) -> pa.Array:
+        return pa.array([bool(known_spans(t)) for t in texts.to_pylist()], pa.bool_())
+
+    # Documents with known spans come first; others fill the sample up with ordinary text.
+    signs = docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike("[0-9@]"))
     sample = (
-        docs.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
+        signs.select("doc_id", holds("text").alias("holds"))
+        .groupBy("doc_id")
+        .agg(F.max("holds").alias("holds"))
+        .orderBy(F.desc("holds"), F.xxhash64("doc_id"), "doc_id")
+        .limit(sample_documents)
+    )
+    texts = (
+        signs.join(F.broadcast(sample.select("doc_id")), "doc_id")
+        .withColumn("holds", holds("text"))
+        .groupBy("doc_id")
+        .agg(F.max(F.struct("holds", "text"))["text"].alias("text"))
     )
-    signs = F.col("text").rlike("[0-9@]")
-    texts = docs.where(signs).join(F.broadcast(sample), "doc_id").groupBy("doc_id").agg(F.max("text").alias("text"))
     model = fit_tagger(texts.orderBy("doc_id").select("text").toArrow()["text"].to_pylist())
     shared = docs.sparkSession.sparkContext.broadcast(model)
     counts = [f"n_{k}" for k in KINDS]

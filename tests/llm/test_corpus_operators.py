@@ -229,6 +229,29 @@ def test_tagger_finds_what_it_learned_across_windows():
     assert found >= 0.9 * known
 
 
+def test_tagger_adds_numbers_that_no_pattern_matches(spark):
+    """It learns from the few documents with personal data, however many others there are."""
+    rng = random.Random(8)
+    filler = "the of and in to was for on that with as by at from".split()
+    rows, missed = [], {}
+    for i in range(2400):
+        words = [rng.choice(filler) for _ in range(40)]
+        words[5] = str(rng.randrange(2000))
+        if i % 8 == 0:
+            a, b, c = rng.randrange(200, 999), rng.randrange(200, 999), rng.randrange(1000, 9999)
+            words[20] = f"+1 ({a}) {b}-{c}"
+            if i % 64 == 0:
+                words[20] = f"1 ({a}) {b}-{c}"
+                at = len(" ".join(words[:20])) + 1
+                missed[i] = f"phone:{at}:{at + len(words[20])}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r for r in personal_data.find_personal_data(docs, sample_documents=250).collect()}
+    assert not any(got[i]["base"] for i in missed)
+    assert sum(got[i]["spans"] == span for i, span in missed.items()) >= 0.7 * len(missed)
+    assert not any(r["spans"] for i, r in got.items() if i % 8)
+
+
 def test_random_strings_are_found_and_words_are_not(spark, tmp_path):
     rng = random.Random(4)
     letters = secret_scan.ENCODINGS["base64"][:62]
