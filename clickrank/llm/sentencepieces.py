@@ -111,15 +111,17 @@ def decode(spark: SparkSession, ids: Column, model: PieceModel) -> Column:
     return text(ids)
 
 
-def tokenise(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """(doc_id, n_tokens, token_ids, restored): `restored` tells whether decoding gives the text back.
+def tokenise(spark: SparkSession, docs: DataFrame, *keep: str) -> DataFrame:
+    """(doc_id, keep..., n_tokens, token_ids, restored): `restored` tells whether decoding gives the text back.
 
-    It does unless the text holds the sign that pieces use for a space.
+    It does unless the text holds the sign that pieces use for a space. `keep` names
+    further columns to pass on.
     """
     model = read_model()
-    encoded = encode(docs.select("doc_id", "text"), model)
+    encoded = encode(docs.select("doc_id", *keep, "text"), model)
     return encoded.select(
         "doc_id",
+        *keep,
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
         (decode(spark, F.col("token_ids"), model) == F.coalesce("text", F.lit(""))).alias("restored"),
@@ -131,6 +133,20 @@ def tokenised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokenise(spark, documents(spark, tables_dir))
 
 
+def place_in_files() -> Column:
+    """Where a row stands in the Parquet files its table is read from: (part, file, row).
+
+    Spark reads files in any order; sorting by this gives the order they were written in.
+    """
+    name = F.col("_metadata.file_name")
+    part = F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("int")
+    file = F.regexp_extract(name, r"-c(\d+)\.", 1).try_cast("int")
+    return F.struct(part.alias("part"), file.alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
 def as_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pipeline stage, the last: the documents as token ids."""
-    return tokenise(spark, docs)
+    """Pipeline stage, the last: the documents as token ids.
+
+    `docs` is read from Parquet files in training order; `place` keeps that order.
+    """
+    return tokenise(spark, docs.select("doc_id", "text", place_in_files().alias("place")), "place")

@@ -23,7 +23,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the whole corpus; returns the documents as token ids."""
+    """All stages over the whole corpus; returns the documents as token ids.
+
+    The order to train in is that of `place`.
+    """
     docs, before = documents(spark, sf_dir), None
     for _, stage in STAGES[:-1]:
         path = scratch_path(spark, "stage")

@@ -150,6 +150,17 @@ def test_curriculum_follows_the_schedule(spark):
     assert early["b"] == pytest.approx(2000 * 0.7, abs=3)
 
 
+def test_token_ids_keep_the_training_order(spark, tmp_path):
+    """Also when the sorted files are read back in another order and some texts are encoded in chunks."""
+    rows = [(i, "word " * (200_001 if i == 7 else 5 + i % 90), "abc"[i % 3]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    in_order = mixing.in_training_order(spark, docs, "")
+    want = [r["doc_id"] for r in in_order.select("doc_id").collect()]
+    in_order.write.parquet(f"{tmp_path}/sorted")
+    got = sentencepieces.as_tokens(spark, spark.read.parquet(f"{tmp_path}/sorted"), "")
+    assert [r["doc_id"] for r in got.orderBy("place").select("doc_id").collect()] == want
+
+
 CONTRACT = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
     "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m[0].split("."))),
