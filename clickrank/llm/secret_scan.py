@@ -4,7 +4,8 @@ Strings of 16 or more key characters are put to a battery of randomness tests
 for the smallest encoding that holds them (hex, base 32, base 36, base 64): is
 the alphabet used evenly (chi-squared), are there as many runs above and below
 its middle as chance gives, and is there no correlation from one character to the
-next. Its randomness is the smallest of the three p-values.
+next. Its randomness is the smallest of the three p-values. Strings of letters in
+one case are an encoding of their own, as most of them are words.
 
 How random is random enough depends on the length: a short word can look random by chance. So
 each string is matched with a decoy, the piece of ordinary text of the same
@@ -48,6 +49,8 @@ ENCODINGS = {
     "base32": UPPER + DIGITS[2:8],
     "base36": DIGITS + LOWER,
     "base64": DIGITS + UPPER + LOWER + "+/-_",
+    # By how common they are in texts: words use the first far more than the last.
+    "letters": "etaoinsrhdlucmfywgpbvkxqjz",
 }
 PLACES = {name: {c: i for i, c in enumerate(letters)} for name, letters in ENCODINGS.items()}
 
@@ -70,11 +73,12 @@ def _two_sided(z: float) -> float:
 def randomness(token: str) -> tuple[str, float]:
     """The encoding a string fits and the smallest p-value of the battery.
 
-    A string in one case without digits is an ordinary word and gets 0.
+    Letters in one case count as such also after a capital or another sign.
     """
-    name = next((n for n, places in PLACES.items() if places.keys() >= set(token)), "base64")
     if token[1:].isalpha() and (token[1:].islower() or token[1:].isupper()):
-        return name, 0.0
+        name, token = "letters", token.lower()
+    else:
+        name = next((n for n, places in PLACES.items() if places.keys() >= set(token)), "base64")
     size, n = len(ENCODINGS[name]), len(token)
     values = [PLACES[name].get(c, 0) for c in token]
     quarters = [0, 0, 0, 0]
@@ -106,15 +110,10 @@ def _graded(token: str) -> tuple[str, int]:
 
 
 def suspects(text: str) -> list[dict]:
-    """All long strings with a digit or a change of case inside, graded, each with its decoy's grade.
-
-    Strings in one case only are ordinary words; they can't pass and aren't listed.
-    """
+    """All long strings, graded, each with its decoy's grade."""
     found = []
     for m in LONG.finditer(text):
         token = m[0]
-        if token[1:].isalpha() and (token[1:].islower() or token[1:].isupper()):
-            continue
         n = len(token)
         beside = "".join(re.findall(r"[A-Za-z0-9]+", text[max(0, m.start() - 2 * n) : m.start()]))[-n:]
         if len(beside) < n:
@@ -174,6 +173,8 @@ def limits(scanned: DataFrame, false_share: float = FALSE_SHARE) -> dict[str, in
 
     There is a row for each encoding, length class and randomness class at most,
     whatever the corpus holds, so the counts are small enough for the driver.
+    Most strings of letters are words: there one more decoy is assumed, so that
+    a few words that look random by chance set no limit.
     """
     graded = scanned.select(F.explode("suspects").alias("s"))
     sides = F.explode(
@@ -194,7 +195,8 @@ def limits(scanned: DataFrame, false_share: float = FALSE_SHARE) -> dict[str, in
     for row in counts:
         own, decoys = seen.get(row["group"], (0, 0))
         seen[row["group"]] = own, decoys = own + row["own"], decoys + row["decoy"]
-        if row["grade"] < WORST and own and decoys <= false_share * own:
+        assumed = decoys + row["group"].startswith("letters/")
+        if row["grade"] < WORST and own and assumed <= false_share * own:
             found[row["group"]] = row["grade"]
     return found
 

@@ -282,6 +282,25 @@ def test_random_strings_are_found_and_words_are_not(spark, tmp_path):
     assert sum(bool(got[i]) for i in got if i not in secrets) <= 0.1 * len(secrets)
 
 
+@pytest.mark.parametrize("length", [16, 32])
+def test_random_letters_in_one_case_are_found(spark, tmp_path, length):
+    """The keys are made up for the test."""
+    rng = random.Random(9)
+    filler = "the of and in to was for on that with as by at from internationalisation responsibilities".split()
+    rows, secrets = [], {}
+    for i in range(1200):
+        words = [rng.choice(filler[: 14 + 2 * (i % 20 == 1)]) for _ in range(40)]
+        if i % 3 == 0:
+            words[20] = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=length))
+            at = len(" ".join(words[:20])) + 1
+            secrets[i] = f"random:{at}:{at + length}"
+        rows.append((i, " ".join(words)))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: r["spans"] for r in secret_scan.secret_spans(spark, str(tmp_path)).collect()}
+    assert sum(got[i] == span for i, span in secrets.items()) >= (0.3 if length == 16 else 0.6) * len(secrets)
+    assert sum(bool(got[i]) for i in got if i not in secrets) <= 0.1 * len(secrets)
+
+
 def test_quality_on_held_out_labels(spark):
     folder = tables_dir("sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
