@@ -12,7 +12,9 @@ each string is matched with a decoy, the piece of ordinary text of the same
 length beside it, which takes the same tests. Counts of strings and decoys by
 encoding, length and randomness over the whole corpus give, for each encoding
 and length, the least randomness at which the expected share of false
-discoveries stays within FALSE_SHARE.
+discoveries stays within FALSE_SHARE. Lengths up to a factor of 1.4 apart are
+counted together, and one more decoy is assumed than was seen, so a handful of
+strings that look random by chance is never enough.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from clickrank.workspace import cut_lineage
 KINDS = ("assign", "access", "hex", "random")
 FALSE_SHARE = 0.05
 MIN_LENGTH = 16
+POOLED = 2  # length classes to either side that count towards a limit; four classes double the length
 WORST = 12  # randomness class of p-values of 1e-6 and less; class = -2 log10 p
 
 ASSIGN = re.compile(
@@ -169,12 +172,10 @@ def scan(docs: DataFrame) -> DataFrame:
 
 
 def limits(scanned: DataFrame, false_share: float = FALSE_SHARE) -> dict[str, int]:
-    """By group, the last randomness class with at most `false_share` decoys per string.
+    """By group, the last randomness class up to which at most `false_share` of the strings are expected to be false.
 
     There is a row for each encoding, length class and randomness class at most,
     whatever the corpus holds, so the counts are small enough for the driver.
-    Most strings of letters are words: there one more decoy is assumed, so that
-    a few words that look random by chance set no limit.
     """
     graded = scanned.select(F.explode("suspects").alias("s"))
     sides = F.explode(
@@ -187,17 +188,22 @@ def limits(scanned: DataFrame, false_share: float = FALSE_SHARE) -> dict[str, in
         graded.select(F.col("s.group").alias("group"), sides.alias("x"))
         .groupBy("group", "x.grade")
         .agg(F.sum("x.own").alias("own"), F.sum("x.decoy").alias("decoy"))
-        .orderBy("group", "grade")
         .collect()
     )
+    return limits_of([tuple(row) for row in counts], false_share)
+
+
+def limits_of(counts: list[tuple[str, int, int, int]], false_share: float) -> dict[str, int]:
+    """The limits from (group, randomness class, strings, decoys)."""
+    split = [(*group.split("/"), *rest) for group, *rest in counts]
     found: dict[str, int] = {}
-    seen: dict[str, tuple[int, int]] = {}
-    for row in counts:
-        own, decoys = seen.get(row["group"], (0, 0))
-        seen[row["group"]] = own, decoys = own + row["own"], decoys + row["decoy"]
-        assumed = decoys + row["group"].startswith("letters/")
-        if row["grade"] < WORST and own and assumed <= false_share * own:
-            found[row["group"]] = row["grade"]
+    for group in sorted({group for group, *_ in counts}):
+        name, length = group.split("/")
+        near = [row for row in split if row[0] == name and abs(int(row[1]) - int(length)) <= POOLED]
+        for grade in range(WORST):
+            own, decoys = (sum(row[side] for row in near if row[2] <= grade) for side in (3, 4))
+            if decoys + 1 <= false_share * own:
+                found[group] = grade
     return found
 
 

@@ -52,6 +52,10 @@ class PieceModel:
         lone = np.array([self.pieces.piece_to_id(SPACE)], np.int32)
         return [lone if i and t == " " else ids for t, i, ids in zip(texts, place, found, strict=True)]
 
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of ids; no ids give an empty text."""
+        return self.pieces.decode(ids.tolist()) if len(ids) else ""
+
 
 def read_model(path: str | None = None) -> PieceModel:
     """The model at `path`, by default the 32k model in the folder TOKENIZER_DIR names."""
@@ -60,42 +64,61 @@ def read_model(path: str | None = None) -> PieceModel:
 
 
 def chunks(text: Column, size: int) -> Column:
-    """The text cut before word starts, into chunks of `size` characters and the rest of a word."""
-    return F.regexp_extract_all(text, F.lit(rf"(?s).{{0,{size}}}[^ ]+| +$"), F.lit(0))
+    """The text cut before word starts, into chunks of `size` characters and the rest of a word.
+
+    Spaces stay with the word after them, however many there are, or end the text.
+    """
+    return F.regexp_extract_all(text, F.lit(rf"(?s)(?:.{{0,{size}}}| *)[^ ]+| +$"), F.lit(0))
 
 
 def encode(
     docs: DataFrame, model: PieceModel, giant_chars: int = GIANT_CHARS, chunk_chars: int = CHUNK_CHARS
 ) -> DataFrame:
-    """Add `token_ids` to every row of `docs(text, ...)`. Null and empty texts have no ids."""
+    """Add `token_ids` and `restored` to every row of `docs(text, n_chars, ...)`.
+
+    `restored` tells whether decoding gives the text back. It does unless the text
+    holds the sign that pieces use for a space. Null and empty texts have no ids.
+    Texts with an `n_chars` above `giant_chars` are encoded in chunks; the ids are
+    the same either way, so a wrong or null `n_chars` does no harm.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array, place: pa.Array) -> pa.Array:
-        found = []
+    @F.arrow_udf("struct<token_ids: array<int>, restored: boolean>")
+    def tokens(texts: pa.Array, place: pa.Array) -> pa.Array:
+        found, sizes, restored = [np.empty(0, np.int32)], [0], []
         for at in range(0, len(texts), STEP):
-            some = texts.slice(at, STEP).to_pylist()
-            found += shared.value.encode([t or "" for t in some], place.slice(at, STEP).to_pylist())
-        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *found]))
+            some = [t or "" for t in texts.slice(at, STEP).to_pylist()]
+            places = place.slice(at, STEP).to_pylist()
+            ids = shared.value.encode(some, places)
+            restored += [shared.value.decode(i) == t[bool(p) :] for i, t, p in zip(ids, some, places, strict=True)]
+            found.append(np.concatenate(ids))
+            sizes += map(len, ids)
+        ids = pa.ListArray.from_arrays(np.cumsum(sizes, dtype=np.int32), np.concatenate(found))
+        return pa.StructArray.from_arrays([ids, pa.array(restored, pa.bool_())], ["token_ids", "restored"])
 
     # Spark repeats a deterministic function in every expression that uses its result.
-    ids = ids.asNondeterministic()
-    giant = F.coalesce(F.length("text") > giant_chars, F.lit(False))
-    usual = docs.where(~giant).withColumn("token_ids", ids("text", F.lit(0)))
+    tokens = tokens.asNondeterministic()
+    giant = F.coalesce(F.col("n_chars") > giant_chars, F.lit(False))
+    rest = [c for c in docs.columns if c not in ("token_ids", "restored")]
+    usual = docs.where(~giant).select(*rest, tokens("text", F.lit(0)).alias("_found"))
     # Equal giant texts are encoded once, each chunk in whichever task gets it.
+    giants = docs.where(giant).select(*rest, F.sha2("text", 256).alias("_text"))
     parts = (
-        docs.where(giant)
-        .select(F.sha2("text", 256).alias("_text"), "text")
-        .dropDuplicates(["_text"])
-        .select("_text", F.posexplode(chunks(F.col("text"), chunk_chars)).alias("place", "part"))
+        giants.dropDuplicates(["_text"])
+        .select("_text", F.posexplode_outer(chunks(F.col("text"), chunk_chars)).alias("place", "part"))
         .repartition("_text", "place")
-        .select("_text", "place", ids("part", "place").alias("ids"))
+        .select("_text", "place", tokens("part", F.coalesce("place", F.lit(0))).alias("found"))
     )
-    whole = parts.groupBy("_text").agg(F.array_sort(F.collect_list(F.struct("place", "ids"))).alias("parts"))
-    joined = whole.select("_text", F.flatten("parts.ids").alias("token_ids"))
-    giants = docs.drop("token_ids").where(giant).withColumn("_text", F.sha2("text", 256)).join(joined, "_text")
-    return usual.unionByName(giants.drop("_text"))
+    whole = parts.groupBy("_text").agg(F.array_sort(F.collect_list(F.struct("place", "found"))).alias("parts"))
+    joined = whole.select(
+        "_text",
+        F.struct(
+            F.flatten("parts.found.token_ids").alias("token_ids"),
+            F.forall("parts.found.restored", lambda r: r).alias("restored"),
+        ).alias("_found"),
+    )
+    met = giants.join(joined, giants["_text"].eqNullSafe(joined["_text"])).drop("_text")
+    return usual.unionByName(met).select(*rest, "_found.*")
 
 
 def decode(spark: SparkSession, ids: Column, model: PieceModel) -> Column:
@@ -104,28 +127,17 @@ def decode(spark: SparkSession, ids: Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def text(arrays: pa.Array) -> pa.Array:
-        # Row by row: a batch of ids as Python numbers would take many times its size.
-        rows = (row.values.to_numpy().tolist() if row.is_valid else [] for row in arrays)
-        return pa.array([shared.value.pieces.decode(ids) if ids else "" for ids in rows], pa.string())
+        rows = (row.values.to_numpy() if row.is_valid else np.empty(0, np.int32) for row in arrays)
+        return pa.array([shared.value.decode(ids) for ids in rows], pa.string())
 
     return text(ids)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, *keep: str) -> DataFrame:
-    """(doc_id, keep..., n_tokens, token_ids, restored): `restored` tells whether decoding gives the text back.
-
-    It does unless the text holds the sign that pieces use for a space. `keep` names
-    further columns to pass on.
-    """
-    model = read_model()
-    encoded = encode(docs.select("doc_id", *keep, "text"), model)
-    return encoded.select(
-        "doc_id",
-        *keep,
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (decode(spark, F.col("token_ids"), model) == F.coalesce("text", F.lit(""))).alias("restored"),
-    )
+    """(doc_id, keep..., n_tokens, token_ids, restored) of `docs(doc_id, text, n_chars, keep...)`."""
+    encoded = encode(docs.select("doc_id", *keep, "text", "n_chars"), read_model())
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", *keep, n_tokens, "token_ids", "restored")
 
 
 def tokenised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,4 +161,4 @@ def as_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
     `docs` is read from Parquet files in training order; `place` keeps that order.
     """
-    return tokenise(spark, docs.select("doc_id", "text", place_in_files().alias("place")), "place")
+    return tokenise(spark, docs.select("doc_id", "text", "n_chars", place_in_files().alias("place")), "place")

@@ -4,6 +4,7 @@ Texts, credentials and personal data in this module are made up for the tests.
 """
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -153,7 +154,7 @@ def test_curriculum_follows_the_schedule(spark):
 def test_token_ids_keep_the_training_order(spark, tmp_path):
     """Also when the sorted files are read back in another order and some texts are encoded in chunks."""
     rows = [(i, "word " * (200_001 if i == 7 else 5 + i % 90), "abc"[i % 3]) for i in range(300)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("n_chars", F.length("text"))
     in_order = mixing.in_training_order(spark, docs, "")
     want = [r["doc_id"] for r in in_order.select("doc_id").collect()]
     in_order.write.parquet(f"{tmp_path}/sorted")
@@ -301,6 +302,41 @@ def test_random_letters_in_one_case_are_found(spark, tmp_path, length):
     assert sum(bool(got[i]) for i in got if i not in secrets) <= 0.1 * len(secrets)
 
 
+def test_paths_are_no_secrets(spark, tmp_path):
+    """Two strings without a decoy prove nothing. The texts are made up for the test."""
+    rows = [(1, "see org/wiki/History-of-the-River-Thames for it"), (2, "in src/main/java/org/example/FileReader it is")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert [r["spans"] for r in secret_scan.secret_spans(spark, str(tmp_path)).collect()] == ["", ""]
+
+
+def test_limits_by_hand():
+    counts = [
+        ("hex/20", 0, 15, 0),  # with the 25 of the next length class: 40 strings, one decoy and one assumed
+        ("hex/21", 1, 25, 1),
+        ("hex/21", 2, 0, 1),  # three of 40 are too many
+        ("hex/24", 0, 19, 0),  # one assumed decoy in 19 is too many
+        ("base64/20", 3, 20, 0),  # one in 20 is just allowed
+    ]
+    assert secret_scan.limits_of(counts, 0.05) == {"hex/20": 1, "hex/21": 1, "base64/20": 11}
+
+
+def test_randomness_by_hand():
+    """The three p-values of strings whose statistics are easy to work out."""
+    # 16 different hex digits in order: even use, 2 runs where 9 are expected, strong correlation.
+    name, p = secret_scan.randomness("0123456789abcdef")
+    assert name == "hex"
+    mean, spread = 9, math.sqrt(8 * 7 / 15)
+    runs = math.erfc((mean - 2) / spread / math.sqrt(2))
+    values = np.arange(16) - 7.5
+    serial = math.erfc((values[1:] * values[:-1]).sum() / (values**2).sum() * 4 / math.sqrt(2))
+    assert p == pytest.approx(min(runs, serial))
+    # Low and high digits in turn: even use, 16 runs where 9 are expected.
+    values = np.array([0, 15] * 4 + [7, 8] * 4) - 7.5
+    serial = math.erfc(abs((values[1:] * values[:-1]).sum()) / (values**2).sum() * 4 / math.sqrt(2))
+    assert secret_scan.randomness("0f0f0f0f78787878")[1] == pytest.approx(min(runs, serial, 1), rel=0.05)
+    assert secret_scan.randomness("0" * 16)[1] == 0
+
+
 def test_quality_on_held_out_labels(spark):
     folder = tables_dir("sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
@@ -373,6 +409,7 @@ def test_rule_ablation(spark):
 
 
 ODD_TEXTS = ["", " ", "a", " a", "a ", "  a  b ", "   ", "x\ty\n z", "日本語 テキスト", "\x00a", "<s> </s>", "🙂 ok", "a　b"]
+ODD_TEXTS += [" " * 30 + "a", "a" + " " * 30 + "b c", "a b" + " " * 30, " " * 30, "\n" + " " * 8 + "\n"]
 
 
 def test_token_ids_are_those_of_the_library(spark, corpus):
@@ -381,12 +418,14 @@ def test_token_ids_are_those_of_the_library(spark, corpus):
     pieces = sentencepiece.SentencePieceProcessor(model_proto=model.content)
     rng = random.Random(6)
     texts = [t for _, t, _ in docs[:60] if t] + ODD_TEXTS + _snippets(rng, ["ab", " ", "  ", "\n", "é", "xyz "], 200)
-    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    for giant in (10**6, 5):  # whole texts, then nearly all in chunks
+    table = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int")
+    for giant in (10**6, -1):  # whole texts, then all in chunks
         got = sentencepieces.encode(table, model, giant_chars=giant, chunk_chars=7).collect()
         assert len(got) == len(texts)
         assert all(r["token_ids"] == pieces.encode(r["text"]) for r in got)
-    assert all(r["restored"] for r in sentencepieces.tokenise(spark, table).collect())
+        assert all(r["restored"] for r in got)
+    ids = spark.createDataFrame([(pieces.encode(t), t) for t in texts] + [(None, "")], "ids array<int>, text string")
+    assert all(a == b for a, b in ids.select(sentencepieces.decode(spark, F.col("ids"), model), "text").collect())
 
 
 @pytest.mark.parametrize("block", [1, 3, 7, 1000])
