@@ -3,7 +3,7 @@
 Patterns with checks give the sure spans. A character tagger (bidirectional
 LSTM with CRF transitions) adds spans that the patterns miss, such as a phone
 number without + or a card number with dots. It learns from a bounded sample of
-documents that hold sure spans, as they are and with the spans rewritten in
+windows of the corpus: ordinary text, sure spans, and sure spans rewritten in
 ways that no pattern matches. Texts are read in overlapping windows; each character takes its tag from the
 window it lies deepest in, and spans are formed over the whole text, so a span
 may cross windows.
@@ -15,6 +15,7 @@ that hold one; in the others every character is ordinary by rule.
 from __future__ import annotations
 
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,11 @@ from pyspark.sql import functions as F
 
 from clickrank.llm.char_tagger import CharTagger, train
 from clickrank.llm.texts import documents
+from clickrank.operators.ranking import top_k_per_group
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_DOCUMENTS = 4000  # documents the tagger may learn from
-SAMPLE_WINDOWS = 1500  # windows it learns from, half of them with personal data
+SAMPLE_WINDOWS = 1500  # windows the tagger learns from, half of them with personal data
+TEXT_WINDOWS = 4  # of each kind that one text may add to them
 WINDOW = 96
 STEP = WINDOW // 2
 
@@ -39,6 +41,8 @@ SIGN = re.compile(r"[0-9@]")
 #: Any number written in groups, as the tagger may read it.
 NUMBER = re.compile(r"[0-9(](?:[\x20()./_-]{0,3}[0-9])+")
 
+ORDINARY, KNOWN, REWRITTEN = range(3)  # what a window to learn from shows
+
 #: Characters the tagger tells apart besides letters, capitals, digits, other signs and non-ASCII.
 MARKS = " \n@.-+()_,:"
 CODES = len(MARKS) + 5
@@ -208,74 +212,89 @@ def _shape(number: str) -> str:
     return re.sub("[0-9]", "0", number)
 
 
-def fit_tagger(texts: list[str], max_windows: int = SAMPLE_WINDOWS) -> CharTagger | None:
-    """Train on windows of the texts; None if they have no known spans.
+def lessons(text: str) -> list[dict]:
+    """Some windows of a text to learn from: ordinary text, known spans, and rewritten spans.
+
+    `numbers` are the shapes of numbers in the window that nothing is known of,
+    `shapes` those of its rewritten spans.
+    """
+    if not SIGN.search(text):
+        return []
+    rng = np.random.default_rng(zlib.crc32(text.encode()))
+    versions = [(KNOWN, text, known_spans(text))]
+    if versions[0][2]:
+        versions.append((REWRITTEN, *with_rewritten_spans(text, rng)))
+    found = []
+    for group, version, spans in versions:
+        held = {n * STEP for s, _, e in spans for n in range(max(0, (s - WINDOW) // STEP + 1), (e - 1) // STEP + 1)}
+        starts = [(group if start in held else ORDINARY, start) for start in window_starts(version)]
+        for wanted in {ORDINARY, KNOWN} if group == KNOWN else {REWRITTEN}:
+            own = [start for kind, start in starts if kind == wanted]
+            for start in rng.permutation(own)[:TEXT_WINDOWS].tolist():
+                found.append({"group": wanted} | _lesson(version, start, spans))
+    return found
+
+
+def _lesson(text: str, start: int, spans: list[tuple[int, int, int]]) -> dict:
+    end = start + WINDOW
+    tags = np.zeros(WINDOW, np.uint8)
+    inside = [(s, k, e) for s, k, e in spans if s < end and start < e]
+    for s, kind, e in inside:
+        tags[max(0, s - start) : e - start] = kind + 1
+    numbers = [m for m in NUMBER.finditer(text, max(0, start - STEP), end + STEP) if m.start() < end and start < m.end()]
+    return {
+        "codes": _windows(encode(text[start:end]), [0])[:, 0].astype(np.uint8).tobytes(),
+        "tags": tags.tobytes(),
+        "numbers": [_shape(m[0]) for m in numbers if not any(s < m.end() and m.start() < e for s, _, e in inside)],
+        "shapes": [_shape(text[s:e]) for s, k, e in inside if k > 1],
+    }
+
+
+def fit_tagger(windows: list[dict], max_windows: int = SAMPLE_WINDOWS) -> CharTagger | None:
+    """Train on `lessons`; None if they have no known spans.
 
     Half the windows are ordinary text, a quarter has known spans, a quarter
     rewritten ones. A number that no pattern matches but that is written like a
-    rewritten one may be personal data, so its windows don't serve as ordinary text.
+    rewritten one may be personal data, so windows that hold one are left out.
     """
-    rng = np.random.default_rng(1)
-    copies = [with_rewritten_spans(t, rng) for t in texts]
-    shapes = {_shape(t[s:e]) for t, spans in copies for s, k, e in spans if k > 1}
-    ordinary, known, changed = [], [], []
-    for text, copy in zip(texts, copies, strict=True):
-        for version, spans, labelled in ((text, known_spans(text), known), (*copy, changed)):
-            if not (spans or labelled is known) or not (starts := window_starts(version)):
-                continue
-            tags = np.zeros(len(version) + WINDOW, np.int64)
-            for m in NUMBER.finditer(version):
-                if _shape(m[0]) in shapes:
-                    tags[m.start() : m.end()] = -1
-            for start, kind, end in spans:
-                tags[start:end] = kind + 1
-            for start, codes in zip(starts, _windows(encode(version), starts).T, strict=True):
-                own = tags[start : start + WINDOW]
-                if own.min() < 0:
-                    continue
-                if own.any():
-                    labelled.append((codes, own))
-                elif labelled is known:
-                    ordinary.append((codes, own))
-    if not known:
+    if not any(w["group"] == KNOWN for w in windows):
         return None
-    groups = (ordinary, max_windows // 2), (known, max_windows // 4), (changed, max_windows // 4)
-    chosen = [rows[i] for rows, most in groups for i in rng.permutation(len(rows))[:most]]
-    codes, tags = (np.stack(x, axis=1) for x in zip(*chosen, strict=True))
-    return train(codes, tags, CODES, len(KINDS) + 1)
+    shapes = {shape for w in windows if w["group"] == REWRITTEN for shape in w["shapes"]}
+    sure = [w for w in windows if not shapes & set(w["numbers"])]
+    chosen = []
+    for group, share in ((ORDINARY, 2), (KNOWN, 4), (REWRITTEN, 4)):
+        chosen += [w for w in sure if w["group"] == group][: max_windows // share]
+    codes, tags = (np.stack([np.frombuffer(w[side], np.uint8) for w in chosen], axis=1) for side in ("codes", "tags"))
+    return train(codes.astype(np.int64), tags.astype(np.int64), CODES, len(KINDS) + 1)
+
+
+def training_windows(docs: DataFrame, max_windows: int = SAMPLE_WINDOWS) -> list[dict]:
+    """`lessons` from all documents, at most `max_windows` of each group, chosen by hash."""
+    texts = pa.list_(pa.string())
+    kind = {"group": pa.int32(), "codes": pa.binary(), "tags": pa.binary(), "numbers": texts, "shapes": texts}
+
+    @F.arrow_udf("array<struct<group: int, codes: binary, tags: binary, numbers: array<string>, shapes: array<string>>>")
+    def taught(texts: pa.Array) -> pa.Array:
+        return pa.array([lessons(t) for t in texts.to_pylist()], pa.list_(pa.struct(kind)))
+
+    signs = docs.where(F.col("text").rlike("[0-9@]"))
+    windows = signs.select(F.explode(taught("text")).alias("window")).select("window.*")
+    place = F.xxhash64("codes", "tags")
+    kept = top_k_per_group(windows, ["group"], [place, F.col("codes"), F.col("tags")], max_windows, ["codes"])
+    return kept.orderBy("group", "rank").toArrow().to_pylist()
 
 
 def _digest(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
 
-def find_personal_data(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
+def find_personal_data(docs: DataFrame, max_windows: int = SAMPLE_WINDOWS) -> DataFrame:
     """(doc_id, n_email, n_ip, n_card, n_phone, base, spans) of every row of `docs(doc_id, text)`.
 
     Counts and `base` are of the pattern matches; `spans` has the tagger's too.
     Spans are in characters, in the form kind:start:end. Null and empty texts have none.
     """
-
-    @F.arrow_udf("boolean")
-    def holds(texts: pa.Array) -> pa.Array:
-        return pa.array([bool(known_spans(t)) for t in texts.to_pylist()], pa.bool_())
-
-    # Documents with known spans come first; others fill the sample up with ordinary text.
-    signs = docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike("[0-9@]"))
-    sample = (
-        signs.select("doc_id", holds("text").alias("holds"))
-        .groupBy("doc_id")
-        .agg(F.max("holds").alias("holds"))
-        .orderBy(F.desc("holds"), F.xxhash64("doc_id"), "doc_id")
-        .limit(sample_documents)
-    )
-    texts = (
-        signs.join(F.broadcast(sample.select("doc_id")), "doc_id")
-        .withColumn("holds", holds("text"))
-        .groupBy("doc_id")
-        .agg(F.max(F.struct("holds", "text"))["text"].alias("text"))
-    )
-    model = fit_tagger(texts.orderBy("doc_id").select("text").toArrow()["text"].to_pylist())
+    model = fit_tagger(training_windows(docs, max_windows), max_windows)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     counts = [f"n_{k}" for k in KINDS]
 

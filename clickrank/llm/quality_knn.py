@@ -1,11 +1,11 @@
 """Text quality by similarity-weighted votes of labelled neighbours.
 
-A text's terms are the trigrams of its character shapes (letter, capital,
-digit, each common sign, ...), which hold for any language. Term frequencies
-of a bounded sample of labelled documents are weighted and factored, which
-gives a few latent directions; all texts are laid out along them, together
-with how well they compress, which shows repeated passages. The labelled vectors are
-sent to every task. Each document is compared with all of them by exact
+A text's terms are its words, hashed, and the trigrams of its character shapes
+(letter, capital, digit, each common sign, ...), which hold for any language.
+Term frequencies of a bounded sample of labelled documents are weighted and
+factored, which gives a few latent directions; all texts are laid out along
+them, together with how well they compress, which shows repeated passages. The
+labelled vectors are sent to every task. Each document is compared with all of them by exact
 cosine, in blocks, and its nearest neighbours vote with their similarity.
 """
 
@@ -31,7 +31,9 @@ KEEP_SCORE = 0.3
 #: Signs with a shape of their own; other characters are letters, capitals, digits, other signs or non-ASCII.
 SIGNS = b" \n.,!|"
 SHAPES = len(SIGNS) + 5
-TERMS = SHAPES**3
+TRIGRAMS = SHAPES**3
+WORDS = 512  # buckets that words are hashed into
+PIECE = 1 << 20  # bytes whose terms are counted at once
 SQUEEZE_STEPS = np.linspace(0.0, 0.8, 9)
 
 
@@ -50,13 +52,15 @@ SHAPE_OF = _shapes()
 
 
 def term_counts(text: bytes) -> np.ndarray:
-    """Counts of the shape trigrams, in steps so that a very long text needs little memory."""
-    counts = np.zeros(TERMS, np.int64)
-    for at in range(0, len(text), 1 << 20):
-        s = SHAPE_OF[np.frombuffer(text, np.uint8)[at : at + (1 << 20) + 2]]
+    """Counts of the shape trigrams and words, in steps so that a very long text needs little memory."""
+    trigrams, words = np.zeros(TRIGRAMS, np.int64), np.zeros(WORDS, np.int64)
+    for at in range(0, len(text), PIECE):
+        s = SHAPE_OF[np.frombuffer(text, np.uint8)[at : at + PIECE + 2]]
         if len(s) > 2:
-            counts += np.bincount((s[:-2] * SHAPES + s[1:-1]) * SHAPES + s[2:], minlength=TERMS)
-    return counts
+            trigrams += np.bincount((s[:-2] * SHAPES + s[1:-1]) * SHAPES + s[2:], minlength=TRIGRAMS)
+        hashes = np.fromiter(map(zlib.crc32, text[at : at + PIECE].lower().split()), np.int64)
+        words += np.bincount(hashes % WORDS, minlength=WORDS)
+    return np.concatenate([trigrams, words])
 
 
 def squeeze(text: bytes) -> np.ndarray:
@@ -67,6 +71,11 @@ def squeeze(text: bytes) -> np.ndarray:
     return np.exp(-0.5 * ((SQUEEZE_STEPS - ratio) / 0.08) ** 2)
 
 
+def profiles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Term counts and compression of each text, all that the model knows of it."""
+    return np.stack([term_counts(t) for t in texts]), np.stack([squeeze(t) for t in texts])
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
@@ -80,33 +89,32 @@ class QualityModel:
     vectors: np.ndarray
     labels: np.ndarray
 
-    def layout(self, texts: list[bytes]) -> np.ndarray:
+    def layout(self, counts: np.ndarray, squeezed: np.ndarray) -> np.ndarray:
         """Unit vectors; a text too short for any term has only its compression part."""
-        counts = np.stack([term_counts(t) for t in texts])
         latent = _unit(np.sqrt(counts) * self.weights @ self.directions)
-        return _unit(np.hstack([latent, _unit(np.stack([squeeze(t) for t in texts]))])).astype(np.float32)
+        return _unit(np.hstack([latent, _unit(squeezed)])).astype(np.float32)
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """Share of label 1 among each text's nearest labelled neighbours, by similarity."""
         out = []
         k = min(NEIGHBOURS, len(self.labels))
         for at in range(0, len(texts), BLOCK):
-            near = self.layout(texts[at : at + BLOCK]) @ self.vectors.T
+            near = self.layout(*profiles(texts[at : at + BLOCK])) @ self.vectors.T
             best = np.argpartition(near, len(self.labels) - k, axis=1)[:, -k:]
             weight = np.maximum(np.take_along_axis(near, best, axis=1), 1e-6)
             out.append((weight * self.labels[best]).sum(axis=1) / weight.sum(axis=1))
         return np.clip(np.concatenate(out), 0.0, 1.0) if out else np.empty(0)
 
 
-def fit(texts: list[bytes], labels: np.ndarray) -> QualityModel:
-    """Fit on labelled texts; without any, every score is 1, so nothing is rejected."""
-    if not texts:
-        texts, labels = [b""], np.ones(1)
-    terms = np.sqrt(np.stack([term_counts(t) for t in texts]))
-    weights = np.log((1 + len(texts)) / (1 + (terms > 0).sum(axis=0))) + 1
-    _, vectors = np.linalg.eigh((terms * weights).T @ (terms * weights))
+def fit(counts: np.ndarray, squeezed: np.ndarray, labels: np.ndarray) -> QualityModel:
+    """Fit on the profiles of labelled texts; without any, every score is 1, so nothing is rejected."""
+    if not len(labels):
+        (counts, squeezed), labels = profiles([b""]), np.ones(1)
+    weights = (np.log((1 + len(labels)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
+    terms = np.sqrt(counts, dtype=np.float32) * weights
+    _, vectors = np.linalg.eigh((terms.T @ terms).astype(np.float64))
     model = QualityModel(weights, vectors[:, ::-1][:, :LATENT], np.empty(0), np.asarray(labels, np.float64))
-    model.vectors = model.layout(texts)
+    model.vectors = model.layout(counts, squeezed)
     return model
 
 
@@ -127,16 +135,31 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_labelled)
     )
-    rows = (
+    texts = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id")
         .agg(F.max("text").alias("text"), F.first("label").alias("label"))
         .orderBy("doc_id")
-        .select(F.coalesce("text", F.lit("")).cast("binary").alias("text"), "label")
-        .toArrow()
     )
-    return fit(rows["text"].to_pylist(), rows["label"].to_numpy())
+
+    @F.arrow_udf("struct<terms: array<int>, counts: array<int>, squeezed: array<double>>")
+    def profile(texts: pa.Array) -> pa.Array:
+        rows = []
+        for text in utf8(texts):
+            counts = term_counts(text)
+            used = np.flatnonzero(counts)
+            rows.append({"terms": used, "counts": counts[used], "squeezed": squeeze(text)})
+        number, share = pa.list_(pa.int32()), pa.list_(pa.float64())
+        return pa.array(rows, pa.struct({"terms": number, "counts": number, "squeezed": share}))
+
+    # The driver gets counts of a fixed number of terms, however long the texts are.
+    rows = texts.select(profile("text").alias("profile"), "label").select("profile.*", "label").toArrow()
+    counts = np.zeros((len(rows), TRIGRAMS + WORDS), np.int32)
+    place = np.repeat(np.arange(len(rows)), [len(t) for t in rows["terms"]])
+    counts[place, rows["terms"].combine_chunks().flatten()] = rows["counts"].combine_chunks().flatten()
+    squeezed = rows["squeezed"].combine_chunks().flatten().to_numpy().reshape(-1, len(SQUEEZE_STEPS))
+    return fit(counts, squeezed, rows["label"].to_numpy())
 
 
 def quality_score(spark: SparkSession, model: QualityModel, text: Column) -> Column:

@@ -4,6 +4,7 @@ Texts, credentials and personal data in this module are made up for the tests.
 """
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -219,6 +220,19 @@ def test_tagger_gradient_and_learning():
         assert gradient[name][place] == pytest.approx((above - below) / (2 * step), abs=1e-6)
 
 
+def test_tags_are_the_best_of_all_sequences():
+    rng = np.random.default_rng(4)
+    codes = rng.integers(0, 5, (6, 20))
+    model = char_tagger.train(codes, rng.integers(0, 3, (6, 20)), 5, 3, units=3, epochs=2)
+    scores, move = model._emissions(codes)[0], model.w["move"]
+    for text, tags in enumerate(model.decode(codes).T):
+        worth = {
+            s: sum(scores[t, text, k] for t, k in enumerate(s)) + sum(move[a, b] for a, b in itertools.pairwise(s))
+            for s in itertools.product(range(3), repeat=6)
+        }
+        assert worth[tuple(tags.tolist())] == pytest.approx(max(worth.values()), abs=1e-5)
+
+
 def test_tagger_finds_what_it_learned_across_windows():
     """The tagger alone finds nearly all numbers and addresses of texts it has not seen."""
     rng = random.Random(3)
@@ -230,7 +244,7 @@ def test_tagger_finds_what_it_learned_across_windows():
         words[rng.randrange(60)] = f"{rng.choice(filler)}.{rng.choice(filler)}@{rng.choice(filler)}.example"
         return " ".join(words)
 
-    model = personal_data.fit_tagger([text() for _ in range(400)])
+    model = personal_data.fit_tagger([w for _ in range(400) for w in personal_data.lessons(text())])
     known = found = 0
     for sample in (text() for _ in range(100)):
         starts = personal_data.window_starts(sample)
@@ -258,7 +272,7 @@ def test_tagger_adds_numbers_that_no_pattern_matches(spark):
                 missed[i] = f"phone:{at}:{at + len(words[20])}"
         rows.append((i, " ".join(words)))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    got = {r["doc_id"]: r for r in personal_data.find_personal_data(docs, sample_documents=250).collect()}
+    got = {r["doc_id"]: r for r in personal_data.find_personal_data(docs).collect()}
     assert not any(got[i]["base"] for i in missed)
     assert sum(got[i]["spans"] == span for i, span in missed.items()) >= 0.7 * len(missed)
     assert not any(r["spans"] for i, r in got.items() if i % 8)
@@ -347,6 +361,20 @@ def test_quality_on_held_out_labels(spark):
     assert sum(bad) <= 0.3 * len(bad)
 
 
+def test_scores_are_votes_of_the_nearest_labelled_texts():
+    """Against a plain sort of all cosines, over texts made up for the test."""
+    rng = random.Random(2)
+    texts = ["".join(rng.choices("ab cd, EF 12.\n", k=rng.randrange(400))).encode() for _ in range(120)] + [b""]
+    labels = np.array([rng.randrange(2) for _ in texts])
+    model = quality_knn.fit(*quality_knn.profiles(texts), labels)
+    asked = [t[::-1] for t in texts[:40]] + [b"", b"a"]
+    vectors = model.layout(*quality_knn.profiles(asked))
+    for score, vector in zip(model.scores(asked), vectors, strict=True):
+        near = sorted(((float(v @ vector), int(y)) for v, y in zip(model.vectors, labels, strict=True)), reverse=True)
+        near = near[: quality_knn.NEIGHBOURS]
+        assert score == pytest.approx(sum(c * y for c, y in near) / sum(c for c, _ in near), abs=1e-4)
+
+
 def test_fingerprints_and_edits(spark, corpus):
     folder, docs = corpus
     got = merkle.edit_likeness(spark, folder).collect()
