@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickrank.llm.texts import WORD, documents
+from clickrank.workspace import cut_lineage
 
 WEIGHTS = (3.0, 1.0, 2.0)
 RAMPS = (0.5, 0.0, -0.5)
@@ -162,7 +163,7 @@ def mixing_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     sized = documents(spark, tables_dir).select("doc_id", "source", word_count(F.col("text")).alias("size"))
     return (
-        mix(sized)
+        mix(cut_lineage(sized))  # the sizes are used several times, the texts only here
         .select("doc_id", "size", "source_size", "target", "taken", F.try_element_at("takes", F.lit(1))["position"].alias("position"))
         .orderBy(F.col("position").asc_nulls_last(), "doc_id")
     )
