@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PAIR_KEY = ["month", "prev", "curr", "type"]
@@ -72,3 +72,14 @@ def restatements(rows: DataFrame) -> DataFrame:
         "latest_n",
         F.col("loads").cast("long").alias("loads"),
     )
+
+
+def count_changes(rows: DataFrame) -> DataFrame:
+    """(month, prev, curr, type, loaded_at, change): how each load moved a pair's current count.
+
+    Up to any time, a pair's changes add up to its count in the table as it was
+    then; a null count counts as 0.
+    """
+    n = F.coalesce("n", F.lit(0))
+    before = F.lag(n, 1, 0).over(Window.partitionBy(*PAIR_KEY).orderBy("loaded_at"))
+    return _max_n_per_load(rows).withColumn("change", n - before).select(*PAIR_KEY, "loaded_at", "change")

@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.functions.columns import make_tag
-from clickrank.operators.aggregate import select_period, tag_clicks
-from clickrank.operators.matching import key_set, semi_join, sum_matching
+from clickrank.operators.aggregate import select_period, sum_by_key, tag_clicks
+from clickrank.operators.matching import anti_join, key_set, semi_join, sum_matching
+from clickrank.operators.spelling import nearest_keys
 from clickrank.plans.followup import MONTH_B, month_totals
 from clickrank.plans.sql import COUNTED_SQL, TAG_SQL, month_sql
 from clickrank.sources.tables import clickstream, key_lists
 from clickrank.sources.text import parse_ranking_lines
+from clickrank.workspace import cut_lineage
 
 WATCH_LIST = "editors-watch-000"
 
@@ -146,3 +148,20 @@ SELECT tag, prev, n FROM (SELECT {TAG_SQL} AS tag, prev, n FROM clickstream
                           WHERE month = {month_sql(MONTH_B)})
 WHERE tag IN (SELECT tag FROM keys)
 """
+
+
+def suggest_key_list_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every listed key that was never clicked, the nearest tag that was.
+
+    Columns: list_name, lost_key, suggestion, distance, total (the suggestion's
+    clicks over all months). Tags up to two single-character edits away count as
+    near; case, spaces and accents are differences. Without one, the last three
+    are null, so an editor sees every lost key.
+    """
+    totals = cut_lineage(sum_by_key(tag_clicks(clickstream(spark, tables_dir))))
+    entries = key_list_entries(key_lists(spark, tables_dir)).select("list_name", "tag").distinct()
+    lost = cut_lineage(anti_join(entries, totals))
+    fixes = nearest_keys(lost, totals)
+    return lost.withColumnRenamed("tag", "lost_key").join(fixes, "lost_key", "left").select(
+        "list_name", "lost_key", "suggestion", "distance", "total"
+    )

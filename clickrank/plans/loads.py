@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.functions.columns import LINK_TYPES, trim_edges
+from clickrank.functions.columns import LINK_TYPES, make_tag, trim_edges
 from clickrank.operators.aggregate import monthly_tag_totals
-from clickrank.operators.loads import PAIR_KEY, latest_per_key, repeated_rows, restatements
+from clickrank.operators.asof import totals_as_of
+from clickrank.operators.loads import PAIR_KEY, count_changes, latest_per_key, repeated_rows, restatements
+from clickrank.operators.sessions import distinct_events
 from clickrank.plans.sql import TAG_SQL, trim_sql
-from clickrank.sources.tables import clickstream
+from clickrank.sources.tables import click_feed, clickstream
 from clickrank.streaming.loads import MonthlyTable
 from clickrank.workspace import scratch_path
 
@@ -165,3 +167,50 @@ SELECT month, "check", CAST(coalesce(rows, 0) AS BIGINT) AS rows FROM (
                  zero_or_negative_n, repeated_row, restated_key
   INTO NAME "check" VALUE rows)
 """
+
+
+def clicks_known_at_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feed event with its tag's latest monthly total as it was known when the click happened.
+
+    A model trained on these totals sees nothing that was loaded after the click.
+    Columns: event_id, tag, known_month (the latest month with any row loaded by
+    then), known_total (0 if the tag had no clicks in it).
+    """
+    clicks = clickstream(spark, tables_dir)
+    # One row for each calendar month of the history.
+    first_loads = clicks.groupBy("month").agg(F.min("loaded_at").alias("first")).where(F.col("first").isNotNull()).collect()
+    kind = "array<struct<month: date, first: timestamp>>"
+    months = F.array(*[F.struct(F.lit(r["month"]).alias("month"), F.lit(r["first"]).alias("first")) for r in first_loads])
+    known = F.filter(months.cast(kind), lambda m: m["first"] <= F.col("event_time"))
+    events = distinct_events(click_feed(spark, tables_dir)).select(
+        "event_id",
+        F.col("event_time").alias("at"),
+        make_tag("curr", "type").alias("tag"),
+        F.array_max(F.transform(known, lambda m: m["month"])).alias("month"),
+    )
+    changes = (
+        count_changes(clicks)
+        .select("month", make_tag("curr", "type").alias("tag"), F.col("loaded_at").alias("at"), F.col("change").alias("amount"))
+        .where(F.col("tag").isNotNull())
+    )
+    answerable = F.col("tag").isNotNull() & F.col("month").isNotNull()
+    totals = totals_as_of(events.where(answerable), changes, ["month", "tag"])
+    unknown = events.where(~answerable).withColumn("total", F.lit(None).cast("long"))
+    return totals.unionByName(unknown).select(
+        "event_id", "tag", F.col("month").alias("known_month"), F.col("total").alias("known_total")
+    )
+
+
+CLICKS_KNOWN_AT_EVENT_TIME_SQL = f"""
+WITH ev AS (SELECT DISTINCT event_id, event_time, {TAG_SQL} AS tag FROM click_feed),
+firsts AS (SELECT month, min(loaded_at) AS first FROM clickstream GROUP BY month),
+e AS (SELECT ev.*, (SELECT max(month) FROM firsts WHERE first <= event_time) AS month FROM ev),
+rows AS (SELECT month, prev, curr, type, n, loaded_at, {TAG_SQL} AS tag FROM clickstream),
+known AS (SELECT event_id, n, row_number() OVER (
+    PARTITION BY event_id, prev, curr, type ORDER BY loaded_at DESC, n DESC NULLS LAST) AS r
+  FROM e JOIN rows ON rows.month = e.month AND rows.tag = e.tag AND loaded_at <= event_time),
+sums AS (SELECT event_id, sum(n) AS total FROM known WHERE r = 1 GROUP BY event_id)
+SELECT e.event_id, tag, month AS known_month,
+  CASE WHEN tag IS NOT NULL AND month IS NOT NULL THEN CAST(coalesce(total, 0) AS BIGINT) END AS known_total
+FROM e LEFT JOIN sums ON sums.event_id = e.event_id
+"""
