@@ -5,8 +5,8 @@
   aggregation. Each task's undercount is bounded by its mass over
   `counters + 1`; adding the summed bound back gives an estimate that is never
   below the truth and at most `total / (counters + 1)` above it.
-* Distinct counts: DataSketches HLL (`hll_sketch_agg`), exact for small
-  groups (the sketch keeps an exact coupon list until it grows).
+* Distinct counts: DataSketches Theta (`theta_sketch_agg`), exact as long as a
+  group's distinct values all fit its sketch.
 * Quantiles: `percentile_approx` (Greenwald-Khanna summaries, partial
   aggregation before the shuffle).
 """
@@ -83,9 +83,9 @@ def heavy_keys(
 def approx_distinct(
     df: DataFrame, group: Sequence[str], value: str, out: str, lg_k: int = 12
 ) -> DataFrame:
-    """Approximate distinct count of `value` per group (HLL, ~1.6% error at lg_k=12)."""
+    """Approximate distinct count of `value` per group: exact below 2^lg_k, ~1.6% error beyond at lg_k=12."""
     return df.groupBy(*group).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value), lg_k)).alias(out)
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.col(value), lg_k)).alias(out)
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickrank.operators.ranking import order_by_total, top_k_per_group
+from clickrank.operators.silence import silences
 from clickrank.operators.sessions import co_read_pages, distinct_events, step_counts, visit_ends, visits
 from clickrank.plans.followup import MONTH_A, K, top_tags
 from clickrank.plans.keylists import watch_keys
@@ -91,6 +92,34 @@ SELECT window_start, rank, tag, clicks FROM (
 """
 
 
+def quiet_page_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Busy pages that stopped getting clicks, as a broken link or page would cause.
+
+    Columns: page, last_click, clicks (in the hour up to last_click, at least 5). An
+    alert stands once the feed has gone two hours past the last click without another.
+    The stream keeps when each page was clicked; the alerts are read from that, so
+    they are right after every batch, and a late click withdraws or moves one.
+    """
+    base = scratch_path(spark, "feed-quiet")
+    table = AdditiveTable(f"{base}/clicks", ["page", "event_time"])
+    live.page_click_times(_stream(spark, tables_dir), table, f"{base}/checkpoint")
+    clicks = table.current(spark)
+    return silences(clicks, clicks.agg(F.max("event_time")).first()[0])
+
+
+QUIET_PAGE_ALERTS_SQL = f"""
+WITH {_FEED_SQL},
+p AS (SELECT {_TRIM.format('curr')} AS page, event_time AS t FROM ev WHERE curr IS NOT NULL),
+c AS (SELECT page, t, count(*) OVER (PARTITION BY page ORDER BY t
+        RANGE BETWEEN INTERVAL 3599999999 MICROSECONDS PRECEDING AND CURRENT ROW) AS clicks,
+      min(t) OVER (PARTITION BY page ORDER BY t
+        RANGE BETWEEN INTERVAL 1 MICROSECOND FOLLOWING AND INTERVAL 2 HOURS FOLLOWING) AS next
+      FROM p)
+SELECT DISTINCT page, t AS last_click, clicks FROM c
+WHERE clicks >= 5 AND next IS NULL AND t + INTERVAL 2 HOURS <= (SELECT max(event_time) FROM ev)
+"""
+
+
 def stream_trending_pages(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Per hour of the feed, the ten pages whose clicks rise most above their previous day.
 

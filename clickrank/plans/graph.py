@@ -8,7 +8,9 @@ an edge prev -> curr weighted by the month's summed clicks. See
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickrank.operators.density import core_numbers, triangles
 from clickrank.operators.graph import (
     communities,
     connected_components,
@@ -20,6 +22,7 @@ from clickrank.operators.graph import (
 )
 from clickrank.plans.followup import MONTH_B
 from clickrank.sources.tables import clickstream
+from clickrank.workspace import cut_lineage
 
 FRONT_PAGE = "Front_Page"
 
@@ -60,6 +63,22 @@ def two_hop_paths(spark: SparkSession, tables_dir: str, month=MONTH_B, k: int =
     return strongest_two_hop_paths(_edges(spark, tables_dir, month), k)
 
 
+def link_core_numbers(spark: SparkSession, tables_dir: str, month=MONTH_B) -> DataFrame:
+    """How deep each page sits in the densely linked core: page, neighbours, core."""
+    found = core_numbers(cut_lineage(_edges(spark, tables_dir, month)))
+    return found.select("page", "neighbours", F.col("core").cast("int").alias("core"))
+
+
+def link_triangles(spark: SparkSession, tables_dir: str, month=MONTH_B) -> DataFrame:
+    """How often a page's neighbours link to each other: page, neighbours, triangles, clustering.
+
+    clustering is the share of all pairs of neighbours; null for pages with fewer than two.
+    """
+    found = triangles(cut_lineage(_edges(spark, tables_dir, month)))
+    n = F.col("neighbours")
+    return found.withColumn("clustering", F.when(n > 1, F.col("triangles") / (n * (n - 1) / 2)))
+
+
 EDGES_SQL = """edges AS (
   SELECT regexp_replace(prev, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS src,
          regexp_replace(curr, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS dst,
@@ -100,3 +119,15 @@ walk(page, root) AS (
 comp AS (SELECT page, min(root) AS component FROM walk GROUP BY page)
 SELECT page, component, count(*) OVER (PARTITION BY component) AS size FROM comp
 """
+
+LINK_TRIANGLES_SQL = f"""
+WITH {EDGES_SQL},
+und AS (SELECT src AS u, dst AS v FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+nodes AS (SELECT src AS page FROM edges UNION SELECT dst FROM edges),
+deg AS (SELECT u, count(*) AS neighbours FROM und GROUP BY u),
+tri AS (SELECT a.u, count(*) AS triangles FROM und a JOIN und b ON b.u = a.u AND a.v < b.v
+        JOIN und c ON c.u = a.v AND c.v = b.v GROUP BY a.u)
+SELECT page, coalesce(neighbours, 0) AS neighbours, coalesce(triangles, 0) AS triangles,
+  CASE WHEN neighbours > 1 THEN coalesce(triangles, 0) / (neighbours * (neighbours - 1) / 2) END AS clustering
+FROM nodes LEFT JOIN deg ON deg.u = page LEFT JOIN tri ON tri.u = page
+"""

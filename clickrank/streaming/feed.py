@@ -1,7 +1,8 @@
 """Structured Streaming jobs over the click feed.
 
-The feed arrives in ingest_time order; a replayed event is an identical copy
-of the original (same event_id, same ingest_time). Every job first drops
+The feed arrives roughly in ingest_time order (INGEST_DELAY says how roughly); a
+replayed event is an identical copy of the original (same event_id, same
+ingest_time). Every job first drops
 replays with `dropDuplicatesWithinWatermark` keyed by event_id, under a
 watermark on ingest_time, so the de-duplication state only keeps the recent
 past while events that are late in *event* time (hours or days) are still
@@ -23,7 +24,7 @@ from clickrank.functions.columns import make_tag, trim_edges
 from clickrank.sources.sinks import one_field
 from clickrank.streaming.sinks import AdditiveTable, VersionedTable, run_to_end, start_with_state_partitions
 
-INGEST_DELAY = "10 minutes"
+INGEST_DELAY = "1 day"  # how far the feed may be out of order; event ids are remembered as long
 EVENT_DELAY = "1 hour"
 DAY_FILES = 8
 
@@ -51,9 +52,9 @@ def deduplicated(feed: DataFrame, time_col: str = "ingest_time", delay: str = IN
     """Each event_id once, its state kept until the watermark on `time_col` passes.
 
     A replay is an identical copy, so it carries the same ingest and event
-    times as the original. The feed is in order of ingest time; an event whose
-    ingest time is over `delay` behind that of an earlier batch breaks that order
-    and is taken for a replay. How late an event is in event time does not matter.
+    times as the original. An event whose ingest time is over `delay` behind that of
+    an earlier batch is taken for a replay, so `delay` has to cover how far files
+    of the feed come out of order. How late an event is in event time does not matter.
     Jobs that aggregate by event time pass their own event-time watermark here (a
     query has one watermark per stream).
     """
@@ -215,6 +216,16 @@ def daily_pair_counts(
     run_to_end(_start(rows.writeStream.foreachBatch(write), checkpoint))
 
 
+def page_click_times(feed: DataFrame, table: AdditiveTable, checkpoint: str) -> None:
+    """Clicks per (page, event_time), counting events however late; page is null for events without one."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(batch.groupBy("page", "event_time").agg(F.count(F.lit(1)).alias("n")), batch_id)
+
+    events = deduplicated(feed).select(trim_edges("curr").alias("page"), "event_time")
+    run_to_end(_start(events.writeStream.foreachBatch(write), checkpoint))
+
+
 def land_events(feed: DataFrame, out: str, checkpoint: str) -> None:
     """Append distinct events to a table partitioned by event day (for sessions)."""
     ev = deduplicated(feed).withColumn("event_day", utc_day("event_time"))
