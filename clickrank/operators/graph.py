@@ -441,3 +441,35 @@ def strongest_two_hop_paths(edges: DataFrame, k: int = 1000) -> DataFrame:
         paths = _paths_at_least(edges, t + 1).unionByName(_smallest_tied_paths(edges, t, k - stronger))
     best = top_k(paths, k, order)
     return best.select("rank", "page_a", "page_b", "page_c", F.col("strength").cast("long"))
+
+
+def likeliest_paths(edges: DataFrame, source: str) -> DataFrame:
+    """(page, probability, path): the most probable way from `source` to every page it reaches.
+
+    At each page a reader takes an edge with a chance in proportion to its weight;
+    self-links and edges without clicks are left out. Every round follows the
+    edges of those pages only whose probability rose in the round before, and ends
+    when none rises. No way passes a page twice, as a detour never raises a probability.
+    """
+    kept = edges.where((F.col("weight") > 0) & (F.col("src") != F.col("dst")))
+    totals = kept.groupBy("src").agg(F.sum("weight").alias("all"))
+    moves = cut_lineage(kept.join(totals, "src").select("src", "dst", (F.col("weight") / F.col("all")).alias("chance")))
+    start = moves.where(F.col("src") == source).limit(1)
+    best = cut_lineage(
+        start.select(F.col("src").alias("page"), F.lit(1.0).alias("probability"), F.array("src").alias("path"))
+    )
+    risen = best
+    while not risen.isEmpty():
+        further = (
+            risen.join(moves, F.col("page") == F.col("src"))
+            .groupBy("dst")
+            .agg(F.max(F.struct((F.col("probability") * F.col("chance")).alias("new"), "src", "path")).alias("way"))
+            .select(F.col("dst").alias("page"), F.col("way.new").alias("new"), F.col("way.path").alias("before"))
+        )
+        known = best.select("page", F.col("probability").alias("old"))
+        better = further.join(known, "page", "left").where(F.col("old").isNull() | (F.col("new") > F.col("old")))
+        risen = cut_lineage(
+            better.select("page", F.col("new").alias("probability"), F.concat("before", F.array("page")).alias("path"))
+        )
+        best = cut_lineage(best.join(risen.select("page"), "page", "left_anti").unionByName(risen))
+    return best

@@ -16,6 +16,7 @@ from clickrank.operators.graph import (
     connected_components,
     hits,
     hops_from,
+    likeliest_paths,
     link_edges,
     pagerank,
     strongest_two_hop_paths,
@@ -53,6 +54,13 @@ def hops_from_front_page(
     return hops_from(_edges(spark, tables_dir, month), source)
 
 
+def likeliest_path_from_front_page(
+    spark: SparkSession, tables_dir: str, month=MONTH_B, source: str = FRONT_PAGE
+) -> DataFrame:
+    """The most probable way by links from the front page to every page it reaches: page, probability, path."""
+    return likeliest_paths(_edges(spark, tables_dir, month), source)
+
+
 def link_communities(spark: SparkSession, tables_dir: str, month=MONTH_B) -> DataFrame:
     """Communities of densely linked pages by modularity: page, community, size."""
     return communities(_edges(spark, tables_dir, month))

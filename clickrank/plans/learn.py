@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.columns import trim_edges
 from clickrank.operators.aggregate import monthly_tag_totals
+from clickrank.operators.levels import level_changes
+from clickrank.operators.loads import latest_per_key
 from clickrank.operators.ranking import global_rank
 from clickrank.operators.sessions import distinct_events, step_counts
 from clickrank.plans.followup import MONTH_A, MONTH_B
@@ -263,3 +265,23 @@ def referrer_type_clusters(
         *SOURCE_KINDS,
     )
 
+
+
+def traffic_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which a tag's clicks moved to a new level and stayed there.
+
+    Columns: tag, month (the first on the new level), level_before, level_after. Only the
+    latest load of each pair counts; a month without clicks is 0.
+    """
+    clicks = clickstream(spark, tables_dir)
+    first, last = clicks.agg(F.min("month"), F.max("month")).first()
+    totals = monthly_tag_totals(latest_per_key(clicks))
+    history = totals.groupBy("tag").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", F.greatest("total", F.lit(0))))).alias("by_month")
+    )
+    months = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))
+    series = F.transform(months, lambda m: F.coalesce(F.try_element_at("by_month", m), F.lit(0)))
+    changes = history.select("tag", F.explode(level_changes(series)).alias("change"))
+    return changes.select(
+        "tag", F.get(months, F.col("change.place")).alias("month"), "change.level_before", "change.level_after"
+    )

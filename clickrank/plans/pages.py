@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.functions.columns import trim_edges
-from clickrank.operators.aggregate import select_period
+from clickrank.operators.aggregate import page_clicks, select_period
 from clickrank.operators.graph import link_edges
 from clickrank.operators.ranking import order_by_total, top_k_per_group
 from clickrank.operators.sketches import approx_distinct
@@ -262,3 +262,33 @@ SELECT a.src AS page_a, a.dst AS page_b, a.weight AS ab, b.weight AS ba
 FROM edges a JOIN edges b ON a.src = b.dst AND a.dst = b.src
 WHERE a.src < a.dst
 """
+
+
+def search_box_suggestions(
+    spark: SparkSession, tables_dir: str, month=MONTH_B, k: int = 10, longest: int = 20
+) -> DataFrame:
+    """For everything a reader may begin to type, the ten most clicked titles that start so.
+
+    Columns: prefix (1 to `longest` characters), rank, title, total. Typed text is
+    compared in lower case and with spaces for underscores.
+    """
+    rows = select_period(clickstream(spark, tables_dir), "month", month)
+    totals = page_clicks(rows).groupBy(F.col("page").alias("title")).agg(F.sum("n").cast("long").alias("total"))
+    # Letter by letter, as whole words have lower-case forms of their own in some scripts.
+    letters = F.split(F.translate(F.substring("title", 1, longest), "_", " "), "")
+    typed = F.array_join(F.transform(letters, lambda c: F.substring(F.lower(c), 1, 1)), "")
+    size = F.length("typed")
+    prefixes = F.when(size > 0, F.transform(F.sequence(F.lit(1), size), lambda n: F.substring("typed", F.lit(1), n)))
+    each = totals.withColumn("typed", typed).select("title", "total", F.explode(prefixes).alias("prefix"))
+    ranked = top_k_per_group(each, ["prefix"], order_by_total("total", "title"), k, salt_on=["title"])
+    return ranked.select("prefix", "rank", "title", "total")
+
+
+SEARCH_BOX_SUGGESTIONS_SQL = f"""
+WITH t AS (SELECT {trim_sql('curr')} AS title, CAST(sum(n) AS BIGINT) AS total FROM clickstream
+           WHERE month = {month_sql(MONTH_B)} AND curr IS NOT NULL AND n IS NOT NULL GROUP BY title),
+p AS (SELECT lower(replace(title, '_', ' ')) AS typed, title, total FROM t),
+e AS (SELECT left(typed, CAST(i AS BIGINT)) AS prefix, title, total FROM p, range(1, 21) r(i) WHERE i <= length(typed))
+SELECT prefix, CAST(row_number() OVER (PARTITION BY prefix ORDER BY total DESC, title) AS INTEGER) AS rank, title, total
+FROM e QUALIFY rank <= 10
+"""

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
-from clickrank.operators.graph import communities, link_edges
+from clickrank.operators.graph import communities, likeliest_paths, link_edges
 from clickrank.plans import graph
 from clickrank.sources.tables import clickstream
 
@@ -88,3 +89,26 @@ def test_communities_are_denser_than_chance(spark):
     share = both.sum(1)
     parts = [labels == x for x in set(labels)]
     assert sum(both[np.ix_(p, p)].sum() - share[p].sum() ** 2 for p in parts) > 0.6
+
+
+def test_likeliest_paths(spark):
+    folder = tables_dir("sf0.001")
+    nodes, ix, w = _dense(spark, folder)
+    np.fill_diagonal(w, 0)
+    chance = np.divide(w, w.sum(1, keepdims=True), out=np.zeros_like(w), where=w > 0)
+    best = np.zeros(len(nodes))
+    best[ix["Front_Page"]] = 1
+    for _ in nodes:
+        best = np.maximum(best, (best[:, None] * chance).max(axis=0))
+    got = {r.page: r for r in graph.likeliest_path_from_front_page(spark, folder).collect()}
+    assert got.keys() == {p for p in nodes if best[ix[p]] > 0}
+    for page, row in got.items():
+        steps = [chance[ix[a], ix[b]] for a, b in zip(row.path, row.path[1:])]
+        assert (row.path[0], row.path[-1], len(set(row.path))) == ("Front_Page", page, len(row.path))
+        assert row.probability == pytest.approx(best[ix[page]]) == pytest.approx(np.prod(steps))
+
+
+def test_no_paths_from_a_page_without_links(spark):
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "b", 4), ("b", "c", 0)], "src string, dst string, weight long")
+    assert likeliest_paths(edges, "b").collect() == []
+    assert sorted(r.page for r in likeliest_paths(edges, "a").collect()) == ["a", "b"]
