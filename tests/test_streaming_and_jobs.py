@@ -171,3 +171,22 @@ def test_stream_start_keeps_the_session_shuffle_setting(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert spark.read.parquet(f"{base}/out").count() == 200
+
+
+def test_an_event_behind_the_feed_is_kept_and_its_replay_is_not(spark, tmp_path):
+    """Files out of order by half an hour; each file is a batch of its own."""
+    at = lambda minutes: datetime(2031, 4, 21, 12) + timedelta(minutes=minutes)
+    files = [[(1, at(0)), (2, at(60))], [(3, at(90)), (1, at(0))], [(4, at(60)), (4, at(60))], [(5, at(95)), (2, at(60))]]
+    for i, rows in enumerate(files):
+        table = spark.createDataFrame([(e, t, t, 1, "p", "q", "link") for e, t in rows], FEED_COLUMNS).coalesce(1)
+        table.write.parquet(f"{tmp_path}/parts/{i}")
+        (part,) = (tmp_path / "parts" / str(i)).glob("*.parquet")
+        (tmp_path / "feed").mkdir(exist_ok=True)
+        part.rename(tmp_path / "feed" / f"click_feed-{i}.parquet")
+    for _ in range(2):  # a second run starts from the checkpoint and adds nothing
+        live.dedupe_feed(live.feed_stream(spark, f"{tmp_path}/feed"), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        got = [r.event_id for r in spark.read.parquet(f"{tmp_path}/out").select("event_id").collect()]
+        assert sorted(got) == [1, 2, 3, 4, 5]
+
+
+FEED_COLUMNS = "event_id long, event_time timestamp, ingest_time timestamp, session_id long, prev string, curr string, type string"
