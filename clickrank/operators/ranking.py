@@ -1,6 +1,6 @@
 """Orderings, top-k selections and ranks.
 
-Three shapes of ranking, each planned so no task ever holds an unbounded
+Four shapes of ranking, each planned so no task ever holds an unbounded
 group:
 
 * `top_k` -- one global top k. Planned as `TakeOrderedAndProject`: every
@@ -8,6 +8,8 @@ group:
 * `top_k_per_group` -- top k inside each group. A hot group is first split
   into salted sub-groups that each keep k rows; the final ranking of a group
   then sees at most `salt_buckets * k` candidates.
+* `ranks_of` -- the positions of a few chosen rows among all, by counting
+  the rows ahead of each; nothing is sorted.
 * `global_rank` -- the 1-based position of every row in a total order (per
   group if asked), computed like a distributed zip-with-index: a range
   exchange sorts the rows into ordered partitions, a tiny table of
@@ -146,6 +148,40 @@ def global_rank(
     return out.drop("_mid", "_part", "_first", "_offset")
 
 
+def ranks_of(
+    totals: DataFrame, chosen: DataFrame, max_chosen: int, total: str = "total", key: str = "tag"
+) -> DataFrame:
+    """(key, total, rank) of the `chosen` rows of `totals`: their place by total descending, then key.
+
+    `max_chosen` is a proven upper bound on the rows of `chosen`, which every task
+    gets as one sorted list. A row looks up by halving how many chosen rows are
+    ahead of it, and rows are counted by that number before the shuffle. The last
+    row of each count is the chosen row itself, and the counts up to it add up to
+    its rank. No chosen rows give no rows.
+    """
+    place = F.struct(F.bitwise_not(total).alias("_down"), F.col(key).alias("_key"))
+    listed = chosen.agg(F.array_sort(F.collect_list(place)).alias("_listed"))
+    strides = F.array(*[F.lit(1 << i) for i in reversed(range(max_chosen.bit_length()))])
+    ahead = F.aggregate(
+        strides,
+        F.lit(0),
+        lambda at, stride: F.when(F.get("_listed", at + stride - 1) < F.col("_place"), at + stride).otherwise(at),
+    )
+    counts = (
+        totals.select(place.alias("_place"), listed.scalar().alias("_listed"))
+        .select("_place", ahead.alias("_ahead"), F.size("_listed").alias("_size"))
+        .where(F.col("_ahead") < F.col("_size"))
+        .groupBy("_ahead")
+        .agg(F.count(F.lit(1)).alias("_n"), F.max("_place").alias("_last"))
+    )
+    # At most `max_chosen` rows reach this single-partition window.
+    return counts.select(
+        F.col("_last._key").alias(key),
+        F.bitwise_not("_last._down").alias(total),
+        F.sum("_n").over(Window.orderBy("_ahead")).alias("rank"),
+    )
+
+
 def bucket_by_total(df: DataFrame, buckets: int, total: str = "total") -> DataFrame:
     """Add `bucket = total mod buckets` (0..buckets-1, also for negative totals).
 
@@ -155,16 +191,6 @@ def bucket_by_total(df: DataFrame, buckets: int, total: str = "total") -> DataFr
     return df.withColumn("bucket", F.pmod(F.col(total), F.lit(buckets)).cast("int"))
 
 
-def sort_within_buckets(
-    df: DataFrame, buckets: int, total: str = "total", key: str = "tag"
-) -> DataFrame:
-    """Sharded descending layout: one partition per bucket, each sorted."""
-    b = bucket_by_total(df, buckets, total)
-    return b.repartition(buckets, "bucket").sortWithinPartitions(
-        "bucket", *order_by_total(total, key)
-    )
-
-
 def first_rows_of_buckets(
     df: DataFrame, buckets: int, k: int, total: str = "total", key: str = "tag"
 ) -> DataFrame:

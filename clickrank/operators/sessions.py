@@ -23,6 +23,7 @@ from clickrank.functions.columns import trim_edges
 
 GAP_SECONDS = 30 * 60
 BUCKET_SECONDS = 60 * 60
+LONG_SESSION = 500
 
 
 def distinct_events(feed: DataFrame) -> DataFrame:
@@ -150,6 +151,22 @@ def visit_ends(events: DataFrame, gap_seconds: int = GAP_SECONDS, bucket_seconds
     )
 
 
+def each_page(sessions: DataFrame, pages: str, block: int = LONG_SESSION) -> DataFrame:
+    """(place, page, `pages`) for every page of every session, place counted from 0.
+
+    What is then formed from a page and the rest of its session grows with the
+    square of the session. Sessions of over `block` pages are therefore cut into
+    blocks of pages that are dealt out over all tasks.
+    """
+    size = F.size(pages)
+    tasks = int(sessions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = F.explode(F.sequence(F.lit(0), size - 1, F.lit(block)))
+    blocks = sessions.where(size > block).select(pages, first.alias("_first")).repartition(tasks)
+    of_long = blocks.select(pages, "_first", F.posexplode(F.slice(pages, F.col("_first") + 1, block)).alias("_at", "page"))
+    of_short = sessions.where(size <= block).select(F.posexplode(pages).alias("place", "page"), pages)
+    return of_short.unionByName(of_long.select((F.col("_first") + F.col("_at")).alias("place"), "page", pages))
+
+
 def co_read_pages(trails: DataFrame) -> DataFrame:
     """(page, related, together, score) for every two pages read in one session, both ways round.
 
@@ -163,7 +180,7 @@ def co_read_pages(trails: DataFrame) -> DataFrame:
     sizes = sets.select(F.explode("pages").alias("page")).groupBy("page").agg(F.count(F.lit(1)).alias("sessions"))
     later = F.slice("pages", F.col("place") + 2, F.size("pages"))
     pairs = (
-        sets.select(F.posexplode("pages").alias("place", "page"), "pages")
+        each_page(sets, "pages")
         .select("page", F.explode(later).alias("related"))
         .groupBy("page", "related")
         .agg(F.count(F.lit(1)).alias("together"))
@@ -175,3 +192,29 @@ def co_read_pages(trails: DataFrame) -> DataFrame:
     )
     ways = F.array(F.struct("page", "related"), F.struct(F.col("related").alias("page"), F.col("page").alias("related")))
     return scored.select(F.explode(ways).alias("_p"), "together", "score").select("_p.*", "together", "score")
+
+
+def read_later(sessions: DataFrame) -> DataFrame:
+    """(from_page, to_page, sessions, share) for every two pages of which one is read after the other.
+
+    `sessions` has one row per session with its `titles` in order, without nulls.
+    A session counts once per pair and direction, whatever is read in between;
+    share = sessions over all sessions that hold from_page.
+    """
+    rest = F.slice("titles", F.col("place") + 2, F.size("titles"))
+    # Whatever follows a later reading of a page also follows its first one.
+    first = each_page(sessions, "titles").where(F.array_position("titles", F.col("page")) == F.col("place") + 1)
+    follows = F.explode(F.array_except(rest, F.array("page")))
+    pairs = (
+        first.select(F.col("page").alias("from_page"), follows.alias("to_page"))
+        .groupBy("from_page", "to_page")
+        .agg(F.count(F.lit(1)).alias("sessions"))
+    )
+    holding = (
+        sessions.select(F.explode(F.array_distinct("titles")).alias("from_page"))
+        .groupBy("from_page")
+        .agg(F.count(F.lit(1)).alias("_holding"))
+    )
+    return pairs.join(holding, "from_page").select(
+        "from_page", "to_page", "sessions", (F.col("sessions") / F.col("_holding")).alias("share")
+    )

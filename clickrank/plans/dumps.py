@@ -11,6 +11,8 @@ their reason (blank, short, bad_count).
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from clickrank.operators.matching import sum_matching
 from clickrank.sources.sinks import write_ranking
 from clickrank.sources.tables import dump_lines
 from clickrank.sources.text import ACCEPTED, parse_click_lines
-from clickrank.workspace import cut_lineage, publish_atomically, scratch_path
+from clickrank.workspace import publish_atomically, scratch_path, stored
 
 LINE_KEY = ["source_file", "line_no"]
 
@@ -54,17 +56,22 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     )
 
 
+def split_once(lines: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The parsed lines, stored until all outputs are written; only rejected ones keep their text."""
+    text = F.when(F.col("status") != ACCEPTED, F.col("line"))
+    return stored(parsed_lines(lines).withColumn("line", text))
+
+
 def ingest_lines_to(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Write the typed click table and the quarantine of rejected lines.
 
-    The parse is materialised once (shared checkpoint folder), then split
-    into the two outputs. Each output appears only when complete (written to
+    Lines are parsed once and split into the two outputs. Each output appears only when complete (written to
     a staging folder, then renamed); an existing folder is refused.
     """
-    parsed = cut_lineage(parsed_lines(lines))
     spark = lines.sparkSession
-    publish_atomically(spark, table_path, lambda staging: accepted(parsed).write.parquet(staging))
-    publish_atomically(spark, quarantine_path, lambda staging: quarantined(parsed).write.parquet(staging))
+    with split_once(lines) as parsed:
+        publish_atomically(spark, table_path, lambda staging: accepted(parsed).write.parquet(staging))
+        publish_atomically(spark, quarantine_path, lambda staging: quarantined(parsed).write.parquet(staging))
 
 
 def ingest_dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,15 +144,15 @@ def followup_from_dump_lines(
     picked = lines.where(
         F.col("source_file").contains(month_a) | F.col("source_file").contains(month_b)
     )
-    parsed = cut_lineage(parsed_lines(picked))
     spark = lines.sparkSession
-    publish_atomically(spark, quarantine_path, lambda staging: quarantined(parsed).write.parquet(staging))
-    good = accepted(parsed)
-    a = _tags_of(good.where(F.col("source_file").contains(month_a)))
-    b = _tags_of(good.where(F.col("source_file").contains(month_b)))
-    keys = top_k(sum_by_key(a), k, order_by_total(), rank=None).select("tag")
-    result = sum_matching(b, keys, max_keys=k)
-    publish_atomically(spark, result_path, lambda staging: write_ranking(result, staging, single_file=True))
+    with split_once(picked) as parsed:
+        publish_atomically(spark, quarantine_path, lambda staging: quarantined(parsed).write.parquet(staging))
+        good = accepted(parsed)
+        a = _tags_of(good.where(F.col("source_file").contains(month_a)))
+        b = _tags_of(good.where(F.col("source_file").contains(month_b)))
+        keys = top_k(sum_by_key(a), k, order_by_total(), rank=None).select("tag")
+        result = sum_matching(b, keys, max_keys=k)
+        publish_atomically(spark, result_path, lambda staging: write_ranking(result, staging, single_file=True))
 
 
 def top_k_followup_from_dumps(

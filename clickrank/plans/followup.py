@@ -31,6 +31,7 @@ from clickrank.operators.ranking import (
     first_rows_of_buckets,
     global_rank,
     order_by_total,
+    ranks_of,
     top_k,
     top_k_per_group,
 )
@@ -174,20 +175,18 @@ def rank_movers(
     tag has no counted row that month); change = rank_a - rank_b.
     """
     clicks = clickstream(spark, tables_dir)
-    order = order_by_total()
-    ra = global_rank(month_totals(clicks, month_a), order).select(
-        "tag", F.col("rank").alias("rank_a"), F.col("total").alias("total_a")
-    )
-    rb = global_rank(month_totals(clicks, month_b), order).select(
-        "tag", F.col("rank").alias("rank_b"), F.col("total").alias("total_b")
-    )
+    totals_a, totals_b = month_totals(clicks, month_a), month_totals(clicks, month_b)
     tops = (
-        ra.where(F.col("rank_a") <= k).select("tag")
-        .unionByName(rb.where(F.col("rank_b") <= k).select("tag"))
+        top_k(totals_a, k, order_by_total(), rank=None).select("tag")
+        .unionByName(top_k(totals_b, k, order_by_total(), rank=None).select("tag"))
         .distinct()
     )
-    a = semi_join(ra, tops, max_keys=2 * k)
-    b = semi_join(rb, tops, max_keys=2 * k)
+
+    def ranked(totals: DataFrame, rank: str, total: str) -> DataFrame:
+        found = ranks_of(totals, semi_join(totals, tops, max_keys=2 * k), max_chosen=2 * k)
+        return found.select("tag", F.col("rank").alias(rank), F.col("total").alias(total))
+
+    a, b = ranked(totals_a, "rank_a", "total_a"), ranked(totals_b, "rank_b", "total_b")
     out = tops.join(a, "tag", "left").join(b, "tag", "left")
     return out.select(
         "tag",
@@ -393,7 +392,7 @@ def as_run_gap(
     )
     as_run = first_rows_of_buckets(totals, buckets, k).select("tag", F.lit(True).alias("in_as_run"))
     either = intended.join(as_run, "tag", "full")
-    ranked = semi_join(global_rank(totals, order_by_total()), either, max_keys=2 * k)
+    ranked = ranks_of(totals, semi_join(totals, either, max_keys=2 * k), max_chosen=2 * k)
     return either.join(ranked, "tag", "inner").select(
         "tag",
         "total",

@@ -17,8 +17,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.plans.dumps import accepted, parsed_lines, quarantined
-from clickrank.workspace import cut_lineage, path_exists
+from clickrank.plans.dumps import accepted, quarantined, split_once
+from clickrank.workspace import path_exists
 
 TARGET_COLUMNS = ["source_file", "line_no", "month", "prev", "curr", "type", "n"]
 
@@ -42,14 +42,14 @@ def pending_files(spark: SparkSession, lines: DataFrame, ledger: str) -> list[st
 def write_files(lines: DataFrame, files: list[str], target: str, quarantine: str) -> None:
     """Parse the given files and overwrite exactly their partitions in both outputs."""
     picked = lines.where(F.col("source_file").isin(files))
-    parsed = cut_lineage(parsed_lines(picked))
-    for df, path in ((accepted(parsed), target), (quarantined(parsed), quarantine)):
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("source_file")
-            .parquet(path)
-        )
+    with split_once(picked) as parsed:
+        for df, path in ((accepted(parsed), target), (quarantined(parsed), quarantine)):
+            (
+                df.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("source_file")
+                .parquet(path)
+            )
 
 
 def record_files(spark: SparkSession, files: list[str], ledger: str) -> None:

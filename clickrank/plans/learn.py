@@ -86,24 +86,14 @@ def forecast_next_month_totals(
             F.element_at("s", t + 1).alias("actual"),
             *[_trailing_median("s", t, m).alias(f"med{m}") for m in TRAILING_MONTHS],
         ).where((F.col("last") > 0) & (F.col("actual") > 0))
-        cands = F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(w).alias("w"), F.lit(i + 1).alias("mi"))
-                    for w in BLEND_WEIGHTS
-                    for i, _ in enumerate(TRAILING_MONTHS)
-                ]
-            )
-        ).alias("c")
-        meds = F.array(*[F.col(f"med{m}") for m in TRAILING_MONTHS]).alias("meds")
-        long = rows.select("last", "actual", meds, cands)
-        pred = F.col("c.w") * F.col("last") + (F.lit(1.0) - F.col("c.w")) * F.element_at("meds", F.col("c.mi"))
-        scored = long.groupBy(F.col("c.w").alias("w"), F.col("c.mi").alias("mi")).agg(
-            F.sum(F.abs(pred - F.col("actual"))).alias("err")
-        )
-        best = scored.orderBy(F.col("err").asc(), F.col("w").desc(), F.col("mi").asc()).first()
-        if best is not None:
-            w_best, m_best = float(best["w"]), TRAILING_MONTHS[int(best["mi"]) - 1]
+        # Every candidate is a column of the same aggregation, in order of preference.
+        candidates = [(w, m) for w in BLEND_WEIGHTS for m in TRAILING_MONTHS]
+        off = [
+            F.sum(F.abs(F.col("last") * w + F.col(f"med{m}") * (1.0 - w) - F.col("actual"))) for w, m in candidates
+        ]
+        errors = rows.agg(*off).first()
+        if errors[0] is not None:
+            w_best, m_best = candidates[errors.index(min(errors))]
     last = F.element_at("s", F.lit(n))
     pred = F.lit(w_best) * last + F.lit(1.0 - w_best) * _trailing_median("s", F.lit(n), m_best)
     return s.where("_has_last").select("tag", F.greatest(pred, F.lit(0.0)).alias("predicted"))

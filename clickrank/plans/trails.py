@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.columns import trim_edges
 from clickrank.operators.chains import steps_until_end
-from clickrank.sources.tables import session_trails
+from clickrank.operators.ranking import order_by_total, top_k_per_group
+from clickrank.operators.sessions import read_later
+from clickrank.plans.sql import trim_sql
+from clickrank.sources.tables import clickstream, session_trails
 from clickrank.workspace import cut_lineage
 
 MIN_SHARE = 1 / 400
@@ -61,3 +64,45 @@ def clicks_until_exit(spark: SparkSession, tables_dir: str) -> DataFrame:
     share = F.when(F.col("next").isNotNull(), F.col("n") / F.col("readings"))
     expected = steps_until_end(counts.join(pages, "page").select("page", "next", share.alias("share")))
     return pages.join(expected, "page").select("page", "readings", "exits", F.col("steps").alias("expected_clicks"))
+
+
+MIN_SESSIONS = 10
+SUGGESTIONS = 10
+
+
+def suggest_missing_links(
+    spark: SparkSession, tables_dir: str, min_sessions: int = MIN_SESSIONS, n: int = SUGGESTIONS
+) -> DataFrame:
+    """For each page, the pages its readers most often go on to read although no link leads there.
+
+    Columns: from_page, rank, to_page, sessions, share (of the sessions that hold
+    from_page). The other page may be read at any later point of the session. Pairs
+    with fewer than `min_sessions` sessions are left out, and so are pairs with a
+    row of type link in any month, clicked or not. Ties go by title.
+    """
+    ends = clickstream(spark, tables_dir).where(trim_edges("type") == "link")
+    linked = ends.select(trim_edges("prev").alias("from_page"), trim_edges("curr").alias("to_page"))
+    often = read_later(readings(session_trails(spark, tables_dir))).where(F.col("sessions") >= min_sessions)
+    unlinked = often.join(linked, ["from_page", "to_page"], "left_anti")
+    order = order_by_total("sessions", "to_page")
+    ranked = top_k_per_group(unlinked, ["from_page"], order, n, salt_on=["to_page"])
+    return ranked.select("from_page", "rank", "to_page", "sessions", "share")
+
+
+SUGGEST_MISSING_LINKS_SQL = f"""
+WITH r AS (SELECT trail_id, {trim_sql('page')} AS page, place
+           FROM (SELECT trail_id, unnest(pages) AS page, generate_subscripts(pages, 1) AS place FROM session_trails)
+           WHERE page IS NOT NULL),
+m AS (SELECT trail_id, page, min(place) AS first, max(place) AS last FROM r GROUP BY ALL),
+h AS (SELECT page, count(*) AS holding FROM m GROUP BY page),
+p AS (SELECT a.page AS from_page, b.page AS to_page, count(*) AS sessions
+      FROM m a JOIN m b ON a.trail_id = b.trail_id AND a.page <> b.page AND a.first < b.last
+      GROUP BY ALL HAVING count(*) >= {MIN_SESSIONS}),
+l AS (SELECT DISTINCT {trim_sql('prev')} AS from_page, {trim_sql('curr')} AS to_page
+      FROM clickstream WHERE {trim_sql('type')} = 'link')
+SELECT from_page, rank, to_page, sessions, share FROM (
+  SELECT p.*, p.sessions / CAST(h.holding AS DOUBLE) AS share,
+         CAST(row_number() OVER (PARTITION BY p.from_page ORDER BY p.sessions DESC, p.to_page) AS INTEGER) AS rank
+  FROM p JOIN h ON h.page = p.from_page ANTI JOIN l ON l.from_page = p.from_page AND l.to_page = p.to_page)
+WHERE rank <= {SUGGESTIONS}
+"""

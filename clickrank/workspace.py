@@ -12,6 +12,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +51,18 @@ def drop_scratch(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
+@contextmanager
+def stored(df: DataFrame) -> Iterator[DataFrame]:
+    """`df` written once to the shared folder, for outputs that split it; deleted at the end."""
+    spark = df.sparkSession
+    path = scratch_path(spark, "stored")
+    try:
+        df.write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        drop_scratch(spark, path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise `df` in the shared checkpoint folder and forget its plan.
 

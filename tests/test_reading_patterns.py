@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from clickrank.operators.sessions import co_read_pages, visit_ends
+from clickrank.operators.sessions import co_read_pages, each_page, read_later, visit_ends
 
 START = datetime.datetime(2031, 4, 1, 10, 50)
 
@@ -47,3 +47,22 @@ def test_co_read_pages_count_sessions_not_reads(spark):
         ("c", "b"): (1, 1 / 3),
     }
     assert len(got) == 6
+
+
+def test_read_later_counts_each_direction_once_per_session(spark):
+    sessions = [(["a", "b", "a", "a"],), (["b", "c", "a"],), (["a"],), ([],)]
+    got = read_later(spark.createDataFrame(sessions, "titles array<string>")).collect()
+    assert {(r.from_page, r.to_page): (r.sessions, r.share) for r in got} == {
+        ("a", "b"): (1, 1 / 3),
+        ("b", "a"): (2, 1.0),
+        ("b", "c"): (1, 1 / 2),
+        ("c", "a"): (1, 1.0),
+    }
+    assert len(got) == 4
+
+
+def test_long_sessions_are_cut_without_losing_a_page(spark):
+    sessions = [(list("abcdefg"), 1), (list("abc"), 2), (list("abcd"), 3), ([], 4)]
+    df = spark.createDataFrame(sessions, "pages array<string>, id int")
+    got = sorted((len(r.pages), r.place, r.page) for r in each_page(df, "pages", block=3).collect())
+    assert got == sorted((len(pages), i, page) for pages, _ in sessions for i, page in enumerate(pages))
