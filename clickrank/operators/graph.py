@@ -11,14 +11,14 @@ per step; nothing but that number reaches the Spark driver.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from clickrank.functions.columns import trim_edges
 from clickrank.operators.aggregate import select_period
 from clickrank.operators.ranking import global_rank, top_k, top_k_per_group
 from clickrank.operators.components import component_labels
-from clickrank.workspace import cut_lineage
+from clickrank.workspace import cut_lineage, drop_scratch, rewritten, scratch_path
 
 
 def link_edges(clicks: DataFrame, month) -> DataFrame:
@@ -242,18 +242,22 @@ def _merged_groups(links: DataFrame, total: float) -> DataFrame:
 
     Every group points at the neighbour it gains most from joining. Groups tied
     together by such pointers are merged if that raises modularity as a whole.
+    Otherwise the heavier of the two among them that point at each other takes in
+    the groups pointing at it, best first, as long as each raises modularity.
     """
     degrees = cut_lineage(links.groupBy("u").agg(F.sum("weight").alias("d")))
     at_v = degrees.select(F.col("u").alias("v"), F.col("d").alias("d_v"))
-    gain = F.col("weight") / total - F.col("d") / total * F.col("d_v") / total
-    pointers = (
+    # The same number from both ends, so that the best pair agrees.
+    gain = F.col("weight") / total - F.col("d").cast("double") * F.col("d_v") / total / total
+    pointers = cut_lineage(
         links.where(F.col("u") != F.col("v"))
         .join(degrees, "u")
         .join(at_v, "v")
-        .select("u", "v", gain.alias("gain"))
+        .select("u", "v", "d", "d_v", gain.alias("gain"))
         .where(F.col("gain") > 0)
         .groupBy(F.col("u").alias("a"))
-        .agg(F.min(F.struct(-F.col("gain"), "v"))["v"].alias("b"))
+        .agg(F.min(F.struct((-F.col("gain")).alias("loss"), F.col("v").alias("b"), "d", "d_v")).alias("best"))
+        .select("a", "best.*")
     )
     labels = cut_lineage(component_labels(pointers).select(F.col("node").alias("u"), F.col("component").alias("label")))
     share = F.col("d") / total
@@ -267,7 +271,26 @@ def _merged_groups(links: DataFrame, total: float) -> DataFrame:
         .agg((F.sum("weight") / total).alias("won"))
     )
     better = inside.join(apart, "label").where(F.col("won") - F.col("lost") > 1e-12).select("label")
-    return cut_lineage(labels.join(better, "label", "left_semi").select("u", "label"))
+    better = cut_lineage(better)
+    heavier = F.struct("d", "a") > F.struct("d_v", "b")
+    back = pointers.select(F.col("b").alias("a"), F.col("a").alias("b"))
+    centres = (
+        pointers.join(back, ["a", "b"])
+        .where(heavier)
+        .join(labels.withColumnRenamed("u", "a"), "a")
+        .join(better, "label", "left_anti")
+        .select(F.col("a").alias("b"))
+    )
+    ahead = Window.partitionBy("b").orderBy("loss", "a").rowsBetween(Window.unboundedPreceding, -1)
+    crowd = F.coalesce(F.sum("d").over(ahead), F.lit(0)).cast("double")
+    taken = (
+        pointers.join(centres, "b")
+        .withColumn("_crowd", crowd)
+        .where(-F.col("loss") - F.col("d") * F.col("_crowd") / total / total > 0)
+        .select(F.col("a").alias("u"), F.col("b").alias("label"))
+    )
+    whole = labels.join(better, "label", "left_semi").select("u", "label")
+    return cut_lineage(whole.unionByName(taken).unionByName(centres.select(F.col("b").alias("u"), F.col("b").alias("label"))))
 
 
 def communities(edges: DataFrame) -> DataFrame:
@@ -284,25 +307,28 @@ def communities(edges: DataFrame) -> DataFrame:
     links = ends.select(F.col("src").alias("u"), F.col("dst").alias("v"), "weight").unionByName(
         ends.select(F.col("dst").alias("u"), F.col("src").alias("v"), "weight")
     )
-    links = cut_lineage(links.groupBy("u", "v").agg(F.sum("weight").alias("weight")))
-    pages = cut_lineage(nodes_of(edges).select("page", F.col("page").alias("u")))
+    spark = edges.sparkSession
+    level = scratch_path(spark, "communities")
+    links = rewritten(links.groupBy("u", "v").agg(F.sum("weight").alias("weight")), f"{level}/links")
+    pages = rewritten(nodes_of(edges).select("page", F.col("page").alias("u")), f"{level}/pages")
     total = float(links.agg(F.sum("weight")).first()[0] or 0)
     while total:
         merged = _merged_groups(links, total)
         if merged.isEmpty():
             break
         at_v = merged.select(F.col("u").alias("v"), F.col("label").alias("label_v"))
-        pages = cut_lineage(
-            pages.join(merged, "u", "left").select("page", F.coalesce("label", "u").alias("u"))
-        )
-        links = cut_lineage(
+        joined = pages.join(merged, "u", "left").select("page", F.coalesce("label", "u").alias("u"))
+        between = (
             links.join(merged, "u", "left")
             .join(at_v, "v", "left")
             .groupBy(F.coalesce("label", "u").alias("u"), F.coalesce("label_v", "v").alias("v"))
             .agg(F.sum("weight").alias("weight"))
         )
-    sizes = pages.groupBy("u").agg(F.count(F.lit(1)).alias("size"))
-    return pages.join(sizes, "u").select("page", F.col("u").alias("community"), "size")
+        before, level = level, scratch_path(spark, "communities")
+        pages, links = rewritten(joined, f"{level}/pages"), rewritten(between, f"{level}/links")
+        drop_scratch(spark, before)
+    sizes = pages.groupBy("u").agg(F.min("page").alias("community"), F.count(F.lit(1)).alias("size"))
+    return pages.join(sizes, "u").select("page", "community", "size")
 
 
 def _paths_at_least(edges: DataFrame, t: int) -> DataFrame:

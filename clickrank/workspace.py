@@ -63,6 +63,18 @@ def stored(df: DataFrame) -> Iterator[DataFrame]:
         drop_scratch(spark, path)
 
 
+def rewritten(df: DataFrame, path: str) -> DataFrame:
+    """`df` written to `path` as Parquet and read from there.
+
+    For loops that join their own last result: what `cut_lineage` returns keeps the
+    size Spark had estimated, and these estimates multiply from join to join until
+    planning takes longer than the work. Files have a measured size. The order and
+    partitioning of the rows are not kept.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise `df` in the shared checkpoint folder and forget its plan.
 

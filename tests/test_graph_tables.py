@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -112,3 +114,19 @@ def test_no_paths_from_a_page_without_links(spark):
     edges = spark.createDataFrame([("a", "b", 1), ("b", "b", 4), ("b", "c", 0)], "src string, dst string, weight long")
     assert likeliest_paths(edges, "b").collect() == []
     assert sorted(r.page for r in likeliest_paths(edges, "a").collect()) == ["a", "b"]
+
+
+def test_no_two_communities_around_a_hub_would_gain_by_merging(spark):
+    links = [("hub", f"s{i}", 10 + i % 3) for i in range(20)] + [(f"s{i}", f"t{i}", 8) for i in range(20)]
+    edges = spark.createDataFrame(links, "src string, dst string, weight long")
+    of = {r.page: r.community for r in communities(edges).collect()}
+    assert len(of) == 41 and len(set(of.values())) > 1
+    total = 2 * sum(w for _, _, w in links)
+    degree, between = Counter(), Counter()
+    for a, b, w in links:
+        for x, y in ((a, b), (b, a)):
+            degree[of[x]] += w
+            between[of[x], of[y]] += w
+    for a in degree:
+        for b in degree:
+            assert a == b or between[a, b] * total <= degree[a] * degree[b]

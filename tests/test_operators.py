@@ -20,7 +20,7 @@ from clickrank.operators.graph import (
     strongest_two_hop_paths,
 )
 from clickrank.operators.loads import latest_per_key
-from clickrank.operators.ranking import global_rank, order_by_total, top_k, top_k_per_group
+from clickrank.operators.ranking import global_rank, order_by_total, ranks_of, top_k, top_k_per_group
 from clickrank.operators.sessions import step_counts, visits
 from clickrank.operators.sketches import approx_distinct, heavy_keys
 
@@ -59,6 +59,17 @@ def test_global_rank_matches_sort_for_any_partitioning(spark):
         assert {r.tag: r.rank for r in got} == want
 
 
+def test_ranks_of_chosen_rows_match_a_full_sort(spark):
+    rng = random.Random(3)
+    rows = [(f"k{i}", rng.choice([-5, 0, 7, 7, 2**63 - 1, -(2**63), rng.randrange(100)])) for i in range(500)]
+    order = sorted(rows, key=lambda r: (-r[1], r[0]))
+    totals = spark.createDataFrame(rows, "tag string, total long").repartition(7)
+    for chosen in (order[:1], order[-1:], rng.sample(rows, 33), rows, []):
+        some = spark.createDataFrame(chosen, "tag string, total long")
+        got = {(r.tag, r.total, r["rank"]) for r in ranks_of(totals, some, max_chosen=max(len(chosen), 1)).collect()}
+        assert got == {(tag, total, order.index((tag, total)) + 1) for tag, total in chosen}
+
+
 def test_global_rank_per_group_with_running_sum(spark):
     rows, df = _skewed_totals(spark)
     got = global_rank(df, order_by_total(), group=["grp"], running_sum=("total", "cum")).collect()
