@@ -108,9 +108,67 @@ class CharTagger:
         }
         return float((total - truth).mean()), {k: v / texts for k, v in gradient.items()}
 
+    def scores(self, codes: np.ndarray) -> np.ndarray:
+        """The score of every tag at every character: (steps, tags, texts).
+
+        The same as in training, but nothing is kept for a gradient. Both directions
+        step together, and one product adds up what the character and the state say.
+        """
+        steps, texts = codes.shape
+        size, units = len(self.w["in_a"]), self.w["re_a"].shape[0]
+        both = np.stack([np.vstack([self.w[f"re_{d}"], self.w[f"in_{d}"]]).T for d in "ab"])
+        both[:, : 3 * units] *= 0.5  # a gate is (tanh(z / 2) + 1) / 2
+        out = np.ascontiguousarray(self.w["out"].reshape(2, units, -1).transpose(0, 2, 1))
+        found = np.empty((steps, out.shape[1], texts), both.dtype)
+        found[:] = self.w["bias"][:, None]
+        seen = np.zeros((2, units + size, texts), both.dtype)  # the state, then which character it is
+        h, z = seen[:, :units], np.empty((2, 4 * units, texts), both.dtype)
+        i, f, o, g = (z[:, n * units : (n + 1) * units] for n in range(4))
+        gates, c, each = z[:, : 3 * units], np.zeros_like(h), np.arange(size)[:, None].astype(codes.dtype)
+        for t in range(steps):
+            seen[0, units:] = codes[t] == each
+            seen[1, units:] = codes[-1 - t] == each
+            np.tanh(np.matmul(both, seen, out=z), out=z)
+            gates *= 0.5
+            gates += 0.5
+            c *= f
+            i *= g
+            c += i
+            np.tanh(c, out=h)
+            h *= o
+            found[t] += out[0] @ h[0]
+            found[-1 - t] += out[1] @ h[1]
+        return found
+
     def decode(self, codes: np.ndarray) -> np.ndarray:
-        """The best tag sequence of each text (Viterbi)."""
-        scores = self._emissions(codes)[0]
+        """The best tag sequence of each text (Viterbi), (steps, texts).
+
+        Only texts in which some other tag may win are searched. All others keep tag 0.
+        """
+        scores = self.scores(codes)
+        tags = np.zeros(codes.shape, np.int8)
+        doubtful = np.flatnonzero(self._may_leave_first(scores))
+        if len(doubtful):
+            tags[:, doubtful] = self._search(scores[:, :, doubtful].transpose(0, 2, 1))
+        return tags
+
+    def _may_leave_first(self, scores: np.ndarray) -> np.ndarray:
+        """False for each text whose best sequence is tag 0 throughout.
+
+        The other tags are taken as one, with the best score and the best move any of
+        them has. If no run of that one gains on tag 0, no run of real tags does.
+        """
+        gain = self.w["move"] - self.w["move"][0, 0]
+        enter, stay, leave = gain[0, 1:].max(), gain[1:, 1:].max(), gain[1:, 0].max()
+        lead = scores[:, 1:].max(axis=1) - scores[:, 0]
+        run = lead[0]
+        best = run + leave
+        for ahead in lead[1:]:
+            run = ahead + np.maximum(run + stay, enter)
+            np.maximum(best, run + leave, out=best)
+        return np.maximum(best, run) > 0
+
+    def _search(self, scores: np.ndarray) -> np.ndarray:
         steps, texts, kinds = scores.shape
         best, came = scores[0], np.empty((steps, texts, kinds), np.int8)
         for t in range(1, steps):

@@ -4,18 +4,16 @@ Patterns with checks give the sure spans. A character tagger (bidirectional
 LSTM with CRF transitions) adds spans that the patterns miss, such as a phone
 number without + or a card number with dots. It learns from a bounded sample of
 windows of the corpus: ordinary text, sure spans, and sure spans rewritten in
-ways that no pattern matches. Texts are read in overlapping windows; each character takes its tag from the
-window it lies deepest in, and spans are formed over the whole text, so a span
-may cross windows.
-
-All four kinds hold a digit or an @. The tagger therefore reads all windows
-that hold one; in the others every character is ordinary by rule.
+ways that no pattern matches. It reads all of every text, in overlapping windows;
+each character takes its tag from the window it lies deepest in, and spans are
+formed over the whole text, so a span may cross windows.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +25,12 @@ from clickrank.llm.texts import documents
 from clickrank.operators.ranking import top_k_per_group
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_WINDOWS = 1500  # windows the tagger learns from, half of them with personal data
+SAMPLE_WINDOWS = 2000  # windows the tagger learns from, half of them with personal data
 TEXT_WINDOWS = 4  # of each kind that one text may add to them
-WINDOW = 96
-STEP = WINDOW // 2
+LESSON = 96  # characters of such a window
+WINDOW = 240  # characters the tagger reads at once
+STEP = 192  # so every character is at least 24 away from a cut
+BATCH = 512  # windows, up to twice as many
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -41,10 +41,17 @@ SIGN = re.compile(r"[0-9@]")
 #: Any number written in groups, as the tagger may read it.
 NUMBER = re.compile(r"[0-9(](?:[\x20()./_-]{0,3}[0-9])+")
 
-ORDINARY, KNOWN, REWRITTEN = range(3)  # what a window to learn from shows
+#: An address written out, as in: jane (at) mail dot example.
+SPELLED = re.compile(
+    r"[A-Z0-9._%+-]+[\x20(\[]+at[\x20)\]]+[A-Z0-9-]+(?:[\x20(\[]+dot[\x20)\]]+[A-Z0-9-]+)+", re.IGNORECASE | re.ASCII
+)
+SPELLINGS = ((" @ ", "."), (" at ", " dot "), (" (at) ", " (dot) "), ("[at]", "[dot]"))
+
+PROSE, NUMBERS_ONLY, KNOWN, REWRITTEN = range(4)  # what a window to learn from shows
 
 #: Characters the tagger tells apart besides letters, capitals, digits, other signs and non-ASCII.
-MARKS = " \n@.-+()_,:"
+#: Letters are those of "at" and "dot", in either case.
+MARKS = " \n@.-+()_,:[]adot"
 CODES = len(MARKS) + 5
 
 
@@ -62,7 +69,7 @@ def valid(kind: int, span: str) -> bool:
     """The check each kind must pass, whether a pattern or the tagger found the span."""
     digits = _digits(span)
     if kind == 0:
-        return "@" in span[1:-1]
+        return "@" in span[1:-1] or bool(SPELLED.fullmatch(span))
     if kind == 1:
         parts = [p.lstrip("0") for p in span.split(".")]
         return len(parts) == 4 and digits == span.replace(".", "") and all(
@@ -97,11 +104,11 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _code_table() -> np.ndarray:
-    table = np.full(129, len(MARKS), np.int64)
+    table = np.full(129, len(MARKS), np.uint8)
     for offset, members in enumerate((range(97, 123), range(65, 91), range(48, 58), [128]), 1):
         table[list(members)] = len(MARKS) + offset
     for code, mark in enumerate(MARKS):
-        table[ord(mark)] = code
+        table[[ord(mark), ord(mark.upper())]] = code
     return table
 
 
@@ -114,26 +121,21 @@ def encode(text: str) -> np.ndarray:
     return CODE_OF[np.minimum(points, 128)]
 
 
-def window_starts(text: str) -> list[int]:
-    """Starts of the windows that hold a digit or an @; windows overlap by half."""
-    chosen = set()
-    for m in SIGN.finditer(text):
-        last = m.start() // STEP
-        chosen |= {last - 1, last} if last else {0}
-    return [n * STEP for n in sorted(chosen)]
+def window_starts(text: str) -> range:
+    """Starts of the windows that together hold all of the text."""
+    return range(0, max(len(text) - WINDOW + STEP, 1), STEP) if text else range(0)
 
 
-def _windows(codes: np.ndarray, starts: list[int]) -> np.ndarray:
-    """(WINDOW, windows); what lies past the end of the text reads as a line end."""
-    padded = np.concatenate([codes, np.full(WINDOW, MARKS.index("\n"))])
-    return padded[np.asarray(starts)[None, :] + np.arange(WINDOW)[:, None]]
+def _windows(codes: np.ndarray, starts: Sequence[int], size: int = WINDOW) -> np.ndarray:
+    """(size, windows); what lies past the end of the text reads as a line end."""
+    padded = np.concatenate([codes, np.full(size, MARKS.index("\n"), np.uint8)])
+    return padded[np.asarray(starts)[None, :] + np.arange(size)[:, None]]
 
 
-def tagged_spans(text: str, starts: list[int], tags: np.ndarray) -> list[tuple[int, int, int]]:
+def tagged_spans(text: str, starts: Sequence[int], tags: np.ndarray) -> list[tuple[int, int, int]]:
     """Spans from the tags (WINDOW, windows) of a text's windows.
 
-    A window decides its middle half, and its ends too where no other window
-    was read or the text begins.
+    Where two windows overlap, each decides the half that lies deeper in it.
     """
     whole = np.zeros(len(text) + WINDOW, np.int8)
     depth = np.zeros(len(whole), np.int8)
@@ -158,16 +160,17 @@ def tagged_spans(text: str, starts: list[int], tags: np.ndarray) -> list[tuple[i
 def find_spans(texts: list[str], model: CharTagger | None) -> list[tuple[list, list]]:
     """For each text its known spans, and those with the tagger's additions that touch none of them."""
     known = [known_spans(t) for t in texts]
-    starts = [window_starts(t) if model else [] for t in texts]
+    starts = [window_starts(t) if model else range(0) for t in texts]
     added: list[list] = [[] for _ in texts]
     busy = [i for i, s in enumerate(starts) if s]
     while busy:
         group, size = [], 0
-        while busy and size < 4096:
+        while busy and size < BATCH:
             group.append(busy.pop())
             size += len(starts[group[-1]])
         windows = np.concatenate([_windows(encode(texts[i]), starts[i]) for i in group], axis=1)
-        tags = np.concatenate([model.decode(windows[:, at : at + 4096]) for at in range(0, windows.shape[1], 4096)], axis=1)
+        parts = np.array_split(windows, -(-windows.shape[1] // (2 * BATCH)), axis=1)
+        tags = np.concatenate([model.decode(part) for part in parts], axis=1)
         for i in group:
             own, tags = tags[:, : len(starts[i])], tags[:, len(starts[i]) :]
             added[i] = [
@@ -184,7 +187,9 @@ def rewritten(kind: int, span: str, rng: np.random.Generator) -> str:
     Addresses of machines have one form only and stay as they are.
     """
     if kind == 0:
-        return span.replace("@", " @ ")
+        at, dot = SPELLINGS[rng.integers(len(SPELLINGS))]
+        name, host = span.split("@")
+        return name + at + host.replace(".", dot)
     if kind == 1:
         return span
     mark = str(rng.choice([".", "/", "_", "  "] if kind == 2 else [" ", ".", "-", "/", ""]))
@@ -213,7 +218,7 @@ def _shape(number: str) -> str:
 
 
 def lessons(text: str) -> list[dict]:
-    """Some windows of a text to learn from: ordinary text, known spans, and rewritten spans.
+    """Some windows of a text to learn from: prose, other numbers, known spans, and rewritten spans.
 
     `numbers` are the shapes of numbers in the window that nothing is known of,
     `shapes` those of its rewritten spans.
@@ -224,26 +229,27 @@ def lessons(text: str) -> list[dict]:
     versions = [(KNOWN, text, known_spans(text))]
     if versions[0][2]:
         versions.append((REWRITTEN, *with_rewritten_spans(text, rng)))
-    found = []
+    found, step = [], LESSON // 2
     for group, version, spans in versions:
-        held = {n * STEP for s, _, e in spans for n in range(max(0, (s - WINDOW) // STEP + 1), (e - 1) // STEP + 1)}
-        starts = [(group if start in held else ORDINARY, start) for start in window_starts(version)]
-        for wanted in {ORDINARY, KNOWN} if group == KNOWN else {REWRITTEN}:
-            own = [start for kind, start in starts if kind == wanted]
-            for start in rng.permutation(own)[:TEXT_WINDOWS].tolist():
-                found.append({"group": wanted} | _lesson(version, start, spans))
+        held = {n for s, _, e in spans for n in range(max(0, (s - LESSON) // step + 1), (e - 1) // step + 1)}
+        signs = {n for m in SIGN.finditer(version) for n in (m.start() // step - 1, m.start() // step)} - held
+        prose = set(range(len(version) // step + 1)) - held - signs
+        wanted = {PROSE: prose, NUMBERS_ONLY: signs - {-1}, KNOWN: held} if group == KNOWN else {REWRITTEN: held}
+        for kind, places in wanted.items():
+            for place in rng.permutation(sorted(places))[:TEXT_WINDOWS].tolist():
+                found.append({"group": kind} | _lesson(version, int(place) * step, spans))
     return found
 
 
 def _lesson(text: str, start: int, spans: list[tuple[int, int, int]]) -> dict:
-    end = start + WINDOW
-    tags = np.zeros(WINDOW, np.uint8)
+    end = start + LESSON
+    tags = np.zeros(LESSON, np.uint8)
     inside = [(s, k, e) for s, k, e in spans if s < end and start < e]
     for s, kind, e in inside:
         tags[max(0, s - start) : e - start] = kind + 1
-    numbers = [m for m in NUMBER.finditer(text, max(0, start - STEP), end + STEP) if m.start() < end and start < m.end()]
+    numbers = [m for m in NUMBER.finditer(text, max(0, start - LESSON), end + LESSON) if m.start() < end and start < m.end()]
     return {
-        "codes": _windows(encode(text[start:end]), [0])[:, 0].astype(np.uint8).tobytes(),
+        "codes": _windows(encode(text[start:end]), [0], LESSON)[:, 0].tobytes(),
         "tags": tags.tobytes(),
         "numbers": [_shape(m[0]) for m in numbers if not any(s < m.end() and m.start() < e for s, _, e in inside)],
         "shapes": [_shape(text[s:e]) for s, k, e in inside if k > 1],
@@ -253,8 +259,8 @@ def _lesson(text: str, start: int, spans: list[tuple[int, int, int]]) -> dict:
 def fit_tagger(windows: list[dict], max_windows: int = SAMPLE_WINDOWS) -> CharTagger | None:
     """Train on `lessons`; None if they have no known spans.
 
-    Half the windows are ordinary text, a quarter has known spans, a quarter
-    rewritten ones. A number that no pattern matches but that is written like a
+    A quarter of the windows each is prose, has other numbers, has known spans, and
+    has rewritten ones. A number that no pattern matches but that is written like a
     rewritten one may be personal data, so windows that hold one are left out.
     """
     if not any(w["group"] == KNOWN for w in windows):
@@ -262,8 +268,8 @@ def fit_tagger(windows: list[dict], max_windows: int = SAMPLE_WINDOWS) -> CharTa
     shapes = {shape for w in windows if w["group"] == REWRITTEN for shape in w["shapes"]}
     sure = [w for w in windows if not shapes & set(w["numbers"])]
     chosen = []
-    for group, share in ((ORDINARY, 2), (KNOWN, 4), (REWRITTEN, 4)):
-        chosen += [w for w in sure if w["group"] == group][: max_windows // share]
+    for group in (PROSE, NUMBERS_ONLY, KNOWN, REWRITTEN):
+        chosen += [w for w in sure if w["group"] == group][: max_windows // 4]
     codes, tags = (np.stack([np.frombuffer(w[side], np.uint8) for w in chosen], axis=1) for side in ("codes", "tags"))
     return train(codes.astype(np.int64), tags.astype(np.int64), CODES, len(KINDS) + 1)
 

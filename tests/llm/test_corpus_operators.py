@@ -255,6 +255,32 @@ def test_tagger_finds_what_it_learned_across_windows():
     assert found >= 0.9 * known
 
 
+def test_addresses_written_out_are_found_in_plain_prose():
+    """In texts without any digit or @, longer than several windows, and nowhere else in them."""
+    rng = random.Random(6)
+    names = "mara jonas petra emil ruth anton".split()
+    filler = "the of and in to was for on that with as by at from dot".split()
+
+    def text(at, dot):
+        words = [rng.choice(filler) for _ in range(300)]
+        place = rng.randrange(300)
+        words[place] = f"{rng.choice(names)}.{rng.choice(names)}{at}{rng.choice(names)}{dot}example"
+        start = len(" ".join(words[:place])) + bool(place)
+        return " ".join(words), (start, 0, start + len(words[place]))
+
+    model = personal_data.fit_tagger([w for _ in range(500) for w in personal_data.lessons(text("@", ".")[0])])
+    samples = [text(" at ", " dot ") for _ in range(100)]
+    found = personal_data.find_spans([sample for sample, _ in samples], model)
+    assert not any(known for known, _ in found)
+    assert sum(spans == [hidden] for (_, spans), (_, hidden) in zip(found, samples, strict=True)) >= 80
+
+
+@pytest.mark.parametrize("size", [0, 1, 239, 240, 241, 432, 433, 5000])
+def test_windows_hold_every_character(size):
+    held = {place for start in personal_data.window_starts("x" * size) for place in range(start, start + personal_data.WINDOW)}
+    assert held >= set(range(size))
+
+
 def test_tagger_adds_numbers_that_no_pattern_matches(spark):
     """It learns from the few documents with personal data, however many others there are."""
     rng = random.Random(8)
