@@ -1,6 +1,6 @@
 """Jobs over the click feed: streaming roll-ups, sessions and next-page lists.
 
-The streaming jobs read the feed folder as a file stream (`feed_stream`),
+The streaming jobs replay the feed table as a file stream (`replayed_feed`),
 write through checkpointed sinks under a fresh folder of the shared
 checkpoint root, and return the final table once the available-now run has
 processed everything.
@@ -16,7 +16,7 @@ from clickrank.operators.silence import silences
 from clickrank.operators.sessions import co_read_pages, distinct_events, step_counts, visit_ends, visits
 from clickrank.plans.followup import MONTH_A, K, top_tags
 from clickrank.plans.keylists import watch_keys
-from clickrank.sources.tables import CLICK_FEED, CLICKSTREAM, click_feed, clickstream, session_trails
+from clickrank.sources.tables import CLICKSTREAM, click_feed, clickstream, session_trails
 from clickrank.streaming import feed as live
 from clickrank.streaming.loads import read_current, upsert_stream
 from clickrank.streaming.sinks import AdditiveTable, VersionedTable
@@ -26,7 +26,7 @@ NEWS_LIST = "newsroom-watch-000"
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return live.feed_stream(spark, tables_dir, glob=f"{CLICK_FEED}.parquet")
+    return live.replayed_feed(click_feed(spark, tables_dir), scratch_path(spark, "feed-files"))
 
 
 def stream_dedupe_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,9 +236,9 @@ def stream_monthly_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = clickstream(spark, tables_dir).schema
     loads = (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{CLICKSTREAM}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(tables_dir)
+        .option("maxFilesPerTrigger", spark.sparkContext.defaultParallelism)
+        # As a pattern, the path may name one file or a folder of files.
+        .parquet(f"{tables_dir.rstrip('/')}/{CLICKSTREAM}[.]parquet")
     )
     upsert_stream(loads, f"{base}/current", f"{base}/checkpoint")
     return read_current(spark, f"{base}/current", schema)

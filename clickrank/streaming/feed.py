@@ -17,16 +17,20 @@ sinks are either Spark's exactly-once file sink or `VersionedTable`.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.functions.columns import make_tag, trim_edges
 from clickrank.sources.sinks import one_field
 from clickrank.streaming.sinks import AdditiveTable, VersionedTable, run_to_end, start_with_state_partitions
+from clickrank.workspace import date_files_in_order
 
 INGEST_DELAY = "1 day"  # how far the feed may be out of order; event ids are remembered as long
 EVENT_DELAY = "1 hour"
 DAY_FILES = 8
+FILE_EVENTS = 250_000
 
 
 def utc_day(ts):
@@ -48,6 +52,20 @@ def feed_stream(
     )
 
 
+def replayed_feed(events: DataFrame, folder: str, file_events: int = FILE_EVENTS) -> DataFrame:
+    """A stored feed as a stream of files in ingest order, written to the new folder `folder`.
+
+    The files of a table may hold events in any order, and a stream would take those
+    far behind for replays. Each micro-batch has one file of about `file_events` events
+    per core, so the state grows with the busiest day of the feed, not with its length.
+    """
+    spark = events.sparkSession
+    files = max(1, ceil(events.count() / file_events))
+    events.repartitionByRange(files, "ingest_time").write.parquet(folder)
+    date_files_in_order(spark, folder)
+    return feed_stream(spark, folder, "part-*.parquet", spark.sparkContext.defaultParallelism)
+
+
 def deduplicated(feed: DataFrame, time_col: str = "ingest_time", delay: str = INGEST_DELAY) -> DataFrame:
     """Each event_id once, its state kept until the watermark on `time_col` passes.
 

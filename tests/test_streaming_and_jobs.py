@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from clickrank.operators.loads import latest_per_key
+from clickrank.plans import feed as feed_plans
 from clickrank.plans import jobs
 from clickrank.streaming import feed as live
 from clickrank.streaming.loads import read_current, upsert_stream
@@ -190,3 +191,57 @@ def test_an_event_behind_the_feed_is_kept_and_its_replay_is_not(spark, tmp_path)
 
 
 FEED_COLUMNS = "event_id long, event_time timestamp, ingest_time timestamp, session_id long, prev string, curr string, type string"
+
+
+FEED_DAYS = (3, 0, 4, 1, 2)  # the order in which a stored feed holds its days
+
+
+def _events_of_day(spark, day: int):
+    """Made-up clicks: one page read every five minutes of one hour, then nothing until the next day."""
+    rows = []
+    for i in range(12):
+        at = datetime(2031, 4, 20 + day, 12) + timedelta(minutes=5 * i)
+        seen = at + timedelta(hours=2 * (i % 6 == 0))
+        rows.append((100 * day + i, at, seen, i % 3, "other-search", f"p{day % 2}" if i % 4 else "start", "link"))
+    return spark.createDataFrame([*rows, rows[0]], FEED_COLUMNS).coalesce(1)
+
+
+@pytest.fixture(scope="module")
+def feed_tables(spark, tmp_path_factory):
+    """The same tables twice: the feed as one file, and as a folder of files out of order."""
+    base = tmp_path_factory.mktemp("feed-tables")
+    days = [_events_of_day(spark, d) for d in FEED_DAYS]
+    clicks = spark.createDataFrame(
+        [("other-search", f"p{i}", "link", 10 + i) for i in range(2)], "prev string, curr string, type string, n long"
+    ).selectExpr("DATE '2031-03-01' AS month", "*", "TIMESTAMP '2031-04-02 00:00:00' AS loaded_at")
+    keys = spark.createDataFrame([("newsroom-watch-000", 1, "7\tp1#link")], "list_name string, line_no int, line string")
+    for layout in ("file", "folder"):
+        for name, table in (("clickstream", clicks), ("key_lists", keys)):
+            table.coalesce(1).write.parquet(f"{base}/{layout}/{name}.parquet")
+    for day in days:
+        day.write.mode("append").parquet(f"{base}/folder/click_feed.parquet")
+    spark.read.parquet(f"{base}/folder/click_feed.parquet").coalesce(1).write.parquet(f"{base}/one")
+    (part,) = (base / "one").glob("part-*.parquet")
+    part.rename(base / "file" / "click_feed.parquet")
+    return base
+
+
+@pytest.mark.parametrize("job", [
+    feed_plans.quiet_page_alerts,
+])
+def test_a_feed_stored_as_a_folder_gives_the_same_as_one_file(spark, feed_tables, job):
+    one, many = (sorted(map(tuple, job(spark, f"{feed_tables}/{layout}").collect())) for layout in ("file", "folder"))
+    assert one and many == one
+
+
+def test_loads_stored_as_a_folder_are_all_merged(spark, feed_tables):
+    merged = feed_plans.stream_monthly_upsert(spark, f"{feed_tables}/folder")
+    assert sorted((r.curr, r.n) for r in merged.collect()) == [("p0", 10), ("p1", 11)]
+
+
+def test_a_replayed_feed_keeps_events_of_files_days_out_of_order(spark, feed_tables, tmp_path):
+    events = spark.read.parquet(f"{feed_tables}/folder/click_feed.parquet")
+    live.dedupe_feed(live.replayed_feed(events, f"{tmp_path}/feed", 5), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) > 2
+    got = [r.event_id for r in spark.read.parquet(f"{tmp_path}/out").select("event_id").collect()]
+    assert sorted(got) == [100 * day + i for day in range(5) for i in range(12)]
