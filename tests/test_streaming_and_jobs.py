@@ -238,6 +238,7 @@ def feed_tables(spark, tmp_path_factory):
     feed_plans.stream_session_paths,
     feed_plans.stream_sessions,
     feed_plans.stream_top_k_followup,
+    feed_plans.stream_trending_pages,
 ])
 def test_a_feed_stored_as_a_folder_gives_the_same_as_one_file(spark, feed_tables, job):
     one, many = (sorted(map(tuple, job(spark, f"{feed_tables}/{layout}").collect())) for layout in ("file", "folder"))
