@@ -10,6 +10,8 @@ per step; nothing but that number reaches the Spark driver.
 
 from __future__ import annotations
 
+from math import ceil
+
 import numpy as np
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -18,7 +20,9 @@ from clickrank.functions.columns import trim_edges
 from clickrank.operators.aggregate import select_period
 from clickrank.operators.ranking import global_rank, top_k, top_k_per_group
 from clickrank.operators.components import component_labels
-from clickrank.workspace import cut_lineage, drop_scratch, rewritten, scratch_path
+from clickrank.workspace import cut_lineage, drop_scratch, fixed_partitions, rewritten, scratch_path
+
+PART_PAGES = 250_000
 
 
 def link_edges(clicks: DataFrame, month) -> DataFrame:
@@ -66,7 +70,8 @@ def pagerank(
     linear system y = 1/N + d * P^T y (P: edge weights over out weight),
     which needs no global sum per step. Each step is one join and one
     aggregation, checkpointed, with the largest change measured in the same
-    job; y is normalised to sum 1 at the end.
+    job; y is normalised to sum 1 at the end. Edges and values stay partitioned
+    by page, so a step shuffles nothing but the sums it sends along the edges.
 
     Stopping: the largest relative step r = max |y_new - y| / y_new is
     measured each step, the contraction rate q is estimated from two
@@ -79,35 +84,38 @@ def pagerank(
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "page string, rank double")
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
-    trans = cut_lineage(
-        edges.join(out_w, "src").select(
-            "src", "dst", (F.col("weight") / F.col("_w").cast("double")).alias("p")
-        )
-    )
     base = 1.0 / n
-    y = cut_lineage(nodes.select("page", F.lit(base).alias("y")))
-    prev_delta = None
-    for _ in range(max_steps):
-        flow = (
-            trans.join(y.select(F.col("page").alias("src"), "y"), "src")
-            .groupBy(F.col("dst").alias("page"))
-            .agg(F.sum(F.col("p") * F.col("y")).alias("_in"))
-        )
-        new_y = F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))
-        step = y.join(flow, "page", "left").select(
-            "page", new_y.alias("y"), (F.abs(new_y - F.col("y")) / new_y).alias("_delta")
-        )
-        saved, m = _checkpoint_observed(step, F.max("_delta").alias("delta"), F.sum("y").alias("total"))
-        y = saved.select("page", "y")
-        delta = m["delta"] or 0.0
-        rate = damping if not prev_delta else min(damping, delta / prev_delta)
-        prev_delta = delta
-        if delta * rate / (1.0 - rate) <= rtol:
-            return y.select("page", (F.col("y") / F.lit(m["total"])).alias("rank"))
+    parts = max(spark.sparkContext.defaultParallelism, ceil(n / PART_PAGES))
+    with fixed_partitions(spark, parts):
+        out_w = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
+        share = F.col("weight") / F.col("_w").cast("double")
+        trans = cut_lineage(edges.join(out_w, "src").select("src", "dst", share.alias("p")).repartition(parts, "src"))
+        y = cut_lineage(nodes.select("page", F.lit(base).alias("y")).repartition(parts, "page"))
+        prev_delta = None
+        for _ in range(max_steps):
+            step = pagerank_step(trans, y, base, damping)
+            saved, m = _checkpoint_observed(step, F.max("_delta").alias("delta"), F.sum("y").alias("total"))
+            y = saved.select("page", "y")
+            delta = m["delta"] or 0.0
+            rate = damping if not prev_delta else min(damping, delta / prev_delta)
+            prev_delta = delta
+            if delta * rate / (1.0 - rate) <= rtol:
+                return y.select("page", (F.col("y") / F.lit(m["total"])).alias("rank"))
     raise RuntimeError(f"PageRank did not converge in {max_steps} steps")
 
 
+def pagerank_step(trans: DataFrame, y: DataFrame, base: float, damping: float) -> DataFrame:
+    """(page, y, _delta): the next values and their relative change, from `trans(src, dst, p)` and `y(page, y)`."""
+    sent = trans.join(y.select(F.col("page").alias("src"), "y"), "src").select(
+        F.col("dst").alias("page"), (F.col("p") * F.col("y")).alias("_in"), F.lit(None).cast("double").alias("_old")
+    )
+    # Summed together instead of joined: size estimates of joins multiply from step to step.
+    own = y.select("page", F.lit(0.0).alias("_in"), F.col("y").alias("_old"))
+    sums = sent.unionByName(own).groupBy("page").agg(F.sum("_in").alias("_in"), F.max("_old").alias("_old"))
+    new_y = F.lit(base) + F.lit(damping) * F.col("_in")
+    return sums.select("page", new_y.alias("y"), (F.abs(new_y - F.col("_old")) / new_y).alias("_delta"))
+
+
 def _krylov_step(edges: DataFrame, basis: DataFrame, size: int) -> tuple[DataFrame, list[float], float]:
     """Extend an orthonormal basis q0..q(size-1) by A A^T times its last vector.
 

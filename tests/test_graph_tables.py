@@ -7,9 +7,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from clickrank.operators.graph import communities, likeliest_paths, link_edges
+from clickrank.operators.graph import communities, likeliest_paths, link_edges, pagerank_step
 from clickrank.plans import graph
 from clickrank.sources.tables import clickstream
+from clickrank.workspace import cut_lineage, fixed_partitions
 
 from .conftest import tables_dir
 
@@ -130,3 +131,13 @@ def test_no_two_communities_around_a_hub_would_gain_by_merging(spark):
     for a in degree:
         for b in degree:
             assert a == b or between[a, b] * total <= degree[a] * degree[b]
+
+
+def test_a_pagerank_step_shuffles_only_the_sums_it_sends(spark):
+    with fixed_partitions(spark, 3):
+        trans = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 0.5), ("b", "b", 0.5)], "src string, dst string, p double")
+        values = spark.createDataFrame([("a", 0.5), ("b", 0.5)], "page string, y double")
+        step = pagerank_step(cut_lineage(trans.repartition(3, "src")), cut_lineage(values.repartition(3, "page")), 0.5, 0.8)
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        assert {r.page: round(r.y, 9) for r in step.collect()} == {"a": 0.7, "b": 1.1}
+    assert plan.count("Exchange") == 1
