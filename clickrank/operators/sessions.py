@@ -16,14 +16,19 @@ across bucket edges exactly.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickrank.functions.columns import trim_edges
+from clickrank.operators.ranking import global_rank
+from clickrank.workspace import cut_lineage
 
 GAP_SECONDS = 30 * 60
 BUCKET_SECONDS = 60 * 60
 LONG_SESSION = 500
+PART_READINGS = 250_000  # pages of sessions whose pairs one task counts
 
 
 def distinct_events(feed: DataFrame) -> DataFrame:
@@ -167,31 +172,68 @@ def each_page(sessions: DataFrame, pages: str, block: int = LONG_SESSION) -> Dat
     return of_short.unionByName(of_long.select((F.col("_first") + F.col("_at")).alias("place"), "page", pages))
 
 
-def co_read_pages(trails: DataFrame) -> DataFrame:
+def co_read_pages(trails: DataFrame, most: int | None = None) -> DataFrame:
     """(page, related, together, score) for every two pages read in one session, both ways round.
 
     `trails` has one row per session with its `pages`. together = sessions holding
-    both pages, score = together over the sessions holding either. Each pair of
-    a session is formed once, in page order, and summed before the shuffle; it is
-    turned round only when all sessions are counted.
+    both pages, score = together over the sessions holding either. With `most`, only
+    that many pages of the best score stay for each page, with their `rank`; ties go by
+    together, then by title.
+
+    Pages are numbered first, as pairs of titles take far more room. Of two pages, the
+    one read in fewer sessions gathers what it is read with, so the most read pages,
+    which are read with almost any other, gather next to nothing.
     """
-    trimmed = F.transform(F.filter("pages", lambda p: p.isNotNull()), trim_edges)
-    sets = trails.select(F.array_sort(F.array_distinct(trimmed)).alias("pages"))
-    sizes = sets.select(F.explode("pages").alias("page")).groupBy("page").agg(F.count(F.lit(1)).alias("sessions"))
-    later = F.slice("pages", F.col("place") + 2, F.size("pages"))
+    trimmed = F.array_distinct(F.transform(F.filter("pages", lambda p: p.isNotNull()), trim_edges))
+    sessions = trails.select(F.monotonically_increasing_id().alias("session"), trimmed.alias("pages"))
+    each = sessions.select("session", F.explode("pages").alias("page"))
+    numbers = cut_lineage(_numbered_by_sessions(each))
+    sets = each.join(numbers, "page").groupBy("session").agg(F.array_sort(F.collect_list("number")).alias("numbers"))
+    more_read = F.slice("numbers", F.col("place") + 2, F.size("numbers"))
+    gathered = each_page(sets, "numbers").select(F.col("page").alias("fewer"), more_read.alias("others"))
+    readings = numbers.agg(F.sum(_sessions_of("number"))).first()[0] or 0
     pairs = (
-        each_page(sets, "pages")
-        .select("page", F.explode(later).alias("related"))
-        .groupBy("page", "related")
+        gathered.where(F.size("others") > 0)
+        .repartition(max(trails.sparkSession.sparkContext.defaultParallelism, ceil(readings / PART_READINGS)), "fewer")
+        .select("fewer", F.explode("others").alias("more"))
+        .groupBy("fewer", "more")
         .agg(F.count(F.lit(1)).alias("together"))
     )
-    scored = (
-        pairs.join(sizes, "page")
-        .join(sizes.select(F.col("page").alias("related"), F.col("sessions").alias("others")), "related")
-        .withColumn("score", F.col("together") / (F.col("sessions") + F.col("others") - F.col("together")))
-    )
-    ways = F.array(F.struct("page", "related"), F.struct(F.col("related").alias("page"), F.col("page").alias("related")))
-    return scored.select(F.explode(ways).alias("_p"), "together", "score").select("_p.*", "together", "score")
+    ways = [F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in (("fewer", "more"), ("more", "fewer"))]
+    both = pairs.select(F.explode(F.array(*ways)).alias("_p"), "together").select("_p.*", "together")
+    either = _sessions_of("a") + _sessions_of("b") - F.col("together")
+    scored = both.withColumn("score", F.col("together") / either)
+    columns = ["page", "related", "together", "score"]
+    if most is not None:
+        # Each task passes on no more than `most` rows of a page, so no page is too large for one.
+        order = [F.col("score").desc(), F.col("together").desc(), _title_place("b").asc()]
+        scored = scored.withColumn("rank", F.row_number().over(Window.partitionBy("a").orderBy(*order)))
+        scored = scored.where(F.col("rank") <= most)
+        columns.append("rank")
+    titles = scored.join(numbers.select(F.col("number").alias("a"), "page"), "a")
+    return titles.join(numbers.select(F.col("number").alias("b"), F.col("page").alias("related")), "b").select(*columns)
+
+
+_PLACE_BITS = 32
+
+
+def _numbered_by_sessions(each: DataFrame) -> DataFrame:
+    """(page, number) of the pages in `each(session, page)`.
+
+    The upper half of a number is the number of sessions that hold the page, the lower
+    half its place by title, so numbers sort by sessions and then by title.
+    """
+    sizes = each.groupBy("page").agg(F.count(F.lit(1)).alias("sessions"))
+    placed = global_rank(sizes, [F.col("page").asc()], rank="place")
+    return placed.select("page", (F.col("sessions") * F.lit(1 << _PLACE_BITS) + F.col("place")).alias("number"))
+
+
+def _sessions_of(number: str) -> Column:
+    return F.shiftright(number, _PLACE_BITS)
+
+
+def _title_place(number: str) -> Column:
+    return F.col(number).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
 
 
 def read_later(sessions: DataFrame) -> DataFrame:

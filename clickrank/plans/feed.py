@@ -358,9 +358,7 @@ def related_pages(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFram
     score = sessions holding both pages over sessions holding either. Columns:
     page, rank, related, together, score.
     """
-    scores = co_read_pages(session_trails(spark, tables_dir))
-    order = [F.col("score").desc(), F.col("together").desc(), F.col("related").asc()]
-    ranked = top_k_per_group(scores, ["page"], order, n, salt_on=["related"])
+    ranked = co_read_pages(session_trails(spark, tables_dir), most=n)
     return ranked.select("page", "rank", "related", "together", "score")
 
 

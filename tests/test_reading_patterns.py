@@ -49,6 +49,22 @@ def test_co_read_pages_count_sessions_not_reads(spark):
     assert len(got) == 6
 
 
+def test_best_co_read_pages_are_ranked_by_score_then_sessions_then_title(spark):
+    trails = [(["hub", "a", "b"],), (["hub", "a", "b"],), (["hub", "c"],), (["hub", "d"],), (["hub"],)]
+    got = co_read_pages(spark.createDataFrame(trails, "pages array<string>"), most=3).collect()
+    assert sorted((r.page, r.rank, r.related, r.together) for r in got) == [
+        ("a", 1, "b", 2),
+        ("a", 2, "hub", 2),
+        ("b", 1, "a", 2),
+        ("b", 2, "hub", 2),
+        ("c", 1, "hub", 1),
+        ("d", 1, "hub", 1),
+        ("hub", 1, "a", 2),
+        ("hub", 2, "b", 2),
+        ("hub", 3, "c", 1),
+    ]
+
+
 def test_read_later_counts_each_direction_once_per_session(spark):
     sessions = [(["a", "b", "a", "a"],), (["b", "c", "a"],), (["a"],), ([],)]
     got = read_later(spark.createDataFrame(sessions, "titles array<string>")).collect()
