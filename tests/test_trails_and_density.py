@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from clickrank.operators import chains
 from clickrank.operators.density import core_numbers
 from clickrank.operators.graph import link_edges
 from clickrank.plans import trails
@@ -77,6 +78,26 @@ def test_expected_clicks_solve_their_equations(spark, dataset):
         assert expected == pytest.approx(want[place[page]], abs=1e-7)
 
 
+def test_a_move_along_the_chain_shuffles_only_the_sums_it_sends(spark, monkeypatch):
+    shuffles, moved = [], chains._moved
+
+    def watched(*args):
+        df = moved(*args)
+        shuffles.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return df
+
+    monkeypatch.setattr(chains, "_moved", watched)
+    moves = [("a", "b", 0.5), ("b", "a", 0.5), ("b", "b", 0.25), ("c", None, None)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = chains.steps_until_end(spark.createDataFrame(moves, "page string, next string, share double")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert {r.page: round(r.steps, 9) for r in got} == {"a": 1.5, "b": 2.0, "c": 0.0}
+    assert set(shuffles) == {1}
+
+
 def _cores(edges):
     near = {p: set() for e in edges for p in e}
     for a, b in edges:
