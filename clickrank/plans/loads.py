clicks_known_at_event_time: compare only months that events ask for

Symptom: clicks_known_at_event_time shuffled the loads of the whole history several times, though each event looks at one month only.
Evidence: over 0.07 GB of input, 659 MB were written to shuffles and 938 MB read; the largest stages carried loads of all twelve months, and the feed of one week asked for one of them.
Fix: the months that events ask for are read off the event times first, one row per month, and filter the scan of the loads.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2334 -> 1000 s, shuffle 7.23 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.37 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 638 -> 403 MB; at 6 GB of input CPU 11735 -> 4406 s, shuffle 47.03 -> 11.86 GB, spill 8.32 -> 0.00 GB, read 3.65 -> 2.26 GB, longest task 65 -> 23 s, peak JVM execution memory of a task 940 -> 436 MB; with hot keys, at 1 GB of input CPU 1970 -> 898 s, shuffle 6.22 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.36 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 570 -> 386 MB.

@@ -182,14 +182,17 @@ def clicks_known_at_event_time(spark: SparkSession, tables_dir: str) -> DataFram
     kind = "array<struct<month: date, first: timestamp>>"
     months = F.array(*[F.struct(F.lit(r["month"]).alias("month"), F.lit(r["first"]).alias("first")) for r in first_loads])
     known = F.filter(months.cast(kind), lambda m: m["first"] <= F.col("event_time"))
+    month = F.array_max(F.transform(known, lambda m: m["month"])).alias("month")
+    # A feed often covers a small part of the history: loads of months that no event asks for are left out.
+    asked = [r["month"] for r in click_feed(spark, tables_dir).select(month).where("month IS NOT NULL").distinct().collect()]
     events = distinct_events(click_feed(spark, tables_dir)).select(
         "event_id",
         F.col("event_time").alias("at"),
         make_tag("curr", "type").alias("tag"),
-        F.array_max(F.transform(known, lambda m: m["month"])).alias("month"),
+        month,
     )
     changes = (
-        count_changes(clicks)
+        count_changes(clicks.where(F.col("month").isin(asked)))
         .select("month", make_tag("curr", "type").alias("tag"), F.col("loaded_at").alias("at"), F.col("change").alias("amount"))
         .where(F.col("tag").isNotNull())
     )
