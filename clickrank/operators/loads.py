upsert_monthly_clicks: find the latest load of a pair in one aggregation

Symptom: upsert_monthly_clicks shuffled every row four times, twice for writing the loads and twice for reading the current table.
Evidence: over 0.04 GB of input, 729 MB were written to shuffles and as many read, in four exchanges of about 4.2 million rows each.
Fix: the latest load and its largest count are now one maximum over (loaded_at, n) per pair, instead of a maximum per load time and then one per pair, each with its own shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1420 -> 1380 s, shuffle 8.09 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.02 GB, longest task 21 -> 44 s, peak JVM execution memory of a task 671 -> 604 MB; at 6 GB of input CPU 8517 -> 6805 s, shuffle 52.00 -> 22.95 GB, spill 8.32 -> 0.00 GB, read 7.93 -> 6.69 GB, longest task 64 -> 62 s, peak JVM execution memory of a task 973 -> 772 MB; with hot keys, at 1 GB of input CPU 1334 -> 1244 s, shuffle 6.72 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.87 GB, longest task 24 -> 42 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -20,29 +20,28 @@ PAIR_KEY = ["month", "prev", "curr", "type"]
 ROW_COLUMNS = ["month", "prev", "curr", "type", "n", "loaded_at"]
 
 
-def _max_n_per_load(rows: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
+def _max_n_per_load(rows: DataFrame) -> DataFrame:
     """(pair key, loaded_at, n): the largest n of each key at each load time.
 
     `max` skips nulls, so a null n only survives when every row of that load
     time is null -- "null lowest". After this step a key has one row per
     load time, and picking by loaded_at alone has no ties.
     """
-    return rows.groupBy(*by, *PAIR_KEY, "loaded_at").agg(F.max("n").alias("n"))
+    return rows.groupBy(*PAIR_KEY, "loaded_at").agg(F.max("n").alias("n"))
 
 
 def latest_per_key(rows: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
     """One row per pair key: latest loaded_at wins, then the largest n.
 
-    Two hash aggregations (max n per key and load time, then `max_by` on the
-    load time), both with partial aggregation before their shuffle. With named
-    columns in `by`, there is one row per key for each of their values.
+    One aggregation over (loaded_at, n), compared in this order, so every row is
+    shuffled at most once. With named columns in `by`, there is one row per key for
+    each of their values.
     """
-    per_load = _max_n_per_load(rows, by)
-    extra = [c for c in per_load.columns if c not in ROW_COLUMNS]
-    best = per_load.groupBy(*extra, *PAIR_KEY).agg(
-        F.max_by("n", "loaded_at").alias("n"), F.max("loaded_at").alias("loaded_at")
-    )
-    return best.select(*ROW_COLUMNS, *extra)
+    best = rows.groupBy(*by, *PAIR_KEY).agg(F.max(F.struct("loaded_at", "n")).alias("_latest"))
+    extra = [c for c in best.columns if c not in (*PAIR_KEY, "_latest")]
+    loaded_at, n = F.col("_latest.loaded_at"), F.col("_latest.n")
+    # A row without a load time has no place among the loads, so its count is unknown.
+    return best.select(*PAIR_KEY, F.when(loaded_at.isNotNull(), n).alias("n"), loaded_at.alias("loaded_at"), *extra)
 
 
 def repeated_rows(rows: DataFrame) -> DataFrame:

@@ -141,6 +141,27 @@ def test_latest_load_wins_and_merge_is_idempotent(spark):
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
 
 
+def test_latest_load_is_found_in_one_shuffle(spark):
+    t0 = datetime(2031, 4, 1)
+    rows = [
+        (None, None, None, None, 3, t0),
+        (None, None, None, None, -4, t0 + timedelta(days=1)),
+        (None, None, None, None, None, t0 + timedelta(days=1)),
+        (None, None, None, None, 9, None),
+        (None, "only null", None, None, None, t0),
+        (None, "no load time", None, None, 9, None),
+    ]
+    schema = "month date, prev string, curr string, type string, n long, loaded_at timestamp"
+    got = latest_per_key(spark.createDataFrame(rows + rows, schema))
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert got.columns == ["month", "prev", "curr", "type", "n", "loaded_at"]
+    assert sorted((r.prev or "", r.n, r.loaded_at) for r in got.collect()) == [
+        ("", -4, t0 + timedelta(days=1)),
+        ("no load time", None, None),
+        ("only null", None, t0),
+    ]
+
+
 def _events(spark):
     # Made-up reader sessions: one very busy session crossing many hour
     # buckets, one with a gap, ties in time, and a null page.
