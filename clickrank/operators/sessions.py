suggest_missing_links: count pairs of page numbers in tasks of bounded size

Symptom: suggest_missing_links spilled to disk when sessions grew, as each task that read sessions held all pairs of their titles.
Evidence: over 4,000,000 sessions in a local run with 5 GB of memory, one stage spilled 2,260 MB to disk, its largest task held 1,141 MB, and it took 555 of 772 CPU seconds.
Fix: pages are numbered first, pages held by fewer sessions than a suggestion needs are left out, and pairs of numbers are formed and counted in as many tasks as there are pairs to hold.
Effect: at 1 GB of input CPU 1747 -> 1289 s, shuffle 4.34 -> 3.79 GB, spill 2.50 -> 0.00 GB, read 0.91 -> 0.73 GB, longest task 86 -> 13 s, peak JVM execution memory of a task 885 -> 370 MB; at 6 GB of input CPU 8579 -> 6307 s, shuffle 27.85 -> 23.49 GB, spill 16.71 -> 0.09 GB, read 5.49 -> 4.41 GB, longest task 244 -> 28 s, peak JVM execution memory of a task 3641 -> 1679 MB; with hot keys, at 1 GB of input CPU 1608 -> 1394 s, shuffle 4.24 -> 3.69 GB, spill 2.50 -> 0.00 GB, read 0.87 -> 0.69 GB, longest task 76 -> 15 s, peak JVM execution memory of a task 885 -> 440 MB.

@@ -29,6 +29,7 @@ GAP_SECONDS = 30 * 60
 BUCKET_SECONDS = 60 * 60
 LONG_SESSION = 500
 PART_READINGS = 250_000  # pages of sessions whose pairs one task counts
+PART_PAIRS = 1_000_000  # pairs of pages read one after the other that one task counts
 
 
 def distinct_events(feed: DataFrame) -> DataFrame:
@@ -236,27 +237,41 @@ def _title_place(number: str) -> Column:
     return F.col(number).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
 
 
-def read_later(sessions: DataFrame) -> DataFrame:
+def read_later(sessions: DataFrame, least: int = 1) -> DataFrame:
     """(from_page, to_page, sessions, share) for every two pages of which one is read after the other.
 
     `sessions` has one row per session with its `titles` in order, without nulls.
     A session counts once per pair and direction, whatever is read in between;
-    share = sessions over all sessions that hold from_page.
+    share = sessions over all sessions that hold from_page. Pairs of fewer than `least`
+    sessions are left out, and so is, from the start, any page that fewer sessions hold.
+
+    There are far more pairs than readings, so pages are numbered first, and pairs of
+    numbers are formed and counted in as many tasks as there are pairs to hold.
     """
-    rest = F.slice("titles", F.col("place") + 2, F.size("titles"))
+    held = sessions.select(F.explode(F.array_distinct("titles")).alias("page"), F.size("titles").alias("_size"))
+    holding = held.groupBy("page").agg(F.count(F.lit(1)).alias("_holding"), F.sum("_size").alias("_near"))
+    pages = cut_lineage(global_rank(holding.where(F.col("_holding") >= least), [F.col("page").asc()], rank="number"))
+    # Half of all pages read with another one are read after it.
+    tasks = max(1, ceil((pages.agg(F.sum("_near")).first()[0] or 0) / 2 / PART_PAIRS))
+
+    each = sessions.select(F.monotonically_increasing_id().alias("session"), "titles").select(
+        "session", F.posexplode("titles").alias("place", "page")
+    )
+    numbered = each.join(pages, "page").select("session", "place", "number").repartition(tasks, "session")
+    in_order = F.array_sort(F.collect_list(F.struct("place", "number")))
+    paths = numbered.groupBy("session").agg(in_order.alias("read")).select(F.col("read.number").alias("path"))
     # Whatever follows a later reading of a page also follows its first one.
-    first = each_page(sessions, "titles").where(F.array_position("titles", F.col("page")) == F.col("place") + 1)
-    follows = F.explode(F.array_except(rest, F.array("page")))
+    first = each_page(paths, "path").where(F.array_position("path", F.col("page")) == F.col("place") + 1)
+    rest = F.slice("path", F.col("place") + 2, F.size("path"))
     pairs = (
-        first.select(F.col("page").alias("from_page"), follows.alias("to_page"))
-        .groupBy("from_page", "to_page")
+        first.select(F.col("page").alias("a"), F.explode(F.array_except(rest, F.array("page"))).alias("b"))
+        .repartition(tasks, "a", "b")
+        .groupBy("a", "b")
         .agg(F.count(F.lit(1)).alias("sessions"))
+        .where(F.col("sessions") >= least)
     )
-    holding = (
-        sessions.select(F.explode(F.array_distinct("titles")).alias("from_page"))
-        .groupBy("from_page")
-        .agg(F.count(F.lit(1)).alias("_holding"))
-    )
-    return pairs.join(holding, "from_page").select(
+    from_pages = pages.select(F.col("number").alias("a"), F.col("page").alias("from_page"), "_holding")
+    to_pages = pages.select(F.col("number").alias("b"), F.col("page").alias("to_page"))
+    return pairs.join(from_pages, "a").join(to_pages, "b").select(
         "from_page", "to_page", "sessions", (F.col("sessions") / F.col("_holding")).alias("share")
     )

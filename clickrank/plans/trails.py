@@ -82,7 +82,7 @@ def suggest_missing_links(
     """
     ends = clickstream(spark, tables_dir).where(trim_edges("type") == "link")
     linked = ends.select(trim_edges("prev").alias("from_page"), trim_edges("curr").alias("to_page"))
-    often = read_later(readings(session_trails(spark, tables_dir))).where(F.col("sessions") >= min_sessions)
+    often = read_later(readings(session_trails(spark, tables_dir)), least=min_sessions)
     unlinked = often.join(linked, ["from_page", "to_page"], "left_anti")
     order = order_by_total("sessions", "to_page")
     ranked = top_k_per_group(unlinked, ["from_page"], order, n, salt_on=["to_page"])

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime
+from math import ceil
 
+from clickrank.operators import sessions as sessions_module
 from clickrank.operators.sessions import co_read_pages, each_page, read_later, visit_ends
 
 START = datetime.datetime(2031, 4, 1, 10, 50)
@@ -77,6 +79,28 @@ def test_read_later_counts_each_direction_once_per_session(spark):
     assert len(got) == 4
 
 
+def test_read_later_leaves_out_rare_pairs_and_pages(spark):
+    sessions = [(["a", "rare", "b", "c"],), (["a", "b"],), (["c", "a"],), (["c", "b", "c"],)]
+    got = read_later(spark.createDataFrame(sessions, "titles array<string>"), least=2).collect()
+    assert {(r.from_page, r.to_page): (r.sessions, r.share) for r in got} == {("a", "b"): (2, 2 / 3), ("b", "c"): (2, 2 / 3)}
+    assert len(got) == 2
+    assert read_later(spark.createDataFrame([([],)], "titles array<string>"), least=2).collect() == []
+
+
+def test_pairs_read_later_are_counted_in_more_tasks_the_more_there_are(spark, monkeypatch):
+    monkeypatch.setattr(sessions_module, "PART_PAIRS", 5)
+    for copies in (1, 4):
+        sessions = spark.createDataFrame([(list("abcde"),)] * copies, "titles array<string>")
+        df = read_later(sessions)
+        # Five titles in a session are taken as 5 * 5 / 2 pairs, five to a task.
+        tasks = ceil(copies * 12.5 / 5)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        dealt = [line for line in plan.splitlines() if f", {tasks}), REPARTITION_BY_NUM" in line]
+        assert any("hashpartitioning(session#" in line for line in dealt)
+        assert any("hashpartitioning(a#" in line for line in dealt)
+        assert {r.sessions for r in df.collect()} == {copies}
+
+
 def test_long_sessions_are_cut_without_losing_a_page(spark):
     sessions = [(list("abcdefg"), 1), (list("abc"), 2), (list("abcd"), 3), ([], 4)]
     df = spark.createDataFrame(sessions, "pages array<string>, id int")
