clicks_known_at_event_time: sort events once for their totals

Symptom: the last stage of clicks_known_at_event_time held its events twice, sorted for the join and then again for the sums within an hour.
Evidence: over 8,000,000 events in a local run with 5 GB of memory, its largest task held 621 MB and it spilled 34 MB to disk.
Fix: the sums within an hour are taken before the join, which then finds the rows in order.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2334 -> 1000 s, shuffle 7.23 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.37 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 638 -> 403 MB; at 6 GB of input CPU 11735 -> 4406 s, shuffle 47.03 -> 11.86 GB, spill 8.32 -> 0.00 GB, read 3.65 -> 2.26 GB, longest task 65 -> 23 s, peak JVM execution memory of a task 940 -> 436 MB; with hot keys, at 1 GB of input CPU 1970 -> 898 s, shuffle 6.22 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.36 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 570 -> 386 MB.

@@ -28,9 +28,8 @@ def totals_as_of(events: DataFrame, changes: DataFrame, key: Sequence[str], out:
     earlier = Window.partitionBy(*key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     starts = hours.withColumn("_start", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))).where("_asked")
     inside = Window.partitionBy(*key, "_hour").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        both.join(starts.select(*key, "_hour", "_start"), [*key, "_hour"])
-        .withColumn(out, F.col("_start") + F.sum("amount").over(inside))
-        .where("asks")
-        .select("event_id", "at", *key, out)
+    # Summed before the join, rows are in the order that the join needs and are sorted only once.
+    asked = both.withColumn("_inside", F.sum("amount").over(inside)).where("asks")
+    return asked.join(starts.select(*key, "_hour", "_start"), [*key, "_hour"]).select(
+        "event_id", "at", *key, (F.col("_start") + F.col("_inside")).alias(out)
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 
+from clickrank.operators.asof import totals_as_of
 from clickrank.plans.loads import clicks_known_at_event_time
 
 LOADS = "month date, prev string, curr string, type string, n long, loaded_at timestamp"
@@ -53,3 +54,22 @@ def test_events_of_several_months_and_before_any_load(spark, tmp_path):
 def test_events_before_any_load_know_nothing(spark, tmp_path):
     got = clicks_known_at_event_time(spark, tables(spark, tmp_path, [(1, day(1, 5), "a")]))
     assert known(got) == {1: ("a#link", None, None)}
+
+
+def test_events_are_sorted_once_for_their_totals(spark):
+    events = [(1, day(3, 5), "a"), (2, day(3, 5), "a"), (3, day(3, 4), "b"), (4, day(3, 9), "a")]
+    changes = [(day(3, 1), "a", 5), (day(3, 5), "a", 2), (day(3, 6), "a", -1), (day(3, 5), "b", 9)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = totals_as_of(
+            spark.createDataFrame(events, "event_id long, at timestamp, tag string"),
+            spark.createDataFrame(changes, "at timestamp, tag string, amount long"),
+            ["tag"],
+        )
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert {r.event_id: r.total for r in got.collect()} == {1: 7, 2: 7, 3: 0, 4: 6}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # One sort of the events with the changes, and two of the sums by hour.
+    assert plan.count("SortMergeJoin") == 1 and plan.count("Sort [") == 3
